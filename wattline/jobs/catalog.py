@@ -6,13 +6,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.jobs import analytics
+from wattline.jobs import analytics, stores, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-QUERIES: dict[str, Job] = {
-    name: getattr(analytics, name)
-    for name in dir(analytics)
-    if not name.startswith("_") and callable(getattr(analytics, name))
-    and getattr(getattr(analytics, name), "__module__", "") == analytics.__name__
-}
+
+
+def _jobs_of(module) -> dict[str, Job]:
+    return {
+        name: getattr(module, name)
+        for name in dir(module)
+        if not name.startswith("_") and callable(getattr(module, name))
+        and getattr(getattr(module, name), "__module__", "") == module.__name__
+    }
+
+
+QUERIES: dict[str, Job] = {**_jobs_of(analytics), **_jobs_of(stores), **_jobs_of(streams)}

@@ -19,7 +19,7 @@ from wattline.plans.sequence import running_aggregate, time_bucket
 from wattline.plans.shipping import ship_by_value
 from wattline.sources.schemas import TARIFF_PERIODS, TXN_STATUSES, TXN_TYPES
 
-ship_by_value(__name__)
+ship_by_value("wattline")
 
 # Lowest balance a wallet may reach.
 OVERDRAFT_FLOOR = -9999
@@ -128,18 +128,26 @@ def fold_wallet(rows: Iterable[tuple], balances: dict[int, int | None]) -> Itera
             yield txn_id, pid, True, g, bal
 
 
-def guard_input(txns: DataFrame, accounts: DataFrame, assets: DataFrame) -> DataFrame:
-    """Unique postings with the opening balance and a pre-check flag, ready to fold."""
-    t = unique_transactions(txns)
+LEDGER_COLUMNS = ["asset_id", "txn_type", "energy_kwh", "unit_price", "tariff_period", "txn_ts", "reference_id"]
+
+
+def guard_input(txns: DataFrame, accounts: DataFrame, assets: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Postings with the opening balance and a pre-check flag, ready to fold.
+
+    Amounts become integers: kWh in 1e-4 and prices in 1e-6 units, balances in
+    1e-4 units, so the fold is exact.
+    """
+    t = unique_transactions(txns) if dedupe else txns
     t = t.join(accounts.select("prosumer_id", "wallet_balance"), "prosumer_id", "left")
     t = t.join(assets.select("asset_id", F.lit(True).alias("_ak")), "asset_id", "left")
     ok = (F.col("energy_kwh") > 0) & F.col("_ak").isNotNull() & F.col("wallet_balance").isNotNull()
     return t.select(
-        "txn_id", "prosumer_id", "txn_type",
+        "txn_id", "prosumer_id",
         (F.col("energy_kwh") * 10_000).cast("long").alias("kwh_u"),
         (F.col("unit_price") * 1_000_000).cast("long").alias("price_u"),
         F.coalesce(ok, F.lit(False)).alias("ok"),
         (F.col("wallet_balance") * 10_000).cast("long").alias("open_u"),
+        *LEDGER_COLUMNS,
     )
 
 

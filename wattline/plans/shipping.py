@@ -14,4 +14,5 @@ from pyspark import cloudpickle
 
 
 def ship_by_value(module_name: str) -> None:
+    """Register a module (or a whole package, with its submodules) for pickling by value."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

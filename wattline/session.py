@@ -33,10 +33,14 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        if root:
+            spark.sparkContext.setCheckpointDir(root)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by the cluster"
-        )
+        # No checkpoint folder configured: use one inside the warehouse, which is
+        # the session's shared table storage.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
