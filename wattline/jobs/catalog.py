@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.jobs import analytics, stores, streams
+from wattline.jobs import analytics, models, stores, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -21,4 +21,4 @@ def _jobs_of(module) -> dict[str, Job]:
     }
 
 
-QUERIES: dict[str, Job] = {**_jobs_of(analytics), **_jobs_of(stores), **_jobs_of(streams)}
+QUERIES: dict[str, Job] = {**_jobs_of(analytics), **_jobs_of(stores), **_jobs_of(streams), **_jobs_of(models)}
