@@ -85,6 +85,11 @@ def logged_events(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---- alerts that later readings can revise ------------------------------------
 
+# Rows each kind of alert is computed over (beyond being a valid reading); the
+# context before a batch's readings is taken from these rows only.
+_USED_ROWS = {"efficiency": "active_power_kw", "thermal": "temperature_c"}
+
+
 def _recompute(kind: str, readings: DataFrame, assets: DataFrame, generation: DataFrame) -> DataFrame:
     if kind == "efficiency":
         e = tel.efficiency_decay(readings, assets, generation)
@@ -114,7 +119,8 @@ def start_revisable_alerts(spark: SparkSession, kind: str, inbox: str, assets: D
         stores.append_new(valid, store, "reading_id", stores.STORE_SCHEMA, partition_by="ym",
                           sort_by=["ym", "asset_id", "ts"])
         first = valid.groupBy("asset_id").agg(F.min("ts").alias("_t0"))
-        hist = stores.read_store(spark, store).drop("ym").join(first, "asset_id")
+        hist = stores.read_store(spark, store).drop("ym").where(F.col(_USED_ROWS[kind]).isNotNull()).join(
+            first, "asset_id")
         w = Window.partitionBy("asset_id").orderBy(F.col("ts").desc(), F.col("reading_id").desc())
         ctx = hist.where(F.col("ts") < F.col("_t0")).withColumn("_k", F.row_number().over(w)).where(
             F.col("_k") <= context_rows).drop("_k")
