@@ -126,10 +126,10 @@ def blackout_dispatch(assets: DataFrame, storage: DataFrame, nodes: DataFrame, l
     b = b.withColumn("_d", d).where(
         (F.col("_d") <= radius_m) & (degree_disc(F.col("lat"), F.col("lon"), F.lit(lat0), F.lit(lon0)) < disc_deg)
     )
-    # An unknown node dispatches nothing: keep rows only when the call's node exists.
-    b = b.withColumn("_call_node", F.lit(node_id).cast("long")).join(
-        nodes.select(F.col("node_id").alias("_call_node")), "_call_node", "left_semi"
-    )
+    # An unknown node is rejected before anything is dispatched (a check of the
+    # call's argument, not of the data).
+    if nodes.where(F.col("node_id") == node_id).limit(1).count() == 0:
+        b = b.limit(0)
     return b.select(
         "asset_id", "grid_node_id", F.round(F.col("_d") / 1000, 3).cast("decimal(10,3)").alias("distance_km")
     )
