@@ -1,5 +1,5 @@
 """Row-by-row replay of readings and charge changes, each seeing every earlier
-effect, as the reference row triggers behave.
+effect, as row-level database triggers behave.
 
 Only two kinds of input change state that later inputs read: a low-voltage reading
 on a loaded node discharges up to three eligible batteries of that node, and an
