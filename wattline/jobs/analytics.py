@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.functions.tariff import enum_position
-from wattline.jobs.common import NIGHTLY_AS_OF, PERIOD_END, date, id_frame, node_location, open_tables, ts
+from wattline.jobs.common import NIGHTLY_AS_OF, PERIOD_END, date, node_location, open_tables, ts
 from wattline.operators import billing, health, monitor, quality, rules, spatial
 from wattline.operators import telemetry as tel
 from wattline.plans.numbering import number_rows
@@ -236,14 +236,13 @@ def net_meter_invoice(spark: SparkSession, tables_dir: str, prosumer_id: int | N
                       from_date: str = "2026-01-26", to_date: str = "2026-02-08") -> DataFrame:
     """Invoice lines for one prosumer (or every prosumer when ``prosumer_id`` is None)."""
     t = open_tables(spark, tables_dir)
-    ids = None if prosumer_id is None else id_frame(spark, "prosumer_id", [prosumer_id])
+    ids = None if prosumer_id is None else [prosumer_id]
     return billing.net_meter_invoice(t.energy_transaction, t.prosumer_account, date(from_date), date(to_date), ids)
 
 
 def prosumer_ledger(spark: SparkSession, tables_dir: str, prosumer_ids: Iterable[int] = (1, 2, 3)) -> DataFrame:
     t = open_tables(spark, tables_dir)
-    out = billing.prosumer_ledger(t.energy_transaction, id_frame(spark, "prosumer_id", prosumer_ids))
-    return out.select(*t.energy_transaction.columns)
+    return billing.prosumer_ledger(t.energy_transaction, list(prosumer_ids))
 
 
 def prosumer_monthly_statement(spark: SparkSession, tables_dir: str) -> DataFrame:

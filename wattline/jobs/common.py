@@ -28,11 +28,6 @@ def open_tables(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(prepare(spark), tables_dir)
 
 
-def id_frame(spark: SparkSession, column: str, ids) -> DataFrame:
-    """A one-column frame of request ids (a parameter, not data)."""
-    return spark.createDataFrame([(int(i),) for i in ids], f"{column} long")
-
-
 def node_location(nodes: DataFrame, node_id: int) -> tuple[float, float]:
     """(lat, lon) of one node, fetched as a procedure argument."""
     row = nodes.where(F.col("node_id") == node_id).select("lat", "lon").first()

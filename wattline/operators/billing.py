@@ -158,20 +158,25 @@ def _to_dec4(v):
 
 
 def _guard_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold a partition sorted by (prosumer_id, txn_id), one Arrow batch at a time."""
+    """Fold a partition sorted by (prosumer_id, txn_id), one Arrow batch at a time;
+    the balance of the current wallet carries over between batches."""
     balances: dict = {}
-    current = None
+    current = object()
     for pdf in batches:
+        pids = pdf["prosumer_id"].astype("Int64").tolist()
+        opens = pdf["open_u"].astype("Int64").tolist()
+        rows = zip(pdf["txn_id"].tolist(), pids, pdf["txn_type"].tolist(), pdf["kwh_u"].astype("Int64").tolist(),
+                   pdf["price_u"].astype("Int64").tolist(), pdf["ok"].tolist(), opens)
         out = []
-        for row in pdf.itertuples(index=False):
-            pid = None if pd.isna(row.prosumer_id) else int(row.prosumer_id)
+        for txn_id, pid, ttype, kwh, price, ok, open_u in rows:
+            pid = None if pid is pd.NA else pid
             if pid != current:
                 balances.clear()
                 current = pid
-                balances[pid] = None if pd.isna(row.open_u) else int(row.open_u)
-            kwh = None if pd.isna(row.kwh_u) else int(row.kwh_u)
-            price = None if pd.isna(row.price_u) else int(row.price_u)
-            out.extend(fold_wallet([(int(row.txn_id), pid, row.txn_type, kwh, price, bool(row.ok))], balances))
+                balances[pid] = None if open_u is pd.NA else open_u
+            kwh = None if kwh is pd.NA else kwh
+            price = None if price is pd.NA else price
+            out.extend(fold_wallet([(txn_id, pid, ttype, kwh, price, bool(ok))], balances))
         yield pd.DataFrame(
             {
                 "txn_id": [o[0] for o in out],
@@ -242,13 +247,23 @@ def tou_billing(txns: DataFrame, accounts: DataFrame, bucket_seconds: int = 3600
     )
 
 
+def only_prosumers(txns: DataFrame, prosumer_ids) -> DataFrame:
+    """Rows of the given prosumers: a short list of ids becomes an IN filter pushed
+    into the scan; a DataFrame of ids (any size) becomes a semi join."""
+    if isinstance(prosumer_ids, DataFrame):
+        return txns.join(prosumer_ids.select("prosumer_id").distinct(), "prosumer_id", "left_semi").select(
+            *txns.columns)
+    return txns.where(F.col("prosumer_id").isin([int(i) for i in prosumer_ids]))
+
+
 def net_meter_invoice(txns: DataFrame, accounts: DataFrame, from_date: Column, to_date: Column,
-                      prosumer_ids: DataFrame | None = None) -> DataFrame:
+                      prosumer_ids=None) -> DataFrame:
     """Invoice lines per prosumer, type and stored tariff period over an inclusive
     date range; credits and debits are listed, not netted.
 
     The date range is applied as a half-open timestamp range so the scan can skip
-    row groups by their statistics.
+    row groups by their statistics. ``prosumer_ids`` (ids or a DataFrame of them)
+    restricts the run; None invoices everyone.
     """
     t = txns.where(
         (F.col("txn_ts") >= F.to_timestamp(from_date))
@@ -256,7 +271,7 @@ def net_meter_invoice(txns: DataFrame, accounts: DataFrame, from_date: Column, t
         & (F.col("txn_status") == "COMMITTED")
     )
     if prosumer_ids is not None:
-        t = t.join(prosumer_ids, "prosumer_id", "left_semi")
+        t = only_prosumers(t, prosumer_ids)
     t = unique_transactions(t)
     g = t.groupBy("prosumer_id", "txn_type", "tariff_period").agg(
         F.count(F.lit(1)).alias("txn_count"),
@@ -322,9 +337,9 @@ def transaction_dedup(txns: DataFrame) -> DataFrame:
     )
 
 
-def prosumer_ledger(txns: DataFrame, prosumer_ids: DataFrame) -> DataFrame:
+def prosumer_ledger(txns: DataFrame, prosumer_ids) -> DataFrame:
     """Only the given prosumers' rows, unchanged (a filter for self-service views)."""
-    return txns.join(prosumer_ids.select("prosumer_id").distinct(), "prosumer_id", "left_semi")
+    return only_prosumers(txns, prosumer_ids)
 
 
 __all__ = [

@@ -55,13 +55,15 @@ def efficiency_decay(
     r = valid_readings(telemetry).where(F.col("active_power_kw").isNotNull()).select(
         "reading_id", "asset_id", "ts", "active_power_kw"
     )
-    j = r.join(assets.select("asset_id", "asset_type"), "asset_id").join(
-        generation.select("asset_id", "max_output_kw"), "asset_id"
-    )
+    # The window needs only the readings; the rating is constant per asset, so the
+    # asset and rating rows are joined to the (much narrower) windowed result.
     j = with_neighbours(
-        j, ["asset_id"], ["ts", "reading_id"], time_bucket(F.col("ts"), bucket_seconds),
+        r, ["asset_id"], ["ts", "reading_id"], time_bucket(F.col("ts"), bucket_seconds),
         ["active_power_kw"], before=window - 1,
     )
+    j = j.join(assets.select("asset_id", "asset_type"), "asset_id").join(
+        generation.select("asset_id", "max_output_kw"), "asset_id"
+    )
     powers = F.concat(F.transform("prior_rows", lambda x: x["active_power_kw"]), F.array("active_power_kw"))
     s = F.aggregate(powers, dec(0, 12, 3), lambda acc, x: (acc + x).cast("decimal(12,3)"))
     c = F.size(powers).cast("decimal(2,0)")

@@ -9,8 +9,8 @@ Rows at the start or end of a bucket receive their missing neighbours from a sma
 unbucketed window exactly.
 
 Shuffles: the input is exchanged once on ``(key, bucket)``; the halo side is tiny
-(at most ``n`` rows per bucket) and is joined back on the same keys, so the large
-side keeps its partitioning.
+(at most ``n`` rows per bucket, limited before its shuffle) and is joined back on
+the same keys, so the large side keeps its partitioning.
 """
 
 from __future__ import annotations
@@ -52,38 +52,49 @@ def with_neighbours(
     first); ``next_rows`` up to ``after`` following rows (nearest first). ``order``
     columns must be non-NULL and ``bucket`` must be non-decreasing along ``order``
     within a key.
+
+    The edges of each slice (its last ``before`` and first ``after`` rows) are found
+    with a per-slice top-n, which Spark limits inside each task before the shuffle,
+    so only a few rows per slice cross the network besides the one exchange of the
+    input on (key, slice).
     """
     key = list(key)
     order_cols = [F.col(c) for c in order]
-    d = df.withColumn(BUCKET, bucket).withColumn("_p", F.struct(*[F.col(c) for c in payload]))
-    w = Window.partitionBy(*key, BUCKET).orderBy(*order_cols)
-    d = d.withColumn("_rn", F.row_number().over(w)).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy(*key, BUCKET))
-    )
-    if before:
-        d = d.withColumn("_in_b", F.collect_list("_p").over(w.rowsBetween(-before, -1)))
-    if after:
-        d = d.withColumn("_in_a", F.collect_list("_p").over(w.rowsBetween(1, after)))
-
+    d0 = df.withColumn(BUCKET, bucket).withColumn("_p", F.struct(*[F.col(c) for c in payload]))
     across = Window.partitionBy(*key).orderBy(*order_cols)
     halos = []
     if before:
-        tails = d.where(F.col("_rn") > F.col("_n") - before).select(*key, BUCKET, *order, "_p", "_rn", "_n")
+        last_first = Window.partitionBy(*key, BUCKET).orderBy(*[c.desc() for c in order_cols])
+        tails = d0.select(*key, BUCKET, *order, "_p").withColumn("_k", F.row_number().over(last_first)).where(
+            F.col("_k") <= before)
         hb = (
             tails.withColumn("halo_b", F.collect_list("_p").over(across.rowsBetween(-before, -1)))
-            .where(F.col("_rn") == F.greatest(F.col("_n") - before + 1, F.lit(1)))
+            .withColumn("_prev_bucket", F.lag(BUCKET).over(across))
+            .where(F.col("_prev_bucket").isNull() | (F.col("_prev_bucket") != F.col(BUCKET)))
             .select(*key, BUCKET, "halo_b")
         )
         halos.append(hb)
     if after:
-        heads = d.where(F.col("_rn") <= after).select(*key, BUCKET, *order, "_p", "_rn", "_n")
+        first_first = Window.partitionBy(*key, BUCKET).orderBy(*order_cols)
+        heads = d0.select(*key, BUCKET, *order, "_p").withColumn("_k", F.row_number().over(first_first)).where(
+            F.col("_k") <= after)
         ha = (
             heads.withColumn("halo_a", F.collect_list("_p").over(across.rowsBetween(1, after)))
-            .where(F.col("_rn") == F.least(F.col("_n"), F.lit(after)))
+            .withColumn("_next_bucket", F.lead(BUCKET).over(across))
+            .where(F.col("_next_bucket").isNull() | (F.col("_next_bucket") != F.col(BUCKET)))
             .select(*key, BUCKET, "halo_a")
         )
         halos.append(ha)
     halo = halos[0] if len(halos) == 1 else halos[0].join(halos[1], [*key, BUCKET], "full")
+
+    w = Window.partitionBy(*key, BUCKET).orderBy(*order_cols)
+    d = d0.withColumn("_rn", F.row_number().over(w))
+    if after:
+        d = d.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*key, BUCKET)))
+    if before:
+        d = d.withColumn("_in_b", F.collect_list("_p").over(w.rowsBetween(-before, -1)))
+    if after:
+        d = d.withColumn("_in_a", F.collect_list("_p").over(w.rowsBetween(1, after)))
     out = d.join(halo, [*key, BUCKET], "left")
     if before:
         joined = F.when(F.col("halo_b").isNull(), F.col("_in_b")).otherwise(
@@ -121,11 +132,11 @@ def running_aggregate(
     """
     key = list(key)
     agg = {"sum": F.sum, "max": F.max}[how]
-    d = df.withColumn(BUCKET, bucket)
+    d0 = df.withColumn(BUCKET, bucket)
     w = Window.partitionBy(*key, BUCKET).orderBy(*[F.col(c) for c in order])
     frame = w.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-    d = d.withColumn("_in", agg(value).over(frame))
-    per_bucket = d.groupBy(*key, BUCKET).agg(agg(value).alias("_tot"))
+    d = d0.withColumn("_in", agg(value).over(frame))
+    per_bucket = d0.groupBy(*key, BUCKET).agg(agg(value).alias("_tot"))
     earlier = per_bucket.withColumn(
         "_before",
         agg("_tot").over(

@@ -57,7 +57,8 @@ def guard_battery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         last = new
     if last is not None:
         state.update((str(last),))
-    yield pd.DataFrame(out, columns=SOC_EVENT_SCHEMA.fieldNames())
+    if out:
+        yield pd.DataFrame(out, columns=SOC_EVENT_SCHEMA.fieldNames())
 
 
 def start_soc_guard(spark: SparkSession, inbox: str, storage: DataFrame, assets: DataFrame, out_dir: str,
