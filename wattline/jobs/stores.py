@@ -16,8 +16,10 @@ from wattline.jobs.common import NIGHTLY_AS_OF, PERIOD_END, date, open_tables, t
 from wattline.operators import billing, monitor, quality, spatial
 from wattline.operators import telemetry as tel
 from wattline.plans.numbering import number_rows
-from wattline.session import new_run_dir
+from wattline.session import new_run_dir, prepare
 from wattline.sources import stores
+from wattline.sources.conform import conform
+from wattline.sources.tables import table_path
 from wattline.sources.schemas import SCHEMAS, STORED_TABLES, TARIFF_PERIODS, TXN_TYPES
 
 
@@ -81,12 +83,17 @@ def daily_settlement(spark: SparkSession, tables_dir: str, as_of: str = NIGHTLY_
 
 
 def tables_reload(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Overwrite the nine stored tables with the given files as they are, then
-    count each and audit dangling references."""
-    t = open_tables(spark, tables_dir)
+    """Overwrite the nine stored tables with the given files, then count each and
+    audit dangling references. Files are conformed to the declared schemas (loosely
+    typed or partial files load too); references are not checked while loading and
+    rows whose values did not fit their column are listed, not dropped."""
+    prepare(spark)
     out = _out(spark, "tables_reload", out_dir)
     for name in STORED_TABLES:
-        t[name].write.mode("overwrite").parquet(f"{out}/tables/{name}.parquet")
+        loaded = conform(spark.read.parquet(table_path(tables_dir, name)), name)
+        written = stores.write_table(loaded, f"{out}/staged/{name}")
+        written.drop("conform_errors").write.mode("overwrite").parquet(f"{out}/tables/{name}.parquet")
+        written.where(F.size("conform_errors") > 0).write.mode("overwrite").parquet(f"{out}/conform_errors/{name}")
     reloaded = open_tables(spark, f"{out}/tables")
     counts = quality.table_row_counts(reloaded, STORED_TABLES)
     orphans = quality.orphan_row_counts(reloaded, STORED_TABLES)
