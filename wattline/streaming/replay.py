@@ -1,6 +1,6 @@
 """Replaying stored tables through streaming jobs, and running them to completion.
 
-``stage_in_order`` publishes a table into an inbox folder as a sequence of files in
+``publish_chunks`` publishes a table into an inbox folder as a sequence of files in
 the order of a column (for example reading_id, the arrival order), one append per
 chunk, so a file source with ``maxFilesPerTrigger`` sees the chunks in order as
 separate micro-batches. ``drain`` runs a streaming query with the
@@ -15,43 +15,35 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 
-def chunk_index(df: DataFrame, order_col: str, chunks: int) -> DataFrame:
-    """Add ``_chunk`` in 0..chunks-1: equal-width ranges of ``order_col``."""
+def chunk_bounds(df: DataFrame, order_col: str, chunks: int) -> list[tuple[int, int]]:
+    """Equal-width [lo, hi) ranges of ``order_col`` covering all rows, one per chunk."""
     b = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
     lo, hi = int(b["lo"] or 0), int(b["hi"] or 0)
     width = max(1, (hi - lo + chunks) // chunks)
-    return df.withColumn("_chunk", F.least(F.floor((F.col(order_col) - F.lit(lo)) / width), F.lit(chunks - 1)).cast("int"))
+    return [(lo + k * width, lo + (k + 1) * width) for k in range(chunks)]
 
 
-def stage_chunks(df: DataFrame, order_col: str, staging_dir: str, chunks: int) -> None:
-    """Write ``df`` once, partitioned by chunk, ready to publish chunk by chunk."""
-    chunk_index(df, order_col, chunks).write.mode("overwrite").partitionBy("_chunk").parquet(staging_dir)
-
-
-def publish_chunks(staging_dir: str, inbox_dir: str, first: int, last: int, schema, spark) -> None:
-    """Append chunks ``first..last`` (inclusive) to the inbox, one file per chunk,
-    in order."""
-    for i in range(first, last + 1):
-        try:
-            part = spark.read.schema(schema).parquet(f"{staging_dir}/_chunk={i}")
-        except AnalysisException:
-            continue
+def publish_chunks(df: DataFrame, order_col: str, bounds: list[tuple[int, int]], inbox_dir: str) -> None:
+    """Append each chunk's rows to the inbox as one file, in order. The range filter
+    on the ordering column is pushed into the scan of the source."""
+    for lo, hi in bounds:
+        part = df.where((F.col(order_col) >= lo) & (F.col(order_col) < hi))
         part.coalesce(1).write.mode("append").parquet(inbox_dir)
 
 
-def drain(start: Callable[[], StreamingQuery]) -> None:
-    """Start a query (which must use the availableNow trigger) and wait until it
-    has processed all available input."""
-    q = start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+def drain(start: Callable[[], StreamingQuery | list[StreamingQuery]]) -> None:
+    """Start one or more queries (which must use the availableNow trigger) and wait
+    until they have processed all available input."""
+    started = start()
+    for q in started if isinstance(started, list) else [started]:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
 
 
-def replay(df: DataFrame, order_col: str, work_dir: str, start: Callable[[str], StreamingQuery],
+def replay(df: DataFrame, order_col: str, work_dir: str, start: Callable[[str], StreamingQuery | list[StreamingQuery]],
            chunks: int = 6, legs: int = 2) -> None:
     """Replay ``df`` in ``order_col`` order through a streaming job.
 
@@ -60,10 +52,9 @@ def replay(df: DataFrame, order_col: str, work_dir: str, start: Callable[[str],
     rounds exactly as after a failure or deployment.
     ``start(inbox_dir)`` must build and start the query.
     """
-    staging, inbox = f"{work_dir}/staging", f"{work_dir}/inbox"
-    stage_chunks(df, order_col, staging, chunks)
-    spark = df.sparkSession
-    bounds = [round(chunks * k / legs) for k in range(legs + 1)]
+    inbox = f"{work_dir}/inbox"
+    bounds = chunk_bounds(df, order_col, chunks)
+    cut = [round(chunks * k / legs) for k in range(legs + 1)]
     for k in range(legs):
-        publish_chunks(staging, inbox, bounds[k], bounds[k + 1] - 1, df.schema, spark)
+        publish_chunks(df, order_col, bounds[cut[k]:cut[k + 1]], inbox)
         drain(lambda: start(inbox))

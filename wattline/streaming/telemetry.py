@@ -39,15 +39,23 @@ def _start(df: DataFrame, sink, checkpoint: str, name: str) -> StreamingQuery:
 # ---- ingest ----------------------------------------------------------------
 
 def start_ingest(spark: SparkSession, inbox: str, store_dir: str, quarantine_dir: str,
-                 checkpoint: str) -> StreamingQuery:
+                 checkpoint: str) -> list[StreamingQuery]:
     """Validate arriving readings; append valid ones to the month-partitioned store
     and quarantine the rest with reasons. Lateness never drops a reading: its month
-    comes from its own timestamp."""
+    comes from its own timestamp.
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        stores.ingest_readings(batch, store_dir, quarantine_dir)
-
-    return _start(read_inbox(spark, inbox), sink, checkpoint, "telemetry_ingest")
+    Both outputs use Spark's file sink, whose commit log makes every micro-batch
+    land exactly once across failures and restarts.
+    """
+    src = read_inbox(spark, inbox)
+    valid = src.where(is_valid_reading()).withColumn("ym", month_key(F.col("ts")))
+    bad = tel.reading_violations(src)
+    store_q = (valid.writeStream.queryName("telemetry_store").format("parquet").partitionBy("ym")
+               .option("checkpointLocation", f"{checkpoint}/store").trigger(availableNow=True).start(store_dir))
+    quarantine_q = (bad.writeStream.queryName("telemetry_quarantine").format("parquet")
+                    .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(availableNow=True)
+                    .start(quarantine_dir))
+    return [store_q, quarantine_q]
 
 
 # ---- reading rules and dispatch ----------------------------------------------
