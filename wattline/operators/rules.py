@@ -50,10 +50,18 @@ def event_frame(
     )
 
 
-def readings_with_node(telemetry: DataFrame, assets: DataFrame) -> DataFrame:
-    """Valid readings with their asset's node (NULL for unknown assets)."""
+def readings_with_node(telemetry: DataFrame, assets: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
+    """Valid readings with their asset's node (NULL for unknown assets) and, when
+    ``nodes`` is given, that node's current load.
+
+    Assets are joined to their nodes first (a join of two dimensions), so the
+    readings are matched once, on asset_id, and shuffled at most once.
+    """
     r = valid_readings(telemetry).select("reading_id", "asset_id", "ts", "voltage", "frequency_hz")
-    return r.join(assets.select("asset_id", F.col("grid_node_id").alias("node_id")), "asset_id", "left")
+    a = assets.select("asset_id", F.col("grid_node_id").alias("node_id"))
+    if nodes is not None:
+        a = a.join(nodes.select("node_id", "current_load_mw"), "node_id", "left")
+    return r.join(a, "asset_id", "left")
 
 
 def _undervoltage(rn: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -106,9 +114,7 @@ def telemetry_rule_events(telemetry: DataFrame, assets: DataFrame, nodes: DataFr
     evaluated per row and the matching ones exploded, so one reading may raise two
     events (voltage and frequency).
     """
-    rn = readings_with_node(telemetry, assets)
-    loads = nodes.select("node_id", "current_load_mw")
-    rn = rn.join(loads, "node_id", "left")
+    rn = readings_with_node(telemetry, assets, nodes)
     v, f, load = F.col("voltage"), F.col("frequency_hz"), F.col("current_load_mw")
     vs, fs = v.cast("string"), f.cast("string")
     nid = F.col("node_id").cast("string")
