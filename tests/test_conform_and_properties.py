@@ -59,10 +59,11 @@ def test_windows_ignore_slice_width_and_partitioning(spark, odd):
     want = sorted(tuple(norm(r[c]) for c in cols) for r in base.collect())
     for seconds in (60, 86400 * 30):
         shuffled = t.telemetry.repartition(7, F.rand(seed=seconds))
-        got = tel.efficiency_decay(shuffled, t.energy_asset, t.generation_asset, bucket_seconds=seconds)
+        got = tel.efficiency_decay(shuffled, t.energy_asset, t.generation_asset, bucket_seconds=seconds,
+                                   hot_key_rows=50)
         assert sorted(tuple(norm(r[c]) for c in cols) for r in got.collect()) == want
     th = tel.thermal_anomalies(t.telemetry)
-    th2 = tel.thermal_anomalies(t.telemetry.repartition(5), bucket_seconds=17)
+    th2 = tel.thermal_anomalies(t.telemetry.repartition(5), bucket_seconds=17, hot_key_rows=20)
     cols = th.columns
     assert sorted(tuple(norm(r[c]) for c in cols) for r in th.collect()) == sorted(
         tuple(norm(r[c]) for c in cols) for r in th2.collect())

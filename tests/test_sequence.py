@@ -28,7 +28,8 @@ def _frame(spark):
 
 def test_neighbours_equal_plain_window(spark):
     df = _frame(spark)
-    got = with_neighbours(df, ["k"], ["ts", "id"], time_bucket(F.col("ts"), 97), ["v", "id"], before=4, after=2)
+    got = with_neighbours(df, ["k"], ["ts", "id"], time_bucket(F.col("ts"), 97), ["v", "id"], before=4, after=2,
+                          hot_key_rows=100)
     w = Window.partitionBy("k").orderBy("ts", "id")
     want = df.select(
         "id",
@@ -43,7 +44,8 @@ def test_neighbours_equal_plain_window(spark):
 def test_running_aggregates_equal_plain_window(spark):
     df = _frame(spark)
     for how, include in [("sum", True), ("max", False)]:
-        got = running_aggregate(df, ["k"], ["ts", "id"], time_bucket(F.col("ts"), 500), "v", how, "r", include)
+        got = running_aggregate(df, ["k"], ["ts", "id"], time_bucket(F.col("ts"), 500), "v", how, "r", include,
+                                hot_key_rows=100)
         w = Window.partitionBy("k").orderBy("ts", "id").rowsBetween(Window.unboundedPreceding, 0 if include else -1)
         agg = F.sum("v") if how == "sum" else F.max("v")
         want = df.select("id", agg.over(w).alias("r"))

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from wattline.functions.money import dec, gross, round_to
 from wattline.functions.tariff import enum_position, tou_period, tou_price
-from wattline.plans.sequence import running_aggregate, time_bucket
+from wattline.plans.sequence import HOT_KEY_ROWS, running_aggregate, time_bucket
 from wattline.plans.shipping import ship_by_value
 from wattline.sources.schemas import TARIFF_PERIODS, TXN_STATUSES, TXN_TYPES
 
@@ -220,7 +220,8 @@ def settled_rows(txns: DataFrame, as_of: Column) -> DataFrame:
     return t.where(due).select("txn_id", "prosumer_id", "txn_ts", F.lit("COMMITTED").alias("txn_status"))
 
 
-def tou_billing(txns: DataFrame, accounts: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def tou_billing(txns: DataFrame, accounts: DataFrame, bucket_seconds: int = 3600,
+                hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Time-of-use lines: period and price from the UTC hour, cost, and each
     prosumer's running total for the day (every type adds).
 
@@ -237,7 +238,8 @@ def tou_billing(txns: DataFrame, accounts: DataFrame, bucket_seconds: int = 3600
         "txn_ts", "txn_status", F.to_date("txn_ts").alias("_day"),
     ).withColumn("_cost", F.col("energy_kwh") * F.col("tou_price"))
     t = running_aggregate(t, ["prosumer_id", "_day"], ["txn_ts", "txn_id"],
-                          time_bucket(F.col("txn_ts"), bucket_seconds), "_cost", "sum", "_run")
+                          time_bucket(F.col("txn_ts"), bucket_seconds), "_cost", "sum", "_run",
+                          hot_key_rows=hot_key_rows)
     return t.select(
         "txn_id", "prosumer_id", "full_name", "asset_id", "txn_type", "energy_kwh",
         F.col("txn_hour").cast("int"), "tou_period", "tou_price",

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.operators.telemetry import valid_readings
-from wattline.plans.sequence import range_bucket, with_neighbours
+from wattline.plans.sequence import HOT_KEY_ROWS, range_bucket, with_neighbours
 from wattline.sources.schemas import EVENT_COLUMNS
 
 # Reading rule thresholds: under-voltage below 210 V on a loaded node, over-voltage
@@ -181,7 +181,8 @@ def load_balance_dispatch(
 
 # ---- state-of-charge guard -------------------------------------------------
 
-def soc_transitions(soc_changes: DataFrame, storage: DataFrame, bucket_seq: int = 100_000) -> DataFrame:
+def soc_transitions(soc_changes: DataFrame, storage: DataFrame, bucket_seq: int = 100_000,
+                    hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Accepted charge changes of known batteries with the charge they replace.
 
     Changes apply per battery in ``seq`` order; values outside 0..100 are rejected.
@@ -193,7 +194,7 @@ def soc_transitions(soc_changes: DataFrame, storage: DataFrame, bucket_seq: int
         storage.select("asset_id", F.col("current_soc").alias("_snap")), "asset_id"
     )
     t = with_neighbours(ok, ["asset_id"], ["seq"], range_bucket(F.col("seq"), bucket_seq),
-                        ["new_soc"], before=1)
+                        ["new_soc"], before=1, hot_key_rows=hot_key_rows)
     return t.select(
         "seq", "asset_id", "ts", "new_soc",
         F.coalesce(F.get(F.col("prior_rows"), 0)["new_soc"], F.col("_snap")).alias("old_soc"),

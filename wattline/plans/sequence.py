@@ -3,7 +3,8 @@
 A plain ``Window.partitionBy(key)`` sends every row of a key to one task; one asset
 sending a tenth (or a third) of all readings would then run in a single task. The
 helpers here partition by ``(key, bucket)`` instead, where ``bucket`` is a coarse,
-order-preserving slice of the ordering (an hour of ``ts``, a range of ``seq``).
+order-preserving slice of the ordering (an hour of ``ts``, a range of ``seq``) for
+keys with more than ``hot_key_rows`` rows, and a single slice for all other keys.
 Rows at the start or end of a bucket receive their missing neighbours from a small
 "halo" table built from the few edge rows of each bucket, so the result equals the
 unbucketed window exactly.
@@ -33,6 +34,22 @@ def range_bucket(seq: Column, width: int) -> Column:
     return F.floor(seq / F.lit(width)).cast("long")
 
 
+# A key with more rows than this is split into time or range slices; every other
+# key is processed whole. At most (rows / HOT_KEY_ROWS) keys can be hot, which
+# bounds the size of the broadcast list of hot keys.
+HOT_KEY_ROWS = 1_000_000
+
+
+def slice_hot_keys(df: DataFrame, key: Sequence[str], fine_bucket: Column, hot_key_rows: int) -> DataFrame:
+    """Add the slice column: ``fine_bucket`` for keys with more than
+    ``hot_key_rows`` rows, a single slice for all others."""
+    key = list(key)
+    hot = (df.groupBy(*key).agg(F.count(F.lit(1)).alias("_kn")).where(F.col("_kn") > hot_key_rows)
+           .select(*key, F.lit(True).alias("_hot")))
+    d = df.join(F.broadcast(hot), key, "left")
+    return d.withColumn(BUCKET, F.when(F.col("_hot"), fine_bucket).otherwise(F.lit(0)).cast("long")).drop("_hot")
+
+
 def _last_n(arr: Column, n: int) -> Column:
     return F.slice(arr, F.greatest(F.size(arr) - F.lit(n - 1), F.lit(1)), F.lit(n))
 
@@ -45,6 +62,7 @@ def with_neighbours(
     payload: Sequence[str],
     before: int = 0,
     after: int = 0,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Add ``prior_rows`` and/or ``next_rows`` arrays of payload structs.
 
@@ -60,7 +78,7 @@ def with_neighbours(
     """
     key = list(key)
     order_cols = [F.col(c) for c in order]
-    d0 = df.withColumn(BUCKET, bucket).withColumn("_p", F.struct(*[F.col(c) for c in payload]))
+    d0 = slice_hot_keys(df, key, bucket, hot_key_rows).withColumn("_p", F.struct(*[F.col(c) for c in payload]))
     across = Window.partitionBy(*key).orderBy(*order_cols)
     halos = []
     if before:
@@ -124,6 +142,7 @@ def running_aggregate(
     how: str,
     out: str,
     include_current: bool = True,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Running ``sum`` or ``max`` of ``value`` per key along ``order``.
 
@@ -132,7 +151,7 @@ def running_aggregate(
     """
     key = list(key)
     agg = {"sum": F.sum, "max": F.max}[how]
-    d0 = df.withColumn(BUCKET, bucket)
+    d0 = slice_hot_keys(df, key, bucket, hot_key_rows)
     w = Window.partitionBy(*key, BUCKET).orderBy(*[F.col(c) for c in order])
     frame = w.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     d = d0.withColumn("_in", agg(value).over(frame))

@@ -8,6 +8,8 @@ before any data is processed.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline.sources.schemas import SCHEMAS
@@ -21,24 +23,45 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def check_schema(spark: SparkSession, path: str, name: str) -> None:
-    """Compare the file footer's schema with the declaration (names and types)."""
-    found = spark.read.parquet(path).schema
-    want = SCHEMAS[name]
-    got = [(f.name, f.dataType.simpleString()) for f in found.fields]
-    exp = [(f.name, f.dataType.simpleString()) for f in want.fields]
+def check_schema(df: DataFrame, path: str, name: str) -> None:
+    """Compare a file's schema with the declaration (column names, order and types)."""
+    got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+    exp = [(f.name, f.dataType.simpleString()) for f in SCHEMAS[name].fields]
     if got != exp:
         raise SchemaMismatch(f"{name} at {path}: expected {exp}, found {got}")
 
 
+# Datasets whose file schema was already found equal to the declaration, keyed by
+# path and (for local paths) modification time, so a replaced dataset is checked again.
+_VERIFIED: set[tuple[str, int | None]] = set()
+
+
+def _version(path: str) -> int | None:
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" in local:
+        return None
+    try:
+        return os.stat(local).st_mtime_ns
+    except OSError:
+        return None
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, check: bool = True) -> DataFrame:
     """Read one table with its declared schema.
 
-    ``check`` compares the footer schema first; this touches file metadata only.
+    With ``check`` the dataset's own schema (from its footer metadata) must equal
+    the declaration; a dataset found equal once is afterwards read directly with
+    the declared schema, which avoids inferring it again.
     """
     path = table_path(tables_dir, name)
     if check:
-        check_schema(spark, path, name)
+        version = _version(path)
+        if version is None or (path, version) not in _VERIFIED:
+            df = spark.read.parquet(path)
+            check_schema(df, path, name)
+            if version is None:
+                return df
+            _VERIFIED.add((path, version))
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
