@@ -109,8 +109,16 @@ def _recompute(kind: str, readings: DataFrame, assets: DataFrame, generation: Da
                     F.col("thermal_flag").alias("flag"))
 
 
+def _since(store: DataFrame, start) -> DataFrame:
+    """Stored readings at or after ``start``, reading only the month partitions
+    from ``start``'s month on (the bounds are literals, so pruning is static)."""
+    first_month = start.year * 100 + start.month
+    return store.where((F.col("ym") >= first_month) & (F.col("ts") >= F.lit(start)))
+
+
 def start_revisable_alerts(spark: SparkSession, kind: str, inbox: str, assets: DataFrame, generation: DataFrame,
-                           out_dir: str, checkpoint: str, context_rows: int = 9) -> StreamingQuery:
+                           out_dir: str, checkpoint: str, context_rows: int = 9,
+                           lookback: str = "1 day") -> StreamingQuery:
     """Flag readings as they arrive, including late ones.
 
     A late reading changes the verdicts of the readings after it, so each batch
@@ -119,20 +127,33 @@ def start_revisable_alerts(spark: SparkSession, kind: str, inbox: str, assets: D
     logs the verdicts under its batch id. The current alert set is the latest
     verdict of every reading (see ``current_alerts``): earlier alerts are revised,
     never repeated.
+
+    Only the months from ``lookback`` before the batch's earliest reading are read;
+    older history is read only for assets with too few context rows in that span.
     """
     store, verdicts = f"{out_dir}/readings", f"{out_dir}/verdicts"
+    used = _USED_ROWS[kind]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         valid = batch.where(is_valid_reading()).withColumn("ym", month_key(F.col("ts")))
         stores.append_new(valid, store, "reading_id", stores.STORE_SCHEMA, partition_by="ym",
                           sort_by=["ym", "asset_id", "ts"])
         first = valid.groupBy("asset_id").agg(F.min("ts").alias("_t0"))
-        hist = stores.read_store(spark, store).drop("ym").where(F.col(_USED_ROWS[kind]).isNotNull()).join(
-            first, "asset_id")
+        bounds = valid.agg(F.min("ts").alias("t0"), (F.min("ts") - F.expr(f"INTERVAL {lookback}")).alias("lb")).first()
+        if bounds["t0"] is None:
+            return
+        stored = stores.read_store(spark, store).where(F.col(used).isNotNull())
+        recent = _since(stored, bounds["lb"]).drop("ym").join(first, "asset_id")
         w = Window.partitionBy("asset_id").orderBy(F.col("ts").desc(), F.col("reading_id").desc())
-        ctx = hist.where(F.col("ts") < F.col("_t0")).withColumn("_k", F.row_number().over(w)).where(
+        ctx = recent.where(F.col("ts") < F.col("_t0")).withColumn("_k", F.row_number().over(w)).where(
             F.col("_k") <= context_rows).drop("_k")
-        todo = hist.where(F.col("ts") >= F.col("_t0"))
+        short = first.join(ctx.groupBy("asset_id").agg(F.count(F.lit(1)).alias("_n")), "asset_id", "left").where(
+            F.coalesce(F.col("_n"), F.lit(0)) < context_rows).select("asset_id", "_t0")
+        older = stored.where(F.col("ts") < F.lit(bounds["lb"])).drop("ym").join(short, "asset_id")
+        older = older.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= context_rows).drop("_k")
+        ctx = ctx.unionByName(older)
+        ctx = ctx.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= context_rows).drop("_k")
+        todo = recent.where(F.col("ts") >= F.col("_t0"))
         rows = todo.unionByName(ctx).drop("_t0")
         v = _recompute(kind, rows, assets, generation).join(first, "asset_id").where(F.col("ts") >= F.col("_t0"))
         v.drop("_t0").write.mode("overwrite").parquet(batch_folder(verdicts, batch_id))
