@@ -78,12 +78,7 @@ def chatty_sensor_heavy_hitters(spark: SparkSession, tables_dir: str, share: flo
     Counts are exact (a map-side combined count per asset); only the total is
     brought to the driver, as a single number.
     """
-    t = open_tables(spark, tables_dir)
-    counts, total = tel.heavy_hitters(t.telemetry)
-    n = total.first()["n"] or 0
-    return counts.where(F.col("readings_est") > F.lit(share * n)).select(
-        "asset_id", "readings_est", (F.col("readings_est") / F.lit(float(max(n, 1)))).alias("share_est")
-    )
+    return tel.heavy_hitters(open_tables(spark, tables_dir).telemetry, share)
 
 
 def node_voltage_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from wattline.operators.telemetry import valid_readings
 from wattline.plans.sequence import HOT_KEY_ROWS, range_bucket, with_neighbours
-from wattline.sources.schemas import EVENT_COLUMNS
 
 # Reading rule thresholds: under-voltage below 210 V on a loaded node, over-voltage
 # above 245 V, frequency outside 49.5..50.5 Hz (the bounds raise nothing).
@@ -268,9 +267,3 @@ def soc_final_state(soc_changes: DataFrame, storage: DataFrame, assets: DataFram
         F.coalesce(F.col("full_events"), F.lit(0)).cast("long").alias("full_events"),
         F.when((low_n > 0) & F.col("_known").isNotNull(), F.lit("IDLE")).otherwise(F.col("asset_status")).alias("final_status"),
     )
-
-
-def events_of(df: DataFrame) -> DataFrame:
-    """Select the event columns in their canonical order."""
-    return df.select(*EVENT_COLUMNS)
-

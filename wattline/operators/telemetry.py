@@ -220,12 +220,14 @@ def soc_feed_from_readings(telemetry: DataFrame, storage: DataFrame) -> DataFram
     )
 
 
-def heavy_hitters(telemetry: DataFrame, share: float = 0.0075) -> tuple[DataFrame, DataFrame]:
-    """Per-asset reading counts (exact, map-side combined) and the total, from which
-    assets above ``share`` of all readings are selected by the caller."""
+def heavy_hitters(telemetry: DataFrame, share: float) -> DataFrame:
+    """Assets sending more than ``share`` of all readings, with exact counts and
+    shares. Counts per asset are combined map-side; the total is a single number
+    taken from the same aggregate, so only that number reaches the driver."""
     counts = telemetry.groupBy("asset_id").agg(F.count(F.lit(1)).alias("readings_est"))
-    total = counts.agg(F.sum("readings_est").alias("n"))
-    return counts, total
+    n = counts.agg(F.sum("readings_est").alias("n")).first()["n"] or 0
+    return counts.where(F.col("readings_est") > F.lit(share * n)).select(
+        "asset_id", "readings_est", (F.col("readings_est") / F.lit(float(max(n, 1)))).alias("share_est"))
 
 
 def node_voltage_quantiles(telemetry: DataFrame, assets: DataFrame, accuracy: int = 10000) -> DataFrame:
