@@ -182,18 +182,30 @@ def watermark_heartbeat(spark: SparkSession, at: str = "9999-01-01 00:00:00") ->
 
 
 def start_node_alert_windows(spark: SparkSession, inbox: str, assets: DataFrame, nodes: DataFrame, out_dir: str,
-                             checkpoint: str, window: str = "5 minutes", lateness: str = "1 hour") -> StreamingQuery:
+                             checkpoint: str, window: str = "5 minutes", lateness: str = "1 hour",
+                             future_slack: str = "1 day") -> list[StreamingQuery]:
     """Five-minute counts of reading-rule events per node. The watermark follows
     the largest reading time seen; a window is appended once, when the watermark
-    passes its end, and readings older than the lateness allowance are dropped."""
-    src = read_inbox(spark, inbox).withWatermark("ts", lateness)
-    ev = rules.telemetry_rule_events(src, assets, nodes).withColumnRenamed("event_ts", "ts")
-    counts = ev.groupBy("node_id", F.window("ts", window)).agg(F.count(F.lit(1)).alias("events"))
-    out = counts.select("node_id", F.col("window.start").alias("window_start"), "events")
-    root = f"{out_dir}/windows"
+    passes its end, and readings older than the lateness allowance are dropped.
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(root, batch_id))
-
-    return (out.writeStream.queryName("node_alert_windows").outputMode("append").foreachBatch(sink)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    Readings clocked more than ``future_slack`` ahead of processing time (a wrong
+    clock) are counted by a second query with its own watermark, so one such reading
+    cannot close every current window at once. The two queries' windows never
+    overlap, so no window is written twice.
+    """
+    ahead = F.col("ts") > F.current_timestamp() + F.expr(f"INTERVAL {future_slack}")
+    queries = []
+    for part, keep in (("current", ~ahead), ("ahead", ahead)):
+        src = read_inbox(spark, inbox).where(keep).withWatermark("ts", lateness)
+        ev = rules.telemetry_rule_events(src, assets, nodes).withColumnRenamed("event_ts", "ts")
+        counts = ev.groupBy("node_id", F.window("ts", window)).agg(F.count(F.lit(1)).alias("events"))
+        out = counts.select("node_id", F.col("window.start").alias("window_start"), "events")
+        root = f"{out_dir}/windows/part={part}"
+
+        def sink(batch: DataFrame, batch_id: int, root: str = root) -> None:
+            batch.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+
+        queries.append(out.writeStream.queryName(f"node_alert_windows_{part}").outputMode("append")
+                       .foreachBatch(sink).option("checkpointLocation", f"{checkpoint}/{part}")
+                       .trigger(availableNow=True).start())
+    return queries
