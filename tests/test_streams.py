@@ -3,7 +3,7 @@ from its checkpoint in the middle, ends with the same result as its batch form."
 
 from pyspark.sql import functions as F
 
-from compare import norm
+from compare import duck, norm
 from wattline.jobs import analytics, streams
 from wattline.jobs import stores as store_jobs
 
@@ -63,17 +63,31 @@ def test_wallet_stream_equals_batch_fold(spark, odd, tmp_path):
     assert got.select("txn_id").distinct().count() == got.count()
 
 
-def test_node_windows_within_lateness_allowance(spark, sf001, tmp_path):
-    got = streams.stream_node_alert_windows(spark, sf001, out_dir=str(tmp_path / "n"))
-    ev = analytics.telemetry_rule_events(spark, sf001)
-    exact = ev.groupBy("node_id", F.window("event_ts", "5 minutes").start.alias("window_start")).agg(
-        F.count(F.lit(1)).alias("exact"))
-    j = exact.join(got, [exact.node_id.eqNullSafe(got.node_id), exact.window_start == got.window_start], "full")
-    rows = j.collect()
+def test_node_windows_within_lateness_allowance(spark, sf01, tmp_path):
+    got = streams.stream_node_alert_windows(spark, sf01, out_dir=str(tmp_path / "n"))
     assert got.select("node_id", "window_start").distinct().count() == got.count()
-    for r in rows:
-        assert r["exact"] is not None, "a window without events was emitted"
-        assert (r["events"] or 0) <= r["exact"]
+    con = duck(sf01)
+    rows = con.execute("""
+        WITH r AS (
+          SELECT t.reading_id, t.ts, t.voltage, t.frequency_hz, a.grid_node_id AS node_id, n.current_load_mw,
+            max(t.ts) OVER (ORDER BY t.reading_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+          FROM telemetry t LEFT JOIN energy_asset a USING (asset_id) LEFT JOIN grid_node n ON n.node_id = a.grid_node_id
+        ), v AS (
+          SELECT *, seen IS NOT NULL AND ts < seen - INTERVAL 1 HOUR AS late FROM r
+          WHERE ts IS NOT NULL AND voltage BETWEEN 190 AND 250 AND frequency_hz BETWEEN 45 AND 55
+        ), e AS (
+          SELECT node_id, ts, late FROM v WHERE voltage < 210 AND current_load_mw > 0
+          UNION ALL SELECT node_id, ts, late FROM v WHERE voltage > 245
+          UNION ALL SELECT node_id, ts, late FROM v WHERE frequency_hz < 49.5 OR frequency_hz > 50.5
+        )
+        SELECT node_id, time_bucket(INTERVAL 5 MINUTE, ts AT TIME ZONE 'UTC') AS ws, count(*) AS exact,
+          count(*) FILTER (WHERE late) AS late
+        FROM e GROUP BY ALL""").fetchall()
+    exact = {(n, ws): (c, late) for n, ws, c, late in rows}
+    ours = {(r["node_id"], r["window_start"]): r["events"] for r in got.collect()}
+    assert set(ours) <= set(exact)
+    for k, (c, late) in exact.items():
+        assert 0 <= c - ours.get(k, 0) <= late, k
 
 
 def test_grid_monitor_stream_runs_ticks(spark, sf001, tmp_path):
