@@ -4,7 +4,6 @@ for the tests."""
 import datetime as dt
 from decimal import Decimal as D
 
-from pyspark.sql import functions as F
 
 from wattline.jobs.common import ts
 from wattline.operators import billing, health, monitor, quality, rules
