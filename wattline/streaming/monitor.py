@@ -3,8 +3,9 @@ one monitor tick at the latest load-update time it has seen.
 
 Each tick applies the batch's load updates to the node snapshot, then raises
 OVERLOAD events, refreshes node statuses and resolves events open for more than
-an hour, in that order. The node snapshot and the event log live as tables
-written per batch, so a restarted stream continues from the last finished tick.
+an hour, in that order. The node snapshot, the open events and the last event
+id live as tables written per batch, so a restarted stream continues from the last
+finished tick.
 In production the stream runs with a one-minute processing-time trigger.
 """
 
@@ -20,45 +21,55 @@ from wattline.sources import stores
 from wattline.streaming.telemetry import batch_folder, read_inbox
 
 
-def _latest_batch(spark: SparkSession, root: str, before: int) -> DataFrame | None:
-    """The table written by the latest batch before ``before``, if any."""
-    d = stores.read_if_exists(spark, root, None)
-    if d is None:
-        return None
-    last = d.where(F.col("batch_id") < before).agg(F.max("batch_id").alias("b")).first()["b"]
-    return None if last is None else d.where(F.col("batch_id") == last).drop("batch_id")
+def _previous(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """The table the previous micro-batch wrote under ``root``, if any."""
+    return stores.read_if_exists(spark, batch_folder(root, batch_id - 1), None)
 
 
 def start_grid_monitor(spark: SparkSession, inbox: str, nodes: DataFrame, events: DataFrame, out_dir: str,
                        checkpoint: str) -> StreamingQuery:
-    node_root, new_root, res_root = f"{out_dir}/grid_node", f"{out_dir}/overload_events", f"{out_dir}/resolved"
+    """Every micro-batch is one tick. It carries forward, in tables written under
+    its batch id, the node snapshot, the set of open events and the last event id,
+    and reads only the previous batch's tables, so a tick's cost does not grow with
+    the number of ticks before it."""
+    node_root, new_root = f"{out_dir}/grid_node", f"{out_dir}/overload_events"
+    res_root, open_root, ids_root = f"{out_dir}/resolved", f"{out_dir}/open_events", f"{out_dir}/last_event_id"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        snap = _latest_batch(spark, node_root, batch_id)
-        snap = nodes if snap is None else snap
         tick = batch.agg(F.max("ts").alias("t")).first()["t"]
+        snap = _previous(spark, node_root, batch_id)
+        open_events = _previous(spark, open_root, batch_id)
+        last = _previous(spark, ids_root, batch_id)
+        if snap is None:
+            snap = nodes
+            open_events = events.where(F.col("resolved_ts").isNull()).select(
+                "event_id", "event_type", "event_ts", "resolved_ts")
+            top = events.agg(F.max("event_id").alias("m")).first()["m"] or 0
+        else:
+            top = int(last.first()["event_id"])
         if tick is None:
+            snap.write.mode("overwrite").parquet(batch_folder(node_root, batch_id))
+            open_events.write.mode("overwrite").parquet(batch_folder(open_root, batch_id))
+            spark.range(1).select(F.lit(top).cast("long").alias("event_id")).write.mode("overwrite").parquet(
+                batch_folder(ids_root, batch_id))
             return
         as_of = F.lit(tick).cast("timestamp")
         updated = monitor.apply_load_updates(snap, batch, as_of).drop("last_seq")
-        # Events raised and resolved by earlier ticks.
-        raised = stores.read_if_exists(spark, new_root, None)
-        resolved = stores.read_if_exists(spark, res_root, None)
-        top = events.agg(F.max("event_id").alias("m")).first()["m"] or 0
-        log = events.select("event_id", "event_type", "event_ts", "resolved_ts")
-        if raised is not None:
-            earlier = raised.where(F.col("batch_id") < batch_id)
-            top = max(top, earlier.agg(F.max("event_id").alias("m")).first()["m"] or 0)
-            log = log.unionByName(earlier.select("event_id", "event_type", "event_ts", "resolved_ts"))
-        if resolved is not None:
-            done = resolved.where(F.col("batch_id") < batch_id).select("event_id", F.lit(True).alias("_done"))
-            log = log.join(done, "event_id", "left").where(F.col("_done").isNull()).drop("_done")
         overloads = monitor.overload_events(updated, as_of)
         number_rows(overloads, [F.col("source_id")], F.lit(0), int(top), "event_id").write.mode(
             "overwrite").parquet(batch_folder(new_root, batch_id))
+        raised = spark.read.parquet(batch_folder(new_root, batch_id))
         updated.withColumn("node_status", monitor.refreshed_status()).write.mode("overwrite").parquet(
             batch_folder(node_root, batch_id))
-        monitor.auto_resolve_events(log, as_of).write.mode("overwrite").parquet(batch_folder(res_root, batch_id))
+        resolved = monitor.auto_resolve_events(open_events, as_of)
+        resolved.write.mode("overwrite").parquet(batch_folder(res_root, batch_id))
+        done = spark.read.parquet(batch_folder(res_root, batch_id)).select("event_id")
+        still_open = open_events.join(done, "event_id", "left_anti").unionByName(
+            raised.select("event_id", "event_type", "event_ts", "resolved_ts"))
+        still_open.write.mode("overwrite").parquet(batch_folder(open_root, batch_id))
+        reached = raised.agg(F.max("event_id").alias("m")).first()["m"]
+        spark.range(1).select(F.lit(max(int(top), reached or 0)).cast("long").alias("event_id")).write.mode(
+            "overwrite").parquet(batch_folder(ids_root, batch_id))
 
     return (read_inbox(spark, inbox, "load_change").writeStream.queryName("grid_monitor").foreachBatch(sink)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

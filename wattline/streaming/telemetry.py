@@ -64,22 +64,27 @@ def start_rule_alerts(spark: SparkSession, inbox: str, assets: DataFrame, nodes:
                       first_event_id: int, out_dir: str, checkpoint: str) -> StreamingQuery:
     """Raise reading-rule events from arriving readings (joined to the asset and
     node snapshots), give them event ids above everything logged before, and
-    set up to three batteries per node with a load-balance event DISCHARGING."""
+    set up to three batteries per node with a load-balance event DISCHARGING.
+
+    Each batch records the largest id it reached in a one-row table, which the next
+    batch reads, so finding the next free id never rescans the event log.
+    """
     events_root, status_root = f"{out_dir}/events", f"{out_dir}/battery_status"
+    ids_root = f"{out_dir}/last_event_id"
     candidates = rules.dispatch_candidates(assets, storage)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         ev = rules.telemetry_rule_events(batch, assets, nodes)
-        logged = stores.read_if_exists(spark, events_root, None)
-        top = first_event_id
-        if logged is not None:
-            prev = logged.where(F.col("batch_id") < batch_id).agg(F.max("event_id").alias("m")).first()["m"]
-            top = max(top, prev or 0)
+        prev = stores.read_if_exists(spark, batch_folder(ids_root, batch_id - 1), None)
+        top = first_event_id if prev is None else int(prev.first()["event_id"])
         numbered = number_rows(ev, [F.col("event_ts"), F.col("source_id"), enum_position(F.col("event_type"), EVENT_TYPES)],
                                F.date_trunc("minute", "event_ts"), top, "event_id")
         numbered.write.mode("overwrite").parquet(batch_folder(events_root, batch_id))
-        hit = spark.read.parquet(batch_folder(events_root, batch_id)).where(
-            F.col("event_type") == "LOAD_BALANCE").select("node_id").distinct()
+        logged = spark.read.parquet(batch_folder(events_root, batch_id))
+        reached = logged.agg(F.max("event_id").alias("m")).first()["m"]
+        spark.range(1).select(F.lit(max(top, reached or 0)).cast("long").alias("event_id")).write.mode(
+            "overwrite").parquet(batch_folder(ids_root, batch_id))
+        hit = logged.where(F.col("event_type") == "LOAD_BALANCE").select("node_id").distinct()
         chosen = rules.lowest_ids_per_node(candidates, hit, rules.DISPATCH_PER_NODE)
         chosen.select("node_id", "asset_id", "old_status", F.lit("DISCHARGING").alias("new_status")).write.mode(
             "overwrite").parquet(batch_folder(status_root, batch_id))
