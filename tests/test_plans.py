@@ -4,6 +4,8 @@ Cartesian product, and per-asset windows are split by time slices."""
 import pytest
 
 from wattline.jobs import analytics
+from wattline.operators import telemetry as tel
+from wattline.sources.tables import Tables
 
 PYTHON_BACKED = {"wallet_overdraft_guard", "chatty_sensor_heavy_hitters", "nearest_batteries", "blackout_dispatch",
                  "assign_event_ids"}
@@ -24,11 +26,16 @@ def test_no_python_udf_or_cartesian_product(spark, sf001, name):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_per_asset_windows_are_time_sliced(spark, sf001):
-    plan = _plan(analytics.efficiency_decay(spark, sf001))
-    assert "_bucket" in plan
-    plan = _plan(analytics.thermal_anomalies(spark, sf001))
+def test_hot_assets_are_time_sliced(spark, sf001):
+    t = Tables(spark, sf001)
+    # With a low threshold the busiest assets count as hot and are sliced by hour.
+    plan = _plan(tel.efficiency_decay(t.telemetry, t.energy_asset, t.generation_asset, hot_key_rows=50))
+    assert "_bucket" in plan and "WindowGroupLimit" in plan
+    plan = _plan(tel.thermal_anomalies(t.telemetry, hot_key_rows=50))
     assert "_bucket" in plan
+    # With no hot asset the window is a plain per-asset window.
+    plan = _plan(tel.thermal_anomalies(t.telemetry, hot_key_rows=10**9))
+    assert "_bucket" not in plan
 
 
 def test_invoice_prunes_by_time_range(spark, sf001):

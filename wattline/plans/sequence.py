@@ -40,13 +40,24 @@ def range_bucket(seq: Column, width: int) -> Column:
 HOT_KEY_ROWS = 1_000_000
 
 
-def slice_hot_keys(df: DataFrame, key: Sequence[str], fine_bucket: Column, hot_key_rows: int) -> DataFrame:
-    """Add the slice column: ``fine_bucket`` for keys with more than
-    ``hot_key_rows`` rows, a single slice for all others."""
+def hot_keys(df: DataFrame, key: Sequence[str], hot_key_rows: int) -> DataFrame | None:
+    """Keys with more than ``hot_key_rows`` rows, as a small DataFrame, or None
+    when there are none. The list is fetched once (it holds at most
+    rows / ``hot_key_rows`` keys) and re-created as a local table, so the count is
+    not recomputed by the plans that use it."""
     key = list(key)
-    hot = (df.groupBy(*key).agg(F.count(F.lit(1)).alias("_kn")).where(F.col("_kn") > hot_key_rows)
-           .select(*key, F.lit(True).alias("_hot")))
-    d = df.join(F.broadcast(hot), key, "left")
+    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_kn"))
+    found = counts.where(F.col("_kn") > hot_key_rows).select(*key).collect()
+    if not found:
+        return None
+    return df.sparkSession.createDataFrame(found, df.select(*key).schema)
+
+
+def slice_hot_keys(df: DataFrame, key: Sequence[str], fine_bucket: Column, hot: DataFrame) -> DataFrame:
+    """Add the slice column: ``fine_bucket`` for the hot keys, a single slice for
+    every other key."""
+    key = list(key)
+    d = df.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), key, "left")
     return d.withColumn(BUCKET, F.when(F.col("_hot"), fine_bucket).otherwise(F.lit(0)).cast("long")).drop("_hot")
 
 
@@ -54,6 +65,19 @@ def _last_n(arr: Column, n: int) -> Column:
     return F.slice(arr, F.greatest(F.size(arr) - F.lit(n - 1), F.lit(1)), F.lit(n))
 
 
+def _plain_neighbours(df: DataFrame, key: list[str], order_cols: list[Column], payload: Sequence[str],
+                      before: int, after: int) -> DataFrame:
+    """The unsliced form, for inputs where no key is hot."""
+    w = Window.partitionBy(*key).orderBy(*order_cols)
+    p = F.struct(*[F.col(c) for c in payload])
+    cols = {}
+    if before:
+        cols["prior_rows"] = F.collect_list(p).over(w.rowsBetween(-before, -1))
+    if after:
+        cols["next_rows"] = F.collect_list(p).over(w.rowsBetween(1, after))
+    return df.withColumns(cols)
+
+
 def with_neighbours(
     df: DataFrame,
     key: Sequence[str],
@@ -78,7 +102,10 @@ def with_neighbours(
     """
     key = list(key)
     order_cols = [F.col(c) for c in order]
-    d0 = slice_hot_keys(df, key, bucket, hot_key_rows).withColumn("_p", F.struct(*[F.col(c) for c in payload]))
+    hot = hot_keys(df, key, hot_key_rows)
+    if hot is None:
+        return _plain_neighbours(df, key, order_cols, payload, before, after)
+    d0 = slice_hot_keys(df, key, bucket, hot).withColumn("_p", F.struct(*[F.col(c) for c in payload]))
     across = Window.partitionBy(*key).orderBy(*order_cols)
     halos = []
     if before:
@@ -151,7 +178,12 @@ def running_aggregate(
     """
     key = list(key)
     agg = {"sum": F.sum, "max": F.max}[how]
-    d0 = slice_hot_keys(df, key, bucket, hot_key_rows)
+    hot = hot_keys(df, key, hot_key_rows)
+    if hot is None:
+        w = Window.partitionBy(*key).orderBy(*[F.col(c) for c in order])
+        return df.withColumn(out, agg(value).over(
+            w.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)))
+    d0 = slice_hot_keys(df, key, bucket, hot)
     w = Window.partitionBy(*key, BUCKET).orderBy(*[F.col(c) for c in order])
     frame = w.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     d = d0.withColumn("_in", agg(value).over(frame))
