@@ -21,7 +21,8 @@ def main() -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 prints none)")
     parser.add_argument("--out", help="write the result as Parquet to this path")
     args = parser.parse_args()
-    spark = SparkSession.builder.appName(f"wattline-{args.name}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"wattline-{args.name}")
+             .config("spark.ui.enabled", "false").getOrCreate())
     df = QUERIES[args.name](spark, args.tables_dir)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
