@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.money import dec, round_to
-from wattline.functions.readings import is_valid_reading, month_key, reading_rule_breaks, rule_reasons
+from wattline.functions.readings import is_valid_reading, reading_rule_breaks, rule_reasons
 from wattline.plans.sequence import HOT_KEY_ROWS, running_aggregate, time_bucket, with_neighbours
 
 READING_COLUMNS = [
@@ -32,10 +32,6 @@ def reading_violations(telemetry: DataFrame) -> DataFrame:
     )
 
 
-def with_month(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("ym", month_key(F.col("ts")))
-
-
 def efficiency_decay(
     telemetry: DataFrame,
     assets: DataFrame,

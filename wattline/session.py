@@ -44,14 +44,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` when none is set."""
-    if not spark.sparkContext.getCheckpointDir():
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-        spark.sparkContext.setCheckpointDir(configured or fallback)
-    return shared_root(spark)
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/wattline/{job}/{uuid.uuid4().hex}"
