@@ -77,17 +77,21 @@ def start_rule_alerts(spark: SparkSession, inbox: str, assets: DataFrame, nodes:
         ev = rules.telemetry_rule_events(batch, assets, nodes)
         prev = stores.read_if_exists(spark, batch_folder(ids_root, batch_id - 1), None)
         top = first_event_id if prev is None else int(prev.first()["event_id"])
+        # The batch's events are used three times (log, id marker, dispatch); keep
+        # them for the duration of the batch instead of recomputing them.
         numbered = number_rows(ev, [F.col("event_ts"), F.col("source_id"), enum_position(F.col("event_type"), EVENT_TYPES)],
-                               F.date_trunc("minute", "event_ts"), top, "event_id")
-        numbered.write.mode("overwrite").parquet(batch_folder(events_root, batch_id))
-        logged = spark.read.parquet(batch_folder(events_root, batch_id))
-        reached = logged.agg(F.max("event_id").alias("m")).first()["m"]
-        spark.range(1).select(F.lit(max(top, reached or 0)).cast("long").alias("event_id")).write.mode(
-            "overwrite").parquet(batch_folder(ids_root, batch_id))
-        hit = logged.where(F.col("event_type") == "LOAD_BALANCE").select("node_id").distinct()
-        chosen = rules.lowest_ids_per_node(candidates, hit, rules.DISPATCH_PER_NODE)
-        chosen.select("node_id", "asset_id", "old_status", F.lit("DISCHARGING").alias("new_status")).write.mode(
-            "overwrite").parquet(batch_folder(status_root, batch_id))
+                               F.date_trunc("minute", "event_ts"), top, "event_id").persist()
+        try:
+            numbered.write.mode("overwrite").parquet(batch_folder(events_root, batch_id))
+            reached = top + numbered.count()
+            spark.range(1).select(F.lit(reached).cast("long").alias("event_id")).write.mode("overwrite").parquet(
+                batch_folder(ids_root, batch_id))
+            hit = numbered.where(F.col("event_type") == "LOAD_BALANCE").select("node_id").distinct()
+            chosen = rules.lowest_ids_per_node(candidates, hit, rules.DISPATCH_PER_NODE)
+            chosen.select("node_id", "asset_id", "old_status", F.lit("DISCHARGING").alias("new_status")).write.mode(
+                "overwrite").parquet(batch_folder(status_root, batch_id))
+        finally:
+            numbered.unpersist()
 
     return _start(read_inbox(spark, inbox), sink, checkpoint, "telemetry_rule_alerts")
 
