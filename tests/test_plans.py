@@ -41,3 +41,15 @@ def test_hot_assets_are_time_sliced(spark, sf001):
 def test_invoice_prunes_by_time_range(spark, sf001):
     plan = _plan(analytics.net_meter_invoice(spark, sf001))
     assert "PushedFilters" in plan and "txn_ts" in plan
+
+
+def test_prosumer_filter_reaches_the_scan(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = _plan(analytics.prosumer_ledger(spark, sf001))
+        assert "In(prosumer_id, [1,2,3])" in plan
+        plan = _plan(analytics.net_meter_invoice(spark, sf001))
+        assert "EqualTo(prosumer_id,1)" in plan or "In(prosumer_id, [1])" in plan
+        assert "GreaterThanOrEqual(txn_ts," in plan and "LessThan(txn_ts," in plan
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")

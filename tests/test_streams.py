@@ -98,3 +98,15 @@ def test_grid_monitor_stream_runs_ticks(spark, sf001, tmp_path):
     nodes = spark.read.parquet(f"{out}/grid_node")
     assert nodes.where(F.col("node_status").isin("STRESSED", "NORMAL", "BLACKOUT", "MAINTENANCE")
                        | F.col("node_status").isNull()).count() > 0
+
+
+def test_streams_do_not_depend_on_batch_boundaries(spark, sf001, tmp_path):
+    # Three restarts and different micro-batch boundaries give the same final state.
+    got = streams.wallet_stream_ledger(spark, sf001, out_dir=str(tmp_path / "w"), chunks=9)
+    want = analytics.wallet_overdraft_guard(spark, sf001)
+    cols = ["txn_id", "prosumer_id", "accepted", "balance_after"]
+    assert _keys(got, cols) == _keys(want, cols)
+    guard = streams.soc_stream_guard(spark, sf001, out_dir=str(tmp_path / "g"), chunks=11)
+    batch = analytics.battery_low_events(spark, sf001).unionByName(analytics.battery_full_events(spark, sf001))
+    cols = ["source_id", "event_type", "asset_id", "old_soc", "new_soc"]
+    assert _keys(guard, cols) == _keys(batch, cols)
