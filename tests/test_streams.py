@@ -88,6 +88,8 @@ def test_node_windows_within_lateness_allowance(spark, sf01, tmp_path):
     assert set(ours) <= set(exact)
     for k, (c, late) in exact.items():
         assert 0 <= c - ours.get(k, 0) <= late, k
+    # The heartbeat closes the last windows too.
+    assert max(ws for _, ws in ours) == max(ws for _, ws in exact if ws.year < 2030)
 
 
 def test_grid_monitor_stream_runs_ticks(spark, sf001, tmp_path):

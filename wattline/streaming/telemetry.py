@@ -180,13 +180,25 @@ def current_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---- windowed counts ----------------------------------------------------------
 
-def watermark_heartbeat(spark: SparkSession, at: str = "9999-01-01 00:00:00") -> DataFrame:
-    """A control record that carries only a timestamp. It is not a valid reading
-    (it raises nothing), but it moves the event-time watermark past every open
-    window, so an idle or finished source still closes and emits them."""
-    return spark.range(1).select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "ts" else F.to_timestamp(F.lit(at)).alias("ts")
-          for f in SCHEMAS["telemetry"].fields]
+# Control record that advances event time: no real asset, nominal voltage and frequency.
+HEARTBEAT_ID = -1
+NOMINAL_VOLTAGE, NOMINAL_FREQUENCY = "230.000", "50.000"
+
+
+def watermark_heartbeat(spark: SparkSession, far_ahead: str = "9999-01-01 00:00:00") -> DataFrame:
+    """Control records that carry a timestamp: one at processing time and one far
+    ahead. Each is a reading of no asset (id -1) at nominal voltage and frequency,
+    so it passes the validity filters (which Spark applies before the watermark,
+    in the scan) yet raises no rule, and it moves the watermarks of both window
+    queries past every open window, so an idle or finished source still closes
+    and emits them."""
+    values = {
+        "reading_id": F.lit(HEARTBEAT_ID), "asset_id": F.lit(HEARTBEAT_ID),
+        "ts": F.when(F.col("id") == 0, F.current_timestamp()).otherwise(F.to_timestamp(F.lit(far_ahead))),
+        "voltage": F.lit(NOMINAL_VOLTAGE), "frequency_hz": F.lit(NOMINAL_FREQUENCY),
+    }
+    return spark.range(2).select(
+        *[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS["telemetry"].fields]
     )
 
 
