@@ -145,13 +145,16 @@ def start_revisable_alerts(spark: SparkSession, kind: str, inbox: str, assets: D
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         valid = batch.where(is_valid_reading()).withColumn("ym", month_key(F.col("ts")))
-        stores.append_new(valid, store, "reading_id", stores.STORE_SCHEMA, partition_by="ym",
-                          sort_by=["ym", "asset_id", "ts"])
+        # Each batch writes its readings under its own folder: a rerun of the batch
+        # replaces them, so nothing stored has to be read to stay idempotent.
+        valid.sortWithinPartitions("ym", "asset_id", "ts").write.mode("overwrite").partitionBy("ym").parquet(
+            batch_folder(store, batch_id))
         first = valid.groupBy("asset_id").agg(F.min("ts").alias("_t0"))
         bounds = valid.agg(F.min("ts").alias("t0"), (F.min("ts") - F.expr(f"INTERVAL {lookback}")).alias("lb")).first()
         if bounds["t0"] is None:
             return
-        stored = stores.read_store(spark, store).where(F.col(used).isNotNull())
+        stored = spark.read.parquet(store).where(
+            F.col(used).isNotNull() & (F.col("batch_id") <= batch_id)).select(*stores.STORE_SCHEMA.fieldNames())
         recent = _since(stored, bounds["lb"]).drop("ym").join(first, "asset_id")
         w = Window.partitionBy("asset_id").orderBy(F.col("ts").desc(), F.col("reading_id").desc())
         ctx = recent.where(F.col("ts") < F.col("_t0")).withColumn("_k", F.row_number().over(w)).where(
