@@ -118,16 +118,20 @@ def _recompute(kind: str, readings: DataFrame, assets: DataFrame, generation: Da
                     F.col("thermal_flag").alias("flag"))
 
 
-def _since(store: DataFrame, start) -> DataFrame:
-    """Stored readings at or after ``start``, reading only the month partitions
-    from ``start``'s month on (the bounds are literals, so pruning is static)."""
-    first_month = start.year * 100 + start.month
-    return store.where((F.col("ym") >= first_month) & (F.col("ts") >= F.lit(start)))
+def _between(store: DataFrame, start, stop) -> DataFrame:
+    """Stored readings with start <= ts < stop (either bound may be None), reading
+    only the month partitions the range overlaps."""
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col("ym") >= start.year * 100 + start.month) & (F.col("ts") >= F.lit(start))
+    if stop is not None:
+        cond = cond & (F.col("ym") <= stop.year * 100 + stop.month) & (F.col("ts") < F.lit(stop))
+    return store.where(cond)
 
 
 def start_revisable_alerts(spark: SparkSession, kind: str, inbox: str, assets: DataFrame, generation: DataFrame,
                            out_dir: str, checkpoint: str, context_rows: int = 9,
-                           lookback: str = "1 day") -> StreamingQuery:
+                           lookbacks: tuple[str, ...] = ("1 day", "31 days")) -> StreamingQuery:
     """Flag readings as they arrive, including late ones.
 
     A late reading changes the verdicts of the readings after it, so each batch
@@ -137,11 +141,17 @@ def start_revisable_alerts(spark: SparkSession, kind: str, inbox: str, assets: D
     verdict of every reading (see ``current_alerts``): earlier alerts are revised,
     never repeated.
 
-    Only the months from ``lookback`` before the batch's earliest reading are read;
-    older history is read only for assets with too few context rows in that span.
+    History is read in widening steps before the batch's earliest reading (each
+    look-back in turn, then everything older), and each step only for the assets
+    still short of context rows, so a batch normally reads a day of stored months.
     """
     store, verdicts = f"{out_dir}/readings", f"{out_dir}/verdicts"
     used = _USED_ROWS[kind]
+    newest_first = Window.partitionBy("asset_id").orderBy(F.col("ts").desc(), F.col("reading_id").desc())
+
+    def last_rows(df: DataFrame) -> DataFrame:
+        return df.withColumn("_k", F.row_number().over(newest_first)).where(
+            F.col("_k") <= context_rows).drop("_k")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         valid = batch.where(is_valid_reading()).withColumn("ym", month_key(F.col("ts")))
@@ -150,22 +160,26 @@ def start_revisable_alerts(spark: SparkSession, kind: str, inbox: str, assets: D
         valid.sortWithinPartitions("ym", "asset_id", "ts").write.mode("overwrite").partitionBy("ym").parquet(
             batch_folder(store, batch_id))
         first = valid.groupBy("asset_id").agg(F.min("ts").alias("_t0"))
-        bounds = valid.agg(F.min("ts").alias("t0"), (F.min("ts") - F.expr(f"INTERVAL {lookback}")).alias("lb")).first()
-        if bounds["t0"] is None:
+        t0 = valid.agg(F.min("ts").alias("t0")).first()["t0"]
+        if t0 is None:
             return
         stored = spark.read.parquet(store).where(
             F.col(used).isNotNull() & (F.col("batch_id") <= batch_id)).select(*stores.STORE_SCHEMA.fieldNames())
-        recent = _since(stored, bounds["lb"]).drop("ym").join(first, "asset_id")
-        w = Window.partitionBy("asset_id").orderBy(F.col("ts").desc(), F.col("reading_id").desc())
-        ctx = recent.where(F.col("ts") < F.col("_t0")).withColumn("_k", F.row_number().over(w)).where(
-            F.col("_k") <= context_rows).drop("_k")
-        short = first.join(ctx.groupBy("asset_id").agg(F.count(F.lit(1)).alias("_n")), "asset_id", "left").where(
-            F.coalesce(F.col("_n"), F.lit(0)) < context_rows).select("asset_id", "_t0")
-        older = stored.where(F.col("ts") < F.lit(bounds["lb"])).drop("ym").join(short, "asset_id")
-        older = older.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= context_rows).drop("_k")
-        ctx = ctx.unionByName(older)
-        ctx = ctx.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= context_rows).drop("_k")
-        todo = recent.where(F.col("ts") >= F.col("_t0"))
+        steps = [spark.range(1).select((F.lit(t0) - F.expr(f"INTERVAL {lb}")).alias("b")).first()["b"]
+                 for lb in lookbacks] + [None]
+        todo = _between(stored, t0, None).drop("ym").join(first, "asset_id").where(F.col("ts") >= F.col("_t0"))
+        ctx = None
+        stop, wanting = None, first
+        for lower in steps:
+            rows = _between(stored, lower, stop if stop is not None else None).drop("ym").join(wanting, "asset_id")
+            found = last_rows(rows.where(F.col("ts") < F.col("_t0")))
+            ctx = found if ctx is None else last_rows(ctx.unionByName(found))
+            counts = ctx.groupBy("asset_id").agg(F.count(F.lit(1)).alias("_n"))
+            wanting = first.join(counts, "asset_id", "left").where(
+                F.coalesce(F.col("_n"), F.lit(0)) < context_rows).select("asset_id", "_t0")
+            if lower is None or wanting.limit(1).count() == 0:
+                break
+            stop = lower
         rows = todo.unionByName(ctx).drop("_t0")
         v = _recompute(kind, rows, assets, generation).join(first, "asset_id").where(F.col("ts") >= F.col("_t0"))
         v.drop("_t0").write.mode("overwrite").parquet(batch_folder(verdicts, batch_id))
