@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import embeddings, exact_copies, hosts, mixing, packing, shards, simhash, toxicity
+from wattline.llm import (
+    embeddings, exact_copies, hosts, mixing, packing, repeated_bytes, repeated_words, shards, simhash, toxicity)
 from wattline.session import prepare
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -73,3 +74,15 @@ def exact_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by URL rules, else by its host's links."""
     return hosts.judge_pages(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def word_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 35-word passages that repeat anywhere."""
+    cut = repeated_words.without_repeated_passages(_table(spark, tables_dir, "documents"), length=35)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that repeat anywhere."""
+    cut = repeated_bytes.without_repeated_strings(_table(spark, tables_dir, "documents"), length=400)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

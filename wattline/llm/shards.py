@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from wattline.llm.tables import filled, number_within, small_table, write_once
 
-RANGES = 1024
+RANGES = 128
 
 
 def _coordinate(docs: DataFrame, name: str) -> Column:

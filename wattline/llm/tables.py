@@ -3,6 +3,8 @@ shared folder, numbering without single-task windows, and word splitting."""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +27,11 @@ def write_once(df: DataFrame, name: str) -> DataFrame:
 
 
 def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A table of a few driver-side rows, marked for broadcast."""
-    return F.broadcast(spark.createDataFrame(rows, schema))
+    """A table of a few driver-side rows, marked for broadcast; ``schema`` lists ``name type`` pairs."""
+    names = [column.split()[0] for column in schema.split(",")]
+    text = json.dumps([dict(zip(names, row)) for row in rows])
+    table = F.from_json(F.lit(text), f"array<struct<{schema.replace(' ', ':').replace(',:', ',')}>>")
+    return F.broadcast(spark.range(1).select(F.inline(table)))
 
 
 def number_within(df: DataFrame, group: str, order: list[str], rows: int, out: str) -> DataFrame:
