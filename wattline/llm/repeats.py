@@ -10,12 +10,13 @@ a document is a short list of spans, each holding the windows of one anchor.
 
 1. Spans with equal content repeat whole, and so do all their windows.
 2. Windows can otherwise only repeat where one anchor has spans of different content: around
-   the ends of shared passages. Only there is every window hashed and counted, once for each
-   distinct span.
+   the ends of shared passages. Only there is every window hashed and compared, once for each
+   distinct span, with the windows of the same anchor.
 3. All windows of a span contain its anchor, so those that repeat cover one interval.
 
-Only hashes, positions and counts are shuffled by content. They are aggregated before the
-shuffle, and no passage's occurrences are ever gathered, however common it is.
+Only hashes, positions and counts are shuffled by content. Equal spans are aggregated before the
+shuffle, and an anchor with many different spans has its windows dealt out by their own hash, so
+no passage's occurrences are ever gathered in one task, however common it is.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ ship_by_value(__name__)
 Units = Callable[[list[str]], Iterator[np.ndarray]]
 # Units that are hashed at a time; a longer text is worked through in overlapping parts.
 CHUNK = 1 << 20
+# Windows that are compared in one group, and different spans of one anchor whose windows stay together.
+GROUP_WINDOWS = 100_000
+SHARE_SPANS = 100
+_PRINTS = {"key": "long", "id": "long", "version": "long", "start": "int", "copies": "long", "prints": "binary", "offsets": "binary"}
 _BASE = 0x9E3779B97F4A7C15
 _PLACE = np.uint64((1 << 24) - 1)
 
@@ -131,6 +136,17 @@ def _parts(texts: list[str], units: Units, length: int) -> Iterator[tuple[np.nda
         yield joined()
 
 
+def _shares(prints: np.ndarray, variety: int) -> Iterator[tuple[int, np.ndarray | slice]]:
+    """Deal the windows of an anchor with many different spans out by their hash, so that no group gathers them all."""
+    shares = -(-variety // SHARE_SPANS)
+    if shares == 1:
+        yield 0, slice(None)
+        return
+    share = (prints >> np.uint64(16)) % np.uint64(shares)
+    for i in np.unique(share):
+        yield int(i), np.flatnonzero(share == i)
+
+
 def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
@@ -154,19 +170,36 @@ def repeated_intervals(docs: DataFrame, units: Units, length: int) -> DataFrame:
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            rows, held = [], 0
             for row, numbers in zip(batch.itertuples(), units(batch["text"].to_list())):
-                wanted = sorted((w["start"], w["windows"], w["anchor"], w["copies"]) for w in row.spans)
+                wanted = sorted((w["start"], w["windows"], w["anchor"], w["copies"], w["variety"]) for w in row.spans)
                 while wanted:
                     base = wanted[0][0]
                     near = [w for w in wanted if w[0] + w[1] - base <= CHUNK]
                     wanted = wanted[len(near) :]
-                    start, count, anchor, copies = (np.array(x, np.int64) for x in zip(*near))
-                    offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                    hashes = Hashes(numbers[base : start[-1] + count[-1] + length])
-                    yield pd.DataFrame({
-                        "id": row.id, "version": row.version, "start": np.repeat(start, count), "offset": offset,
-                        "anchor": np.repeat(anchor, count), "copies": np.repeat(copies, count),
-                        "window": _signed(hashes.of(np.repeat(start - base, count) + offset, length))})
+                    hashes = Hashes(numbers[base : near[-1][0] + near[-1][1] + length])
+                    for start, count, anchor, copies, variety in near:
+                        offsets = np.arange(count, dtype=np.int32)
+                        prints = hashes.of(offsets + (start - base), length)
+                        for share, some in _shares(prints, variety):
+                            rows.append((anchor ^ share, row.id, row.version, start, copies, prints[some].tobytes(), offsets[some].tobytes()))
+                        held += count
+                    if held > CHUNK:
+                        yield pd.DataFrame(rows, columns=list(_PRINTS))
+                        rows, held = [], 0
+            yield pd.DataFrame(rows, columns=list(_PRINTS))
+
+    def recurring(group: pd.DataFrame) -> pd.DataFrame:
+        prints = np.frombuffer(b"".join(group["prints"]), np.uint64)
+        offsets = np.frombuffer(b"".join(group["offsets"]), np.int32)
+        row = np.repeat(np.arange(len(group)), group["prints"].map(len).to_numpy() // 8)
+        keys = _mix(prints ^ _mix(group["key"].to_numpy(np.int64).view(np.uint64))[row])
+        _, which = np.unique(keys, return_inverse=True)
+        copies = group["copies"].to_numpy(np.int64)
+        again = np.flatnonzero((np.bincount(which, copies[row])[which] > 1) & (copies[row] == 1))
+        found = pd.DataFrame({"row": row[again], "offset": offsets[again]}).groupby("row")["offset"].agg(["min", "max"])
+        spans = group.iloc[found.index][["id", "version", "start"]].reset_index(drop=True)
+        return spans.assign(low=spans["start"] + found["min"].to_numpy(), high=spans["start"] + found["max"].to_numpy() + length)
 
     found = write_once(docs.mapInPandas(
         spans, "id long, version long, anchor long, content long, start int, windows int"), "spans")
@@ -174,19 +207,20 @@ def repeated_intervals(docs: DataFrame, units: Units, length: int) -> DataFrame:
     found = write_once(found.join(repeated, "anchor", "left_semi"), "spans")
     one = [F.first(c).alias(c) for c in ("id", "version", "start", "windows")]
     shared = write_once(found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), *one), "spans")
-    varied = shared.groupBy("anchor").count().where("count > 1")
+    variety = shared.groupBy("anchor").agg(F.count(F.lit(1)).alias("variety")).where("variety > 1")
 
     whole = found.join(shared.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi").select(
         "id", "version", "start", (F.col("start") + F.col("windows") - 1 + length).alias("end"))
 
-    wanted = shared.join(varied, "anchor", "left_semi").groupBy("id", "version").agg(
-        F.collect_list(F.struct("start", "windows", "anchor", "copies")).alias("spans"))
-    hashed = write_once(docs.join(wanted, ["id", "version"]).mapInPandas(
-        windows, "id long, version long, start int, offset int, anchor long, copies long, window long"), "windows")
-    again = hashed.groupBy("anchor", "window").agg(F.sum("copies").alias("times")).where("times > 1")
-    edges = hashed.where("copies = 1").join(again, ["anchor", "window"], "left_semi").groupBy("id", "version", "start").agg(
-        (F.col("start") + F.min("offset")).alias("from"), (F.col("start") + F.max("offset") + length).alias("end"))
-    return whole.union(edges.select("id", "version", "from", "end")).groupBy("id", "version").agg(
+    open_spans = write_once(shared.join(variety, "anchor"), "spans")
+    groups = (open_spans.agg(F.sum("windows")).first()[0] or 0) // GROUP_WINDOWS + 1
+    wanted = open_spans.groupBy("id", "version").agg(
+        F.collect_list(F.struct("start", "windows", "anchor", "copies", "variety")).alias("spans"))
+    hashed = docs.join(wanted, ["id", "version"]).mapInPandas(windows, ", ".join(f"{c} {t}" for c, t in _PRINTS.items()))
+    edges = hashed.groupBy(F.pmod(F.xxhash64("key"), F.lit(groups))).applyInPandas(
+        recurring, "id long, version long, start int, low int, high int"
+    ).groupBy("id", "version", "start").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    return whole.union(edges.select("id", "version", "low", "high")).groupBy("id", "version").agg(
         F.collect_list(F.struct("start", "end")).alias("removed"))
 
 
