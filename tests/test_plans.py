@@ -26,16 +26,12 @@ def test_no_python_udf_or_cartesian_product(spark, sf001, name):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_hot_assets_are_time_sliced(spark, sf001):
+def test_asset_windows_are_time_sliced(spark, sf001):
     t = Tables(spark, sf001)
-    # With a low threshold the busiest assets count as hot and are sliced by hour.
-    plan = _plan(tel.efficiency_decay(t.telemetry, t.energy_asset, t.generation_asset, hot_key_rows=50))
+    plan = _plan(tel.efficiency_decay(t.telemetry, t.energy_asset, t.generation_asset))
     assert "_bucket" in plan and "WindowGroupLimit" in plan
-    plan = _plan(tel.thermal_anomalies(t.telemetry, hot_key_rows=50))
+    plan = _plan(tel.thermal_anomalies(t.telemetry))
     assert "_bucket" in plan
-    # With no hot asset the window is a plain per-asset window.
-    plan = _plan(tel.thermal_anomalies(t.telemetry, hot_key_rows=10**9))
-    assert "_bucket" not in plan
 
 
 def test_invoice_prunes_by_time_range(spark, sf001):

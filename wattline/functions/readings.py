@@ -25,6 +25,11 @@ def reading_rule_breaks() -> list[tuple[str, Column]]:
     ]
 
 
+def ingest_rule_breaks() -> list[tuple[str, Column]]:
+    """What keeps a reading out of the store: the table rules, and a missing key."""
+    return [("READING_ID_NULL", F.col("reading_id").isNull()), *reading_rule_breaks()]
+
+
 def rule_reasons(breaks: list[tuple[str, Column]]) -> Column:
     """Array of the names of broken rules, in the given order, in one pass."""
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in breaks]))

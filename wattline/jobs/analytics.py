@@ -197,6 +197,10 @@ def open_event_backlog(spark: SparkSession, tables_dir: str, as_of: str = NIGHTL
     return monitor.open_event_backlog(open_tables(spark, tables_dir).grid_event, ts(as_of))
 
 
+def alert_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitor.alert_incidents(open_tables(spark, tables_dir).grid_event)
+
+
 def event_resolution_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitor.event_resolution_times(open_tables(spark, tables_dir).grid_event)
 
@@ -320,6 +324,10 @@ def account_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.account_violations(open_tables(spark, tables_dir).prosumer_account)
 
 
+def event_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.event_violations(open_tables(spark, tables_dir).grid_event)
+
+
 def asset_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
     return quality.asset_violations(t.grid_node, t.energy_asset, t.generation_asset, t.storage_asset)

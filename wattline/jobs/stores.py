@@ -144,8 +144,10 @@ def snapshot_refresh(spark: SparkSession, tables_dir: str, as_of: str = PERIOD_E
     at = ts(as_of)
     sto = monitor.apply_soc_updates(t.storage_asset, t.soc_change, at)
     nod = monitor.apply_load_updates(t.grid_node, t.load_change, at)
-    sto = stores.write_table(sto, f"{out}/storage_asset")
-    nod = stores.write_table(nod, f"{out}/grid_node")
+    sto = stores.write_table(sto, f"{out}/changes/storage_asset")
+    nod = stores.write_table(nod, f"{out}/changes/grid_node")
+    sto.select(*t.storage_asset.columns).write.mode("overwrite").parquet(f"{out}/tables/storage_asset.parquet")
+    nod.select(*t.grid_node.columns).write.mode("overwrite").parquet(f"{out}/tables/grid_node.parquet")
     before_s = t.storage_asset.select("asset_id", F.col("current_soc").alias("_b"))
     before_n = t.grid_node.select("node_id", F.col("current_load_mw").alias("_b"))
     b = sto.join(before_s, "asset_id").select(

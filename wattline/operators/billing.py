@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from wattline.functions.money import dec, gross, round_to
 from wattline.functions.tariff import enum_position, tou_period, tou_price
-from wattline.plans.sequence import HOT_KEY_ROWS, running_aggregate, time_bucket
+from wattline.plans.sequence import running_aggregate, time_bucket
 from wattline.plans.shipping import ship_by_value
 from wattline.sources.schemas import TARIFF_PERIODS, TXN_STATUSES, TXN_TYPES
 
@@ -220,8 +220,7 @@ def settled_rows(txns: DataFrame, as_of: Column) -> DataFrame:
     return t.where(due).select("txn_id", "prosumer_id", "txn_ts", F.lit("COMMITTED").alias("txn_status"))
 
 
-def tou_billing(txns: DataFrame, accounts: DataFrame, bucket_seconds: int = 3600,
-                hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def tou_billing(txns: DataFrame, accounts: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Time-of-use lines: period and price from the UTC hour, cost, and each
     prosumer's running total for the day (every type adds).
 
@@ -238,8 +237,7 @@ def tou_billing(txns: DataFrame, accounts: DataFrame, bucket_seconds: int = 3600
         "txn_ts", "txn_status", F.to_date("txn_ts").alias("_day"),
     ).withColumn("_cost", F.col("energy_kwh") * F.col("tou_price"))
     t = running_aggregate(t, ["prosumer_id", "_day"], ["txn_ts", "txn_id"],
-                          time_bucket(F.col("txn_ts"), bucket_seconds), "_cost", "sum", "_run",
-                          hot_key_rows=hot_key_rows)
+                          time_bucket(F.col("txn_ts"), bucket_seconds), "_cost", "sum", "_run")
     return t.select(
         "txn_id", "prosumer_id", "full_name", "asset_id", "txn_type", "energy_kwh",
         F.col("txn_hour").cast("int"), "tou_period", "tou_price",
@@ -278,7 +276,8 @@ def net_meter_invoice(txns: DataFrame, accounts: DataFrame, from_date: Column, t
     g = t.groupBy("prosumer_id", "txn_type", "tariff_period").agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.sum("energy_kwh").alias("_kwh"),
-        F.avg("unit_price").alias("_avg"),
+        F.sum("unit_price").alias("_price"),
+        F.count("unit_price").alias("_priced"),
         F.sum(F.col("energy_kwh") * F.col("unit_price")).alias("_sub"),
     )
     a = accounts.select("prosumer_id", "full_name", "tariff_class")
@@ -288,7 +287,7 @@ def net_meter_invoice(txns: DataFrame, accounts: DataFrame, from_date: Column, t
     return j.select(
         "prosumer_id", "full_name", "tariff_class", "txn_type", "tariff_period", "txn_count",
         round_to(F.col("_kwh"), 3, 20).alias("total_kwh"),
-        round_to(F.col("_avg"), 6, 14).alias("avg_unit_price"),
+        round_to(F.try_divide(F.col("_price").cast("decimal(28,6)"), F.col("_priced").cast("decimal(10,0)")), 6, 14).alias("avg_unit_price"),
         round_to(F.col("_sub"), 4, 24).alias("subtotal"),
         side.alias("ledger_side"),
     ).orderBy(

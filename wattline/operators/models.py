@@ -110,7 +110,8 @@ def hourly_output_forecast(telemetry: DataFrame, generation: DataFrame, assets:
     ``half_life_days``; the forecast is that share times the rating, capped to
     0..rating. An hour the generator has no history for takes the fleet's share
     for that hour and generator type (solar output follows the sun for all
-    panels), and failing that the generator's all-hours mean.
+    panels), failing that the generator's all-hours mean, then its type's, then 0.
+    Every rated generator gets a forecast, with readings or without.
     """
     start = F.date_sub(forecast_day, history_days)
     gens = assets.where(F.col("asset_type").isin("SOLAR", "WIND")).select("asset_id", "asset_type").join(
@@ -129,15 +130,17 @@ def hourly_output_forecast(telemetry: DataFrame, generation: DataFrame, assets:
                                         F.countDistinct(F.to_date("ts")).alias("history_days"))
     fleet = r.groupBy("asset_type", "hour_of_day").agg(
         (F.sum(F.col("_w") * F.col("_s")) / F.sum("_w")).alias("_share_fleet"))
-    hours = gens.select("asset_id", "asset_type", "max_output_kw").join(overall, "asset_id").withColumn(
+    of_type = r.groupBy("asset_type").agg((F.sum(F.col("_w") * F.col("_s")) / F.sum("_w")).alias("_share_type"))
+    hours = gens.select("asset_id", "asset_type", "max_output_kw").join(overall, "asset_id", "left").withColumn(
         "hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
-    f = hours.join(by_hour, ["asset_id", "hour_of_day"], "left").join(fleet, ["asset_type", "hour_of_day"], "left")
-    share_f = F.coalesce(F.col("_share_h"), F.col("_share_fleet"), F.col("_share_all"))
+    f = hours.join(by_hour, ["asset_id", "hour_of_day"], "left").join(
+        fleet, ["asset_type", "hour_of_day"], "left").join(of_type, "asset_type", "left")
+    share_f = F.coalesce(F.col("_share_h"), F.col("_share_fleet"), F.col("_share_all"), F.col("_share_type"), F.lit(0.0))
     share_f = F.least(F.greatest(share_f, F.lit(0.0)), F.lit(1.0))
     return f.select(
         "asset_id", "asset_type",
         (F.to_timestamp(forecast_day) + F.make_interval(hours=F.col("hour_of_day"))).alias("forecast_hour"),
         F.round(share_f * F.col("max_output_kw").cast("double"), 3).alias("forecast_kw"),
         F.coalesce(F.col("samples"), F.lit(0)).cast("long").alias("samples"),
-        "history_days",
+        F.coalesce("history_days", F.lit(0)).alias("history_days"),
     )

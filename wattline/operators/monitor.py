@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from wattline.functions.money import round_to
 from wattline.operators.rules import event_frame
+from wattline.plans.sequence import running_aggregate, time_bucket, with_neighbours
+from wattline.sources.schemas import SEVERITIES
 
 # Overload thresholds as load ratios: warning from 0.85, critical from 0.95.
 STRESS_RATIO = Decimal("0.85")
@@ -104,6 +106,31 @@ def open_event_backlog(events: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
+def alert_incidents(events: DataFrame, max_gap_seconds: int = 3600) -> DataFrame:
+    """Group alerts into incidents: runs of events at one place, whatever their type, with
+    no gap longer than ``max_gap_seconds``.
+
+    A place is the event's node or, without one, its asset; events with neither share one
+    place. Events without a time are left out.
+    """
+    at_node, at_asset = F.col("node_id"), F.when(F.col("node_id").isNull(), F.col("asset_id"))
+    e = events.where(F.col("event_ts").isNotNull()).select(
+        "event_id", "event_ts", "resolved_ts", "event_type", "severity", at_node.alias("node_id"), at_asset.alias("asset_id"),
+        F.coalesce(F.concat(F.lit("node "), at_node), F.concat(F.lit("asset "), at_asset), F.lit("")).alias("place"))
+    day = time_bucket(F.col("event_ts"), 86_400)
+    e = with_neighbours(e, ["place"], ["event_ts", "event_id"], day, ["event_ts"], before=1)
+    gap = F.unix_micros("event_ts") - F.unix_micros(F.get("prior_rows", F.lit(0))["event_ts"])
+    e = e.withColumn("_new", F.when(gap <= max_gap_seconds * 1_000_000, 0).otherwise(1)).drop("prior_rows")
+    e = running_aggregate(e, ["place"], ["event_ts", "event_id"], day, "_new", "sum", "_incident")
+    worst = F.max(F.array_position(F.lit(SEVERITIES), F.col("severity")))
+    return e.groupBy("place", "node_id", "asset_id", "_incident").agg(
+        F.min("event_ts").alias("started_ts"), F.max("event_ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col("resolved_ts").isNull()).alias("open_events"),
+        F.array_sort(F.collect_set("event_type")).alias("event_types"),
+        F.when(worst > 0, F.get(F.lit(SEVERITIES), (worst - 1).cast("int"))).alias("worst_severity"),
+    ).drop("place", "_incident")
+
+
 def event_resolution_times(events: DataFrame) -> DataFrame:
     """Per event type: resolved, open and inconsistent counts and the mean, median
     (the ceil(n/2)-th smallest) and longest resolution time in whole seconds.

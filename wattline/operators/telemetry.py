@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.money import dec, round_to
-from wattline.functions.readings import is_valid_reading, reading_rule_breaks, rule_reasons
-from wattline.plans.sequence import HOT_KEY_ROWS, running_aggregate, time_bucket, with_neighbours
+from wattline.functions.readings import ingest_rule_breaks, is_valid_reading, reading_rule_breaks, rule_reasons
+from wattline.plans.sequence import running_aggregate, time_bucket, with_neighbours
 
 READING_COLUMNS = [
     "reading_id", "asset_id", "ts", "voltage", "frequency_hz", "temperature_c",
@@ -32,6 +32,11 @@ def reading_violations(telemetry: DataFrame) -> DataFrame:
     )
 
 
+def refused_readings(telemetry: DataFrame) -> DataFrame:
+    """(reading_id, reasons) for every reading that the store does not take, those without an id included."""
+    return telemetry.select("reading_id", rule_reasons(ingest_rule_breaks()).alias("reasons")).where(F.size("reasons") > 0)
+
+
 def efficiency_decay(
     telemetry: DataFrame,
     assets: DataFrame,
@@ -39,7 +44,6 @@ def efficiency_decay(
     window: int = 10,
     drop_points: int = 10,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Per generator reading: output as percent of rating, the mean over this and up
     to ``window - 1`` earlier readings, their gap, and an ANOMALY flag when the
@@ -56,7 +60,7 @@ def efficiency_decay(
     # asset and rating rows are joined to the (much narrower) windowed result.
     j = with_neighbours(
         r, ["asset_id"], ["ts", "reading_id"], time_bucket(F.col("ts"), bucket_seconds),
-        ["active_power_kw"], before=window - 1, hot_key_rows=hot_key_rows,
+        ["active_power_kw"], before=window - 1,
     )
     j = j.join(assets.select("asset_id", "asset_type"), "asset_id").join(
         generation.select("asset_id", "max_output_kw"), "asset_id"
@@ -89,7 +93,6 @@ def thermal_anomalies(
     spike_within_s: int = 60,
     over_temp_c: int = 80,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Per reading: neighbouring temperatures, whole seconds since the previous
     reading, the rise, and THERMAL_SPIKE / OVER_TEMP / NORMAL."""
@@ -98,7 +101,7 @@ def thermal_anomalies(
     )
     r = with_neighbours(
         r, ["asset_id"], ["ts", "reading_id"], time_bucket(F.col("ts"), bucket_seconds),
-        ["temperature_c", "ts"], before=1, after=1, hot_key_rows=hot_key_rows,
+        ["temperature_c", "ts"], before=1, after=1,
     )
     prev = F.get(F.col("prior_rows"), 0)
     nxt = F.get(F.col("next_rows"), 0)
@@ -175,7 +178,6 @@ def dedup_readings(telemetry: DataFrame) -> DataFrame:
 
 def late_arrivals(
     telemetry: DataFrame, threshold_seconds: int = 60, bucket_rows: int = 1_000_000,
-    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Per asset, readings that arrived (by reading_id) after a newer reading of the
     same asset by more than ``threshold_seconds``."""
@@ -183,7 +185,7 @@ def late_arrivals(
     r = r.withColumn("_us", F.unix_micros("ts"))
     r = running_aggregate(
         r, ["asset_id"], ["reading_id"], F.floor(F.col("reading_id") / bucket_rows).cast("long"),
-        "_us", "max", "_prior_max", include_current=False, hot_key_rows=hot_key_rows,
+        "_us", "max", "_prior_max", include_current=False,
     )
     lag_us = F.col("_prior_max") - F.col("_us")
     late = lag_us > F.lit(threshold_seconds * 1_000_000)

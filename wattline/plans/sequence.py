@@ -3,8 +3,8 @@
 A plain ``Window.partitionBy(key)`` sends every row of a key to one task; one asset
 sending a tenth (or a third) of all readings would then run in a single task. The
 helpers here partition by ``(key, bucket)`` instead, where ``bucket`` is a coarse,
-order-preserving slice of the ordering (an hour of ``ts``, a range of ``seq``) for
-keys with more than ``hot_key_rows`` rows, and a single slice for all other keys.
+order-preserving slice of the ordering (an hour of ``ts``, a range of ``seq``). Every
+key is sliced the same way, whatever its size, and building the plan starts no job.
 Rows at the start or end of a bucket receive their missing neighbours from a small
 "halo" table built from the few edge rows of each bucket, so the result equals the
 unbucketed window exactly.
@@ -34,50 +34,10 @@ def range_bucket(seq: Column, width: int) -> Column:
     return F.floor(seq / F.lit(width)).cast("long")
 
 
-# A key with more rows than this is split into time or range slices; every other
-# key is processed whole. At most (rows / HOT_KEY_ROWS) keys can be hot, which
-# bounds the size of the broadcast list of hot keys.
-HOT_KEY_ROWS = 1_000_000
-
-
-def hot_keys(df: DataFrame, key: Sequence[str], hot_key_rows: int) -> DataFrame | None:
-    """Keys with more than ``hot_key_rows`` rows, as a small DataFrame, or None
-    when there are none. The list is fetched once (it holds at most
-    rows / ``hot_key_rows`` keys) and re-created as a local table, so the count is
-    not recomputed by the plans that use it."""
-    key = list(key)
-    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_kn"))
-    found = counts.where(F.col("_kn") > hot_key_rows).select(*key).collect()
-    if not found:
-        return None
-    return df.sparkSession.createDataFrame(found, df.select(*key).schema)
-
-
-def slice_hot_keys(df: DataFrame, key: Sequence[str], fine_bucket: Column, hot: DataFrame) -> DataFrame:
-    """Add the slice column: ``fine_bucket`` for the hot keys, a single slice for
-    every other key."""
-    key = list(key)
-    d = df.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), key, "left")
-    return d.withColumn(BUCKET, F.when(F.col("_hot"), fine_bucket).otherwise(F.lit(0)).cast("long")).drop("_hot")
-
-
 def _last_n(arr: Column, n: int) -> Column:
     return F.slice(arr, F.greatest(F.size(arr) - F.lit(n - 1), F.lit(1)), F.lit(n))
 
 
-def _plain_neighbours(df: DataFrame, key: list[str], order_cols: list[Column], payload: Sequence[str],
-                      before: int, after: int) -> DataFrame:
-    """The unsliced form, for inputs where no key is hot."""
-    w = Window.partitionBy(*key).orderBy(*order_cols)
-    p = F.struct(*[F.col(c) for c in payload])
-    cols = {}
-    if before:
-        cols["prior_rows"] = F.collect_list(p).over(w.rowsBetween(-before, -1))
-    if after:
-        cols["next_rows"] = F.collect_list(p).over(w.rowsBetween(1, after))
-    return df.withColumns(cols)
-
-
 def with_neighbours(
     df: DataFrame,
     key: Sequence[str],
@@ -86,7 +46,6 @@ def with_neighbours(
     payload: Sequence[str],
     before: int = 0,
     after: int = 0,
-    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Add ``prior_rows`` and/or ``next_rows`` arrays of payload structs.
 
@@ -102,10 +61,7 @@ def with_neighbours(
     """
     key = list(key)
     order_cols = [F.col(c) for c in order]
-    hot = hot_keys(df, key, hot_key_rows)
-    if hot is None:
-        return _plain_neighbours(df, key, order_cols, payload, before, after)
-    d0 = slice_hot_keys(df, key, bucket, hot).withColumn("_p", F.struct(*[F.col(c) for c in payload]))
+    d0 = df.withColumn(BUCKET, bucket.cast("long")).withColumn("_p", F.struct(*[F.col(c) for c in payload]))
     across = Window.partitionBy(*key).orderBy(*order_cols)
     halos = []
     if before:
@@ -169,7 +125,6 @@ def running_aggregate(
     how: str,
     out: str,
     include_current: bool = True,
-    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Running ``sum`` or ``max`` of ``value`` per key along ``order``.
 
@@ -178,12 +133,7 @@ def running_aggregate(
     """
     key = list(key)
     agg = {"sum": F.sum, "max": F.max}[how]
-    hot = hot_keys(df, key, hot_key_rows)
-    if hot is None:
-        w = Window.partitionBy(*key).orderBy(*[F.col(c) for c in order])
-        return df.withColumn(out, agg(value).over(
-            w.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)))
-    d0 = slice_hot_keys(df, key, bucket, hot)
+    d0 = df.withColumn(BUCKET, bucket.cast("long"))
     w = Window.partitionBy(*key, BUCKET).orderBy(*[F.col(c) for c in order])
     frame = w.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     d = d0.withColumn("_in", agg(value).over(frame))

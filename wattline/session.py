@@ -36,8 +36,9 @@ def shared_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
     if not root:
-        # No checkpoint folder configured: use one inside the warehouse, which is
-        # the session's shared table storage.
+        # Only a session on one machine may do without a configured folder.
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         spark.sparkContext.setCheckpointDir(f"{warehouse}/_checkpoints")
         root = spark.sparkContext.getCheckpointDir()

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from wattline.functions.readings import month_key
-from wattline.operators.telemetry import reading_violations, valid_readings
+from wattline.operators.telemetry import refused_readings, valid_readings
 from wattline.sources.schemas import SCHEMAS
 
 STORE_SCHEMA = T.StructType(SCHEMAS["telemetry"].fields + [T.StructField("ym", T.IntegerType(), True)])
@@ -27,7 +27,9 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None)
     reader = spark.read if schema is None else spark.read.schema(schema)
     try:
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -51,10 +53,11 @@ def append_new(df: DataFrame, path: str, key: str, schema: T.StructType,
 def ingest_readings(telemetry: DataFrame, store_dir: str, quarantine_dir: str) -> None:
     """Store valid readings by month (each sorted by asset and time, so Parquet
     statistics prune asset and time filters) and quarantine the rest with the
-    rules they break. Re-running over the same input stores nothing twice."""
+    rules they break. Re-running over the same input stores nothing twice; only
+    readings without an id, which no later run can recognise, are quarantined again."""
     valid = valid_readings(telemetry).withColumn("ym", month_key(F.col("ts")))
     append_new(valid, store_dir, "reading_id", STORE_SCHEMA, partition_by="ym", sort_by=["ym", "asset_id", "ts"])
-    bad = reading_violations(telemetry)
+    bad = refused_readings(telemetry)
     append_new(bad, quarantine_dir, "reading_id", QUARANTINE_SCHEMA)
 
 

@@ -9,6 +9,7 @@ before any data is processed.
 from __future__ import annotations
 
 import os
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,8 +50,8 @@ def _version(path: str) -> int | None:
 def read_table(spark: SparkSession, tables_dir: str, name: str, check: bool = True) -> DataFrame:
     """Read one table with its declared schema.
 
-    With ``check`` the dataset's own schema (from its footer metadata) must equal
-    the declaration; a dataset found equal once is afterwards read directly with
+    With ``check`` the schema of every file of the dataset (from its footer metadata)
+    must equal the declaration; a dataset found equal once is afterwards read directly with
     the declared schema, which avoids inferring it again.
     """
     path = table_path(tables_dir, name)
@@ -59,6 +60,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, check: bool = Tr
         if version is None or (path, version) not in _VERIFIED:
             df = spark.read.parquet(path)
             check_schema(df, path, name)
+            files = df.inputFiles()
+            if len(files) > 1:
+                with ThreadPool(16) as pool:
+                    pool.map(lambda file: check_schema(spark.read.parquet(file), file, name), files)
             if version is None:
                 return df
             _VERIFIED.add((path, version))

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wattline.operators import monitor
 from wattline.plans.numbering import number_rows
 from wattline.sources import stores
-from wattline.streaming.telemetry import batch_folder, read_inbox
+from wattline.streaming.telemetry import AVAILABLE_NOW, batch_folder, read_inbox
 
 
 def _previous(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
@@ -27,7 +27,7 @@ def _previous(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None
 
 
 def start_grid_monitor(spark: SparkSession, inbox: str, nodes: DataFrame, events: DataFrame, out_dir: str,
-                       checkpoint: str) -> StreamingQuery:
+                       checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Every micro-batch is one tick. It carries forward, in tables written under
     its batch id, the node snapshot, the set of open events and the last event id,
     and reads only the previous batch's tables, so a tick's cost does not grow with
@@ -72,4 +72,4 @@ def start_grid_monitor(spark: SparkSession, inbox: str, nodes: DataFrame, events
             "overwrite").parquet(batch_folder(ids_root, batch_id))
 
     return (read_inbox(spark, inbox, "load_change").writeStream.queryName("grid_monitor").foreachBatch(sink)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())

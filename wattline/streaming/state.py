@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from wattline.operators.billing import GUARD_SCHEMA, LEDGER_COLUMNS, fold_wallet, guard_input
 from wattline.operators.rules import SOC_FULL, SOC_LOW
 from wattline.plans.shipping import ship_by_value
-from wattline.streaming.telemetry import batch_folder, read_inbox
+from wattline.streaming.telemetry import AVAILABLE_NOW, batch_folder, read_inbox
 
 ship_by_value("wattline")
 
@@ -62,7 +62,7 @@ def guard_battery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 
 
 def start_soc_guard(spark: SparkSession, inbox: str, storage: DataFrame, assets: DataFrame, out_dir: str,
-                    checkpoint: str) -> StreamingQuery:
+                    checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Raise BATTERY_LOW and BATTERY_FULL events from arriving charge changes of
     known batteries, and set every battery that went low to IDLE."""
     src = read_inbox(spark, inbox, "soc_change").join(
@@ -80,7 +80,7 @@ def start_soc_guard(spark: SparkSession, inbox: str, storage: DataFrame, assets:
             "new_status", F.lit("IDLE")).write.mode("overwrite").parquet(batch_folder(st_root, batch_id))
 
     return (events.writeStream.queryName("soc_guard").outputMode("append").foreachBatch(sink)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 # ---- wallet ledger -------------------------------------------------------------
@@ -94,23 +94,21 @@ WALLET_OUT = T.StructType(GUARD_SCHEMA.fields + [
     T.StructField("txn_ts", T.TimestampType()),
     T.StructField("reference_id", T.StringType()),
 ])
-WALLET_STATE = "balance long, last_txn long, known boolean"
+WALLET_STATE = "balance long, known boolean"
 
 
 def post_wallet(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Post one prosumer's new transactions in txn_id order; repeat deliveries
-    (a txn_id not above the last posted one) are ignored."""
+    """Post one prosumer's newly arrived transactions in txn_id order. A transaction
+    that arrives after one with a higher id is posted on arrival."""
     (pid,) = key
     pid = int(pid)
-    rows = pd.concat(list(batches)).drop_duplicates("txn_id").sort_values("txn_id")
+    rows = pd.concat(list(batches)).sort_values("txn_id")
     if state.exists:
-        bal, last_txn, known = state.get
+        bal, known = state.get
     else:
         first = rows.iloc[0]
         known = not pd.isna(first.open_u)
-        bal, last_txn = (int(first.open_u) if known else None), None
-    if last_txn is not None:
-        rows = rows[rows.txn_id > last_txn]
+        bal = int(first.open_u) if known else None
     balances = {pid: bal if known else None}
     todo = [
         (int(r.txn_id), pid, r.txn_type, None if pd.isna(r.kwh_u) else int(r.kwh_u),
@@ -118,9 +116,7 @@ def post_wallet(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         for r in rows.itertuples(index=False)
     ]
     out = list(fold_wallet(todo, balances))
-    if todo:
-        last_txn = todo[-1][0]
-    state.update((balances[pid], last_txn, known))
+    state.update((balances[pid], known))
     res = pd.DataFrame({
         "txn_id": [o[0] for o in out],
         "prosumer_id": [o[1] for o in out],
@@ -133,11 +129,12 @@ def post_wallet(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 
 
 def start_wallet_ledger(spark: SparkSession, inbox: str, accounts: DataFrame, assets: DataFrame, out_dir: str,
-                        checkpoint: str) -> StreamingQuery:
+                        checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Post arriving transactions to wallets in txn_id order with the overdraft
     floor; write each batch's posting results and its posted ledger rows
     (COMMITTED, with gross amount)."""
-    src = read_inbox(spark, inbox, "energy_transaction")
+    # Repeat deliveries are recognised by id, so a late first delivery is never taken for one.
+    src = read_inbox(spark, inbox, "energy_transaction").dropDuplicates(["txn_id"])
     prepared = guard_input(src, accounts, assets, dedupe=False)
     posted = prepared.groupBy("prosumer_id").applyInPandasWithState(
         post_wallet, WALLET_OUT, WALLET_STATE, "append", GroupStateTimeout.NoTimeout
@@ -153,13 +150,13 @@ def start_wallet_ledger(spark: SparkSession, inbox: str, accounts: DataFrame, as
         ).write.mode("overwrite").parquet(batch_folder(led_root, batch_id))
 
     return (posted.writeStream.queryName("wallet_ledger").outputMode("append").foreachBatch(sink)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 def final_wallets(spark: SparkSession, out_dir: str, accounts: DataFrame) -> DataFrame:
     """Each account's balance after every posting so far."""
     p = spark.read.parquet(f"{out_dir}/postings").where(F.col("balance_after").isNotNull())
-    last = p.groupBy("prosumer_id").agg(F.max_by("balance_after", "txn_id").alias("_b"))
+    last = p.groupBy("prosumer_id").agg(F.max_by("balance_after", F.struct("batch_id", "txn_id")).alias("_b"))
     return accounts.select("prosumer_id", "wallet_balance").join(last, "prosumer_id", "left").select(
         "prosumer_id", F.coalesce(F.col("_b"), F.col("wallet_balance")).alias("wallet_balance")
     )

@@ -20,6 +20,11 @@ from wattline.sources import stores
 from wattline.sources.schemas import EVENT_COLUMNS, EVENT_TYPES, SCHEMAS
 
 
+# Every ``start_`` function takes ``trigger``, the options of Spark's ``trigger``: for example
+# {"processingTime": "1 minute"} to keep running. By default a query works off what has arrived and stops.
+AVAILABLE_NOW = {"availableNow": True}
+
+
 def read_inbox(spark: SparkSession, inbox: str, table: str = "telemetry", files_per_batch: int = 1) -> DataFrame:
     """A file stream of one table's rows, ``files_per_batch`` files per micro-batch,
     oldest first."""
@@ -31,15 +36,15 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
-def _start(df: DataFrame, sink, checkpoint: str, name: str) -> StreamingQuery:
+def _start(df: DataFrame, sink, checkpoint: str, name: str, trigger: dict | None) -> StreamingQuery:
     return (df.writeStream.queryName(name).foreachBatch(sink).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 # ---- ingest ----------------------------------------------------------------
 
 def start_ingest(spark: SparkSession, inbox: str, store_dir: str, quarantine_dir: str,
-                 checkpoint: str) -> list[StreamingQuery]:
+                 checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
     """Validate arriving readings; append valid ones to the month-partitioned store
     and quarantine the rest with reasons. Lateness never drops a reading: its month
     comes from its own timestamp.
@@ -49,11 +54,11 @@ def start_ingest(spark: SparkSession, inbox: str, store_dir: str, quarantine_dir
     """
     src = read_inbox(spark, inbox)
     valid = src.where(is_valid_reading()).withColumn("ym", month_key(F.col("ts")))
-    bad = tel.reading_violations(src)
+    bad = tel.refused_readings(src)
     store_q = (valid.writeStream.queryName("telemetry_store").format("parquet").partitionBy("ym")
-               .option("checkpointLocation", f"{checkpoint}/store").trigger(availableNow=True).start(store_dir))
+               .option("checkpointLocation", f"{checkpoint}/store").trigger(**(trigger or AVAILABLE_NOW)).start(store_dir))
     quarantine_q = (bad.writeStream.queryName("telemetry_quarantine").format("parquet")
-                    .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(availableNow=True)
+                    .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(**(trigger or AVAILABLE_NOW))
                     .start(quarantine_dir))
     return [store_q, quarantine_q]
 
@@ -61,7 +66,7 @@ def start_ingest(spark: SparkSession, inbox: str, store_dir: str, quarantine_dir
 # ---- reading rules and dispatch ----------------------------------------------
 
 def start_rule_alerts(spark: SparkSession, inbox: str, assets: DataFrame, nodes: DataFrame, storage: DataFrame,
-                      first_event_id: int, out_dir: str, checkpoint: str) -> StreamingQuery:
+                      first_event_id: int, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Raise reading-rule events from arriving readings (joined to the asset and
     node snapshots), give them event ids above everything logged before, and
     set up to three batteries per node with a load-balance event DISCHARGING.
@@ -93,7 +98,7 @@ def start_rule_alerts(spark: SparkSession, inbox: str, assets: DataFrame, nodes:
         finally:
             numbered.unpersist()
 
-    return _start(read_inbox(spark, inbox), sink, checkpoint, "telemetry_rule_alerts")
+    return _start(read_inbox(spark, inbox), sink, checkpoint, "telemetry_rule_alerts", trigger)
 
 
 def logged_events(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -131,7 +136,7 @@ def _between(store: DataFrame, start, stop) -> DataFrame:
 
 def start_revisable_alerts(spark: SparkSession, kind: str, inbox: str, assets: DataFrame, generation: DataFrame,
                            out_dir: str, checkpoint: str, context_rows: int = 9,
-                           lookbacks: tuple[str, ...] = ("1 day", "31 days")) -> StreamingQuery:
+                           lookbacks: tuple[str, ...] = ("1 day", "31 days"), trigger: dict | None = None) -> StreamingQuery:
     """Flag readings as they arrive, including late ones.
 
     A late reading changes the verdicts of the readings after it, so each batch
@@ -184,7 +189,7 @@ def start_revisable_alerts(spark: SparkSession, kind: str, inbox: str, assets: D
         v = _recompute(kind, rows, assets, generation).join(first, "asset_id").where(F.col("ts") >= F.col("_t0"))
         v.drop("_t0").write.mode("overwrite").parquet(batch_folder(verdicts, batch_id))
 
-    return _start(read_inbox(spark, inbox), sink, checkpoint, f"{kind}_alerts")
+    return _start(read_inbox(spark, inbox), sink, checkpoint, f"{kind}_alerts", trigger)
 
 
 def current_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -221,7 +226,7 @@ def watermark_heartbeat(spark: SparkSession, far_ahead: str = "9999-01-01 00:00:
 
 def start_node_alert_windows(spark: SparkSession, inbox: str, assets: DataFrame, nodes: DataFrame, out_dir: str,
                              checkpoint: str, window: str = "5 minutes", lateness: str = "1 hour",
-                             future_slack: str = "1 day") -> list[StreamingQuery]:
+                             future_slack: str = "1 day", trigger: dict | None = None) -> list[StreamingQuery]:
     """Five-minute counts of reading-rule events per node. The watermark follows
     the largest reading time seen; a window is appended once, when the watermark
     passes its end, and readings older than the lateness allowance are dropped.
@@ -245,5 +250,5 @@ def start_node_alert_windows(spark: SparkSession, inbox: str, assets: DataFrame,
 
         queries.append(out.writeStream.queryName(f"node_alert_windows_{part}").outputMode("append")
                        .foreachBatch(sink).option("checkpointLocation", f"{checkpoint}/{part}")
-                       .trigger(availableNow=True).start())
+                       .trigger(**(trigger or AVAILABLE_NOW)).start())
     return queries
