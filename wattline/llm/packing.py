@@ -27,7 +27,7 @@ ship_by_value(__name__)
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A space between other white space: only there does a split at spaces differ from SPLIT.
 _LOOSE_SPACE = re.compile(r"\s (?:\s|$)")
-_WORDS_KEPT = 300_000
+_WORDS_KEPT = 200_000
 
 
 class Encoder:

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from wattline.llm import (
     embeddings, exact_copies, hosts, mixing, packing, repeated_bytes, repeated_words, shards, simhash, toxicity)
-from wattline.session import prepare
+from wattline.llm.tables import prepare_text
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return prepare(spark).read.parquet(f"{tables_dir}/{name}.parquet")
+    return prepare_text(spark).read.parquet(f"{tables_dir}/{name}.parquet")
 
 
 def tokenizer_ranks() -> str:

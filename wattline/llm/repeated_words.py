@@ -13,7 +13,7 @@ from wattline.plans.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-_WORDS_KEPT = 300_000
+_WORDS_KEPT = 200_000
 
 
 def word_numbers(texts: list[str]) -> Iterator[np.ndarray]:

@@ -8,13 +8,20 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattline.session import new_run_dir
+from wattline.session import new_run_dir, prepare
 
 # ASCII white space; everything else belongs to a word.
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def prepare_text(spark: SparkSession) -> SparkSession:
+    """Settings for tables of texts: those of every job, and small batches to Python, which bound its memory."""
+    spark = prepare(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return spark
+
+
 def write_once(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and return the written table.
 

@@ -35,7 +35,7 @@ STAND_INS = str.maketrans("013457@$!", "oleastasi")
 STEMS = range(4, 9)
 _OBFUSCATED = re.compile(r"[^\W\d_]+[\d@$!*]+[^\W\d_]+")
 _EDGES = ".,;:!?\"'()[]*_-"
-_WORDS_KEPT = 300_000
+_WORDS_KEPT = 200_000
 
 
 def _stems(word: str) -> list[str]:
