@@ -52,6 +52,13 @@ def test_running_aggregates_equal_plain_window(spark):
 
 def test_numbering_equals_global_row_number(spark):
     df = _frame(spark)
-    got = number_rows(df, [F.col("ts"), F.col("id")], F.date_trunc("minute", "ts"), 100, "n")
+    got = number_rows(df, [F.col("ts"), F.col("id")], 100, "n")
     want = df.select("id", (F.row_number().over(Window.orderBy("ts", "id")) + 100).alias("n"))
     assert {r["id"]: r["n"] for r in got.collect()} == {r["id"]: r["n"] for r in want.collect()}
+
+
+def test_one_moment_is_numbered_in_several_tasks(spark):
+    df = spark.range(20_000).withColumn("ts", F.timestamp_seconds(F.lit(0)))
+    got = number_rows(df, [F.col("ts"), F.col("id")], 0, "n")
+    assert got.where(F.col("n") != F.col("id") + 1).count() == 0
+    assert len(got.inputFiles()) > 1  # one file from each task that placed rows

@@ -1,11 +1,21 @@
 """Each streaming job, replayed in several micro-batches with a stop and restart
 from its checkpoint in the middle, ends with the same result as its batch form."""
 
+import datetime as dt
+from decimal import Decimal
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from compare import duck, norm
 from wattline.jobs import analytics, streams
 from wattline.jobs import stores as store_jobs
+from wattline.sources.schemas import SCHEMAS
+from wattline.streaming.monitor import start_grid_monitor
+from wattline.streaming.replay import drain, replay
+from wattline.streaming.telemetry import (
+    node_alert_windows, read_inbox, start_ingest, start_node_alert_windows, watermark_heartbeat,
+)
 
 
 def _keys(df, cols):
@@ -112,3 +122,55 @@ def test_streams_do_not_depend_on_batch_boundaries(spark, sf001, tmp_path):
     batch = analytics.battery_low_events(spark, sf001).unionByName(analytics.battery_full_events(spark, sf001))
     cols = ["source_id", "event_type", "asset_id", "old_soc", "new_soc"]
     assert _keys(guard, cols) == _keys(batch, cols)
+
+
+def _rows(spark, table, rows):
+    names = SCHEMAS[table].fieldNames()
+    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], SCHEMAS[table])
+
+
+def test_chunks_are_published_in_parallel(spark, sf001, tmp_path):
+    readings = spark.read.parquet(f"{sf001}/telemetry.parquet").repartition(3)
+    store = str(tmp_path / "store")
+    replay(readings, "reading_id", str(tmp_path),
+           lambda inbox: start_ingest(spark, inbox, store, str(tmp_path / "bad"), str(tmp_path / "c")), chunks=2)
+    assert len(list(Path(tmp_path, "inbox").glob("*.parquet"))) == 6
+    want = store_jobs.telemetry_batch_ingest(spark, sf001, out_dir=str(tmp_path / "b"))
+    assert _keys(spark.read.parquet(store), ["reading_id"]) == _keys(want, ["reading_id"])
+
+
+def test_a_wrong_clock_neither_closes_nor_repeats_a_window(spark, tmp_path):
+    # Made-up readings: one clocked ten years ahead arrives before two of the same ordinary window.
+    now, ahead = dt.datetime(2026, 2, 1, 12), dt.datetime(2036, 2, 1, 12)
+    assets = _rows(spark, "energy_asset", [{"asset_id": 1, "grid_node_id": 7}])
+    nodes = _rows(spark, "grid_node", [{"node_id": 7}])
+    high = {"asset_id": 1, "voltage": Decimal(248), "frequency_hz": Decimal(50)}
+    inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
+
+    def arrive(df):
+        df.write.mode("append").parquet(inbox)
+        drain(lambda: start_node_alert_windows(spark, inbox, assets, nodes, out, str(tmp_path / "c")))
+
+    arrive(_rows(spark, "telemetry", [high | {"reading_id": 1, "ts": ahead}, high | {"reading_id": 2, "ts": now}]))
+    arrive(_rows(spark, "telemetry", [high | {"reading_id": 3, "ts": now}, high | {"reading_id": 4, "ts": ahead}]))
+    arrive(watermark_heartbeat(spark))
+    got = {(r["node_id"], r["window_start"].year): r["events"] for r in node_alert_windows(spark, out).collect()}
+    assert got == {(7, 2026): 2, (7, 2036): 2}
+    assert node_alert_windows(spark, out).count() == 2
+
+
+def test_monitor_runs_without_load_updates(spark, tmp_path):
+    # Made-up node and event: the clock alone makes the monitor resolve what has been open for over an hour.
+    nodes = _rows(spark, "grid_node", [{"node_id": 1, "node_status": "NORMAL", "max_load_mw": Decimal(10),
+                                        "current_load_mw": Decimal(9)}])
+    events = _rows(spark, "grid_event", [{"event_id": 5, "event_type": "OVERLOAD", "node_id": 1,
+                                          "event_ts": dt.datetime(2026, 2, 1, 10)}])
+    inbox, clock, out = str(tmp_path / "inbox"), str(tmp_path / "clock"), str(tmp_path / "out")
+    _rows(spark, "load_change", []).write.parquet(inbox)
+    _rows(spark, "load_change", [{"ts": dt.datetime(2026, 2, 1, 12)}]).write.parquet(clock)
+    drain(lambda: start_grid_monitor(spark, inbox, nodes, events, out, str(tmp_path / "c"),
+                                     ticks=read_inbox(spark, clock, "load_change").select("ts")))
+    assert [r["event_id"] for r in spark.read.parquet(f"{out}/resolved").collect()] == [5]
+    raised = spark.read.parquet(f"{out}/overload_events").collect()
+    assert [(r["event_id"], r["source_id"]) for r in raised] == [(6, 1)]
+    assert spark.read.parquet(f"{out}/grid_node").first()["node_status"] == "STRESSED"

@@ -135,8 +135,7 @@ def assign_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     new = rules.telemetry_rule_events(t.telemetry, t.energy_asset, t.grid_node)
     top = t.grid_event.agg(F.max("event_id").alias("m")).first()["m"] or 0
     pos = enum_position(F.col("event_type"), EVENT_TYPES)
-    numbered = number_rows(new, [F.col("event_ts"), F.col("source_id"), pos],
-                           F.date_trunc("minute", "event_ts"), int(top), "event_id")
+    numbered = number_rows(new, [F.col("event_ts"), F.col("source_id"), pos], int(top), "event_id")
     return numbered.select("source_id", "event_type", "event_id")
 
 

@@ -172,7 +172,7 @@ def grid_monitor_tick(spark: SparkSession, tables_dir: str, as_of: str = NIGHTLY
     at = ts(as_of)
     overloads = monitor.overload_events(t.grid_node, at)
     top = t.grid_event.agg(F.max("event_id").alias("m")).first()["m"] or 0
-    numbered = number_rows(overloads, [F.col("source_id")], F.lit(0), int(top), "event_id")
+    numbered = number_rows(overloads, [F.col("source_id")], int(top), "event_id")
     stores.write_table(numbered, f"{out}/new_events")
     nodes = t.grid_node.withColumn("node_status", monitor.refreshed_status())
     stores.write_table(nodes, f"{out}/grid_node")

@@ -1,9 +1,9 @@
 """Streaming jobs run as replays of the stored tables.
 
 Each job publishes its input table into an inbox in arrival order (reading_id,
-seq or txn_id) and runs the streaming query over it with the ``availableNow``
-trigger in two rounds from one checkpoint, i.e. with a stop and restart in the
-middle. In production the same ``start_*`` functions read a live inbox with a
+seq or txn_id), chunk by chunk, and after each chunk runs the streaming query from
+one checkpoint with the ``availableNow`` trigger, i.e. with a stop and restart
+between chunks. In production the same ``start_*`` functions read a live inbox with a
 processing-time trigger.
 """
 
@@ -29,7 +29,7 @@ def _dirs(spark: SparkSession, job: str, out_dir: str | None) -> tuple[str, str,
 
 
 def telemetry_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                            chunks: int = 6) -> DataFrame:
+                            chunks: int = 4) -> DataFrame:
     """Arriving readings validated into the month store and the quarantine; returns
     the store's content after the stream has drained."""
     t = open_tables(spark, tables_dir)
@@ -41,7 +41,7 @@ def telemetry_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def telemetry_stream_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                            chunks: int = 6) -> DataFrame:
+                            chunks: int = 4) -> DataFrame:
     """Reading-rule events from arriving readings, logged with new event ids, and
     load-balance dispatch written per batch; returns the logged events."""
     t = open_tables(spark, tables_dir)
@@ -54,7 +54,7 @@ def telemetry_stream_alerts(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def stream_efficiency_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                             chunks: int = 6) -> DataFrame:
+                             chunks: int = 4) -> DataFrame:
     """Efficiency anomalies flagged as readings arrive, revised by late readings."""
     t = open_tables(spark, tables_dir)
     out, work, ckpt = _dirs(spark, "stream_efficiency_alerts", out_dir)
@@ -65,7 +65,7 @@ def stream_efficiency_alerts(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def stream_thermal_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                          chunks: int = 6) -> DataFrame:
+                          chunks: int = 4) -> DataFrame:
     """Thermal spikes and over-temperature readings flagged as readings arrive,
     revised by late readings."""
     t = open_tables(spark, tables_dir)
@@ -78,7 +78,7 @@ def stream_thermal_alerts(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 
 def stream_node_alert_windows(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                              chunks: int = 6) -> DataFrame:
+                              chunks: int = 4) -> DataFrame:
     """Five-minute event counts per node, each window appended once when the
     watermark closes it. After the replay a heartbeat closes the last windows."""
     t = open_tables(spark, tables_dir)
@@ -88,16 +88,13 @@ def stream_node_alert_windows(spark: SparkSession, tables_dir: str, out_dir: str
         return telemetry.start_node_alert_windows(spark, inbox, t.energy_asset, t.grid_node, out, ckpt)
 
     replay(t.telemetry, "reading_id", work, start, chunks)
-    telemetry.watermark_heartbeat(spark).coalesce(1).write.mode("append").parquet(f"{work}/inbox")
+    telemetry.watermark_heartbeat(spark).write.mode("append").parquet(f"{work}/inbox")
     drain(lambda: start(f"{work}/inbox"))
     drain(lambda: start(f"{work}/inbox"))
-    w = stores.read_if_exists(spark, f"{out}/windows", None)
-    if w is None:
-        return spark.createDataFrame([], "node_id long, window_start timestamp, events long")
-    return w.select("node_id", "window_start", "events")
+    return telemetry.node_alert_windows(spark, out)
 
 
-def soc_stream_guard(spark: SparkSession, tables_dir: str, out_dir: str | None = None, chunks: int = 6) -> DataFrame:
+def soc_stream_guard(spark: SparkSession, tables_dir: str, out_dir: str | None = None, chunks: int = 4) -> DataFrame:
     """Low and full charge events from arriving charge changes, with each battery's
     last charge kept in the state store; batteries that went low are set IDLE."""
     t = open_tables(spark, tables_dir)
@@ -111,7 +108,7 @@ def soc_stream_guard(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def wallet_stream_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                         chunks: int = 6) -> DataFrame:
+                         chunks: int = 4) -> DataFrame:
     """Arriving transactions posted to wallets in order with the overdraft floor;
     writes the posted ledger and the final wallet balances. Returns one row per
     posted transaction id."""
@@ -126,7 +123,7 @@ def wallet_stream_ledger(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def grid_monitor_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                        chunks: int = 6) -> DataFrame:
+                        chunks: int = 4) -> DataFrame:
     """Monitor ticks driven by arriving node load updates; returns every OVERLOAD
     event raised, with the tick time as event time and its event id."""
     t = open_tables(spark, tables_dir)

@@ -106,14 +106,22 @@ def frequency_events(telemetry: DataFrame, assets: DataFrame) -> DataFrame:
     return _frequency_from(readings_with_node(telemetry, assets))
 
 
-def telemetry_rule_events(telemetry: DataFrame, assets: DataFrame, nodes: DataFrame) -> DataFrame:
+def out_of_range() -> Column:
+    """Voltage or frequency beyond a rule's threshold: the only readings that can raise an event."""
+    v, f = F.col("voltage"), F.col("frequency_hz")
+    return (v < UNDER_VOLTAGE) | (v > OVER_VOLTAGE) | (f < FREQ_LOW) | (f > FREQ_HIGH)
+
+
+def telemetry_rule_events(telemetry: DataFrame, assets: DataFrame, nodes: DataFrame,
+                          candidates: Column | None = None) -> DataFrame:
     """All reading-triggered events from one scan of the readings.
 
-    The readings are read and joined to their node once; the three rules are
-    evaluated per row and the matching ones exploded, so one reading may raise two
-    events (voltage and frequency).
+    Only readings beyond a threshold leave the scan and are joined to their node; the
+    three rules are evaluated per row and the matching ones exploded, so one reading
+    may raise two events (voltage and frequency). ``candidates`` replaces that first
+    filter; it must keep every reading that ``out_of_range`` keeps.
     """
-    rn = readings_with_node(telemetry, assets, nodes)
+    rn = readings_with_node(telemetry.where(out_of_range() if candidates is None else candidates), assets, nodes)
     v, f, load = F.col("voltage"), F.col("frequency_hz"), F.col("current_load_mw")
     vs, fs = v.cast("string"), f.cast("string")
     nid = F.col("node_id").cast("string")

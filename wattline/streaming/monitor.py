@@ -1,12 +1,13 @@
-"""The grid monitor as a stream: node load updates arrive, and every micro-batch is
-one monitor tick at the latest load-update time it has seen.
+"""The grid monitor as a stream: node load updates and clock ticks arrive, and every
+micro-batch is one run of the monitor, at its latest tick or else its latest load update.
 
 Each tick applies the batch's load updates to the node snapshot, then raises
 OVERLOAD events, refreshes node statuses and resolves events open for more than
 an hour, in that order. The node snapshot, the open events and the last event
 id live as tables written per batch, so a restarted stream continues from the last
 finished tick.
-In production the stream runs with a one-minute processing-time trigger.
+In production the stream takes ``clock_ticks`` and a one-minute processing-time trigger,
+so it also runs, and resolves stale events, while no load update arrives.
 """
 
 from __future__ import annotations
@@ -26,17 +27,24 @@ def _previous(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None
     return stores.read_if_exists(spark, batch_folder(root, batch_id - 1), None)
 
 
+def clock_ticks(spark: SparkSession) -> DataFrame:
+    """A stream of the current time, one row (``ts``) a second."""
+    return spark.readStream.format("rate").option("rowsPerSecond", 1).load().select(F.col("timestamp").alias("ts"))
+
+
 def start_grid_monitor(spark: SparkSession, inbox: str, nodes: DataFrame, events: DataFrame, out_dir: str,
-                       checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Every micro-batch is one tick. It carries forward, in tables written under
+                       checkpoint: str, ticks: DataFrame | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Every micro-batch is one run of the monitor. ``ticks`` is a stream of times (``ts``)
+    to run at; without it the load updates' own times are used. A run carries forward, in tables written under
     its batch id, the node snapshot, the set of open events and the last event id,
-    and reads only the previous batch's tables, so a tick's cost does not grow with
-    the number of ticks before it."""
+    and reads only the previous batch's tables, so its cost does not grow with
+    the number of runs before it."""
     node_root, new_root = f"{out_dir}/grid_node", f"{out_dir}/overload_events"
     res_root, open_root, ids_root = f"{out_dir}/resolved", f"{out_dir}/open_events", f"{out_dir}/last_event_id"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        tick = batch.agg(F.max("ts").alias("t")).first()["t"]
+        seen = batch.agg(F.max(F.when(F.col("tick"), F.col("ts"))).alias("tick"), F.max("ts").alias("latest")).first()
+        tick = seen["tick"] or seen["latest"]
         snap = _previous(spark, node_root, batch_id)
         open_events = _previous(spark, open_root, batch_id)
         last = _previous(spark, ids_root, batch_id)
@@ -54,9 +62,9 @@ def start_grid_monitor(spark: SparkSession, inbox: str, nodes: DataFrame, events
                 batch_folder(ids_root, batch_id))
             return
         as_of = F.lit(tick).cast("timestamp")
-        updated = monitor.apply_load_updates(snap, batch, as_of).drop("last_seq")
+        updated = monitor.apply_load_updates(snap, batch.where(~F.col("tick")), F.lit(seen["latest"])).drop("last_seq")
         overloads = monitor.overload_events(updated, as_of)
-        number_rows(overloads, [F.col("source_id")], F.lit(0), int(top), "event_id").write.mode(
+        number_rows(overloads, [F.col("source_id")], int(top), "event_id").write.mode(
             "overwrite").parquet(batch_folder(new_root, batch_id))
         raised = spark.read.parquet(batch_folder(new_root, batch_id))
         updated.withColumn("node_status", monitor.refreshed_status()).write.mode("overwrite").parquet(
@@ -71,5 +79,8 @@ def start_grid_monitor(spark: SparkSession, inbox: str, nodes: DataFrame, events
         spark.range(1).select(F.lit(max(int(top), reached or 0)).cast("long").alias("event_id")).write.mode(
             "overwrite").parquet(batch_folder(ids_root, batch_id))
 
-    return (read_inbox(spark, inbox, "load_change").writeStream.queryName("grid_monitor").foreachBatch(sink)
+    arriving = read_inbox(spark, inbox, "load_change").withColumn("tick", F.lit(False))
+    if ticks is not None:
+        arriving = arriving.unionByName(ticks.select("ts", F.lit(True).alias("tick")), allowMissingColumns=True)
+    return (arriving.writeStream.queryName("grid_monitor").foreachBatch(sink)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())

@@ -1,11 +1,10 @@
 """Replaying stored tables through streaming jobs, and running them to completion.
 
-``publish_chunks`` publishes a table into an inbox folder as a sequence of files in
-the order of a column (for example reading_id, the arrival order), one append per
-chunk, so a file source with ``maxFilesPerTrigger`` sees the chunks in order as
-separate micro-batches. ``drain`` runs a streaming query with the
-``availableNow`` trigger: it processes everything published so far and stops;
-running it again with the same checkpoint resumes where it stopped.
+``replay`` publishes a table into an inbox folder chunk by chunk, in the order of a column
+(for example reading_id, the arrival order). Spark writes each chunk in parallel, as many
+files as it has tasks. After each chunk the streaming job runs from its checkpoint until it
+has processed everything published, so chunks stay in order and the job is stopped and
+restarted between them exactly as after a failure or deployment.
 """
 
 from __future__ import annotations
@@ -17,20 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def chunk_bounds(df: DataFrame, order_col: str, chunks: int) -> list[tuple[int, int]]:
-    """Equal-width [lo, hi) ranges of ``order_col`` covering all rows, one per chunk."""
+def in_chunks(df: DataFrame, order_col: str, chunks: int) -> list[DataFrame]:
+    """``df`` cut into equal-width ranges of ``order_col``; rows without a value come first.
+    The range filter is pushed into the scan of the source."""
     b = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
     lo, hi = int(b["lo"] or 0), int(b["hi"] or 0)
     width = max(1, (hi - lo + chunks) // chunks)
-    return [(lo + k * width, lo + (k + 1) * width) for k in range(chunks)]
-
-
-def publish_chunks(df: DataFrame, order_col: str, bounds: list[tuple[int, int]], inbox_dir: str) -> None:
-    """Append each chunk's rows to the inbox as one file, in order. The range filter
-    on the ordering column is pushed into the scan of the source."""
-    for lo, hi in bounds:
-        part = df.where((F.col(order_col) >= lo) & (F.col(order_col) < hi))
-        part.coalesce(1).write.mode("append").parquet(inbox_dir)
+    at = F.col(order_col)
+    first = df.where(at.isNull() | (at < lo + width))
+    return [first] + [df.where((at >= lo + k * width) & (at < lo + (k + 1) * width)) for k in range(1, chunks)]
 
 
 def drain(start: Callable[[], StreamingQuery | list[StreamingQuery]]) -> None:
@@ -44,17 +38,10 @@ def drain(start: Callable[[], StreamingQuery | list[StreamingQuery]]) -> None:
 
 
 def replay(df: DataFrame, order_col: str, work_dir: str, start: Callable[[str], StreamingQuery | list[StreamingQuery]],
-           chunks: int = 6, legs: int = 2) -> None:
-    """Replay ``df`` in ``order_col`` order through a streaming job.
-
-    The chunks are published in ``legs`` rounds; after each round the job is run
-    to completion from its checkpoint, so the job is stopped and restarted between
-    rounds exactly as after a failure or deployment.
-    ``start(inbox_dir)`` must build and start the query.
-    """
+           chunks: int = 4) -> None:
+    """Replay ``df`` in ``order_col`` order through the streaming job that ``start(inbox_dir)``
+    builds and starts."""
     inbox = f"{work_dir}/inbox"
-    bounds = chunk_bounds(df, order_col, chunks)
-    cut = [round(chunks * k / legs) for k in range(legs + 1)]
-    for k in range(legs):
-        publish_chunks(df, order_col, bounds[cut[k]:cut[k + 1]], inbox)
+    for chunk in in_chunks(df, order_col, chunks):
+        chunk.write.mode("append").parquet(inbox)
         drain(lambda: start(inbox))

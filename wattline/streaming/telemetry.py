@@ -7,8 +7,11 @@ checkpoint neither loses nor repeats output.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wattline.functions.readings import is_valid_reading, month_key
@@ -25,11 +28,9 @@ from wattline.sources.schemas import EVENT_COLUMNS, EVENT_TYPES, SCHEMAS
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def read_inbox(spark: SparkSession, inbox: str, table: str = "telemetry", files_per_batch: int = 1) -> DataFrame:
-    """A file stream of one table's rows, ``files_per_batch`` files per micro-batch,
-    oldest first."""
-    return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(inbox))
+def read_inbox(spark: SparkSession, inbox: str, table: str = "telemetry") -> DataFrame:
+    """A file stream of one table's rows; a micro-batch takes all files that have arrived."""
+    return spark.readStream.schema(SCHEMAS[table]).parquet(inbox)
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -82,21 +83,16 @@ def start_rule_alerts(spark: SparkSession, inbox: str, assets: DataFrame, nodes:
         ev = rules.telemetry_rule_events(batch, assets, nodes)
         prev = stores.read_if_exists(spark, batch_folder(ids_root, batch_id - 1), None)
         top = first_event_id if prev is None else int(prev.first()["event_id"])
-        # The batch's events are used three times (log, id marker, dispatch); keep
-        # them for the duration of the batch instead of recomputing them.
         numbered = number_rows(ev, [F.col("event_ts"), F.col("source_id"), enum_position(F.col("event_type"), EVENT_TYPES)],
-                               F.date_trunc("minute", "event_ts"), top, "event_id").persist()
-        try:
-            numbered.write.mode("overwrite").parquet(batch_folder(events_root, batch_id))
-            reached = top + numbered.count()
-            spark.range(1).select(F.lit(reached).cast("long").alias("event_id")).write.mode("overwrite").parquet(
-                batch_folder(ids_root, batch_id))
-            hit = numbered.where(F.col("event_type") == "LOAD_BALANCE").select("node_id").distinct()
-            chosen = rules.lowest_ids_per_node(candidates, hit, rules.DISPATCH_PER_NODE)
-            chosen.select("node_id", "asset_id", "old_status", F.lit("DISCHARGING").alias("new_status")).write.mode(
-                "overwrite").parquet(batch_folder(status_root, batch_id))
-        finally:
-            numbered.unpersist()
+                               top, "event_id")
+        logged = stores.write_table(numbered, batch_folder(events_root, batch_id))
+        reached = top + logged.count()
+        spark.range(1).select(F.lit(reached).cast("long").alias("event_id")).write.mode("overwrite").parquet(
+            batch_folder(ids_root, batch_id))
+        hit = logged.where(F.col("event_type") == "LOAD_BALANCE").select("node_id").distinct()
+        chosen = rules.lowest_ids_per_node(candidates, hit, rules.DISPATCH_PER_NODE)
+        chosen.select("node_id", "asset_id", "old_status", F.lit("DISCHARGING").alias("new_status")).write.mode(
+            "overwrite").parquet(batch_folder(status_root, batch_id))
 
     return _start(read_inbox(spark, inbox), sink, checkpoint, "telemetry_rule_alerts", trigger)
 
@@ -205,50 +201,62 @@ def current_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 # Control record that advances event time: no real asset, nominal voltage and frequency.
 HEARTBEAT_ID = -1
 NOMINAL_VOLTAGE, NOMINAL_FREQUENCY = "230.000", "50.000"
+WINDOW_SCHEMA = T.StructType([T.StructField("node_id", T.LongType()), T.StructField("window_start", T.TimestampType()),
+                              T.StructField("events", T.LongType())])
+EARLY_SCHEMA = T.StructType([T.StructField("node_id", T.LongType()), T.StructField("event_ts", T.TimestampType())])
 
 
-def watermark_heartbeat(spark: SparkSession, far_ahead: str = "9999-01-01 00:00:00") -> DataFrame:
-    """Control records that carry a timestamp: one at processing time and one far
-    ahead. Each is a reading of no asset (id -1) at nominal voltage and frequency,
-    so it passes the validity filters (which Spark applies before the watermark,
-    in the scan) yet raises no rule, and it moves the watermarks of both window
-    queries past every open window, so an idle or finished source still closes
-    and emits them."""
+def watermark_heartbeat(spark: SparkSession, at: str = "9999-01-01 00:00:00") -> DataFrame:
+    """A control record that says that all readings up to ``at`` have arrived, so an idle or
+    finished source still closes and emits its windows. It is a reading of no asset (id -1)
+    at nominal voltage and frequency: it passes the validity filters, which Spark applies
+    in the scan, before the watermark, yet raises no rule."""
     values = {
-        "reading_id": F.lit(HEARTBEAT_ID), "asset_id": F.lit(HEARTBEAT_ID),
-        "ts": F.when(F.col("id") == 0, F.current_timestamp()).otherwise(F.to_timestamp(F.lit(far_ahead))),
+        "reading_id": F.lit(HEARTBEAT_ID), "asset_id": F.lit(HEARTBEAT_ID), "ts": F.to_timestamp(F.lit(at)),
         "voltage": F.lit(NOMINAL_VOLTAGE), "frequency_hz": F.lit(NOMINAL_FREQUENCY),
     }
-    return spark.range(2).select(
+    return spark.range(1, numPartitions=1).select(
         *[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS["telemetry"].fields]
     )
 
 
+def _per_window(events: DataFrame, window: str) -> DataFrame:
+    counts = events.groupBy("node_id", F.window("event_ts", window)).agg(F.count(F.lit(1)).alias("events"))
+    return counts.select("node_id", F.col("window.start").alias("window_start"), "events")
+
+
 def start_node_alert_windows(spark: SparkSession, inbox: str, assets: DataFrame, nodes: DataFrame, out_dir: str,
                              checkpoint: str, window: str = "5 minutes", lateness: str = "1 hour",
-                             future_slack: str = "1 day", trigger: dict | None = None) -> list[StreamingQuery]:
+                             horizon: str = "2026-02-10 00:00:00", trigger: dict | None = None) -> list[StreamingQuery]:
     """Five-minute counts of reading-rule events per node. The watermark follows
     the largest reading time seen; a window is appended once, when the watermark
     passes its end, and readings older than the lateness allowance are dropped.
 
-    Readings clocked more than ``future_slack`` ahead of processing time (a wrong
-    clock) are counted by a second query with its own watermark, so one such reading
-    cannot close every current window at once. The two queries' windows never
-    overlap, so no window is written twice.
+    ``horizon`` is the first time that no right clock can show yet. Readings from its window on
+    never move the watermark, so a wrong clock closes no window early; their events
+    are logged, and ``node_alert_windows`` counts them exactly. The split depends on
+    the reading alone, so no window is in both parts.
     """
-    ahead = F.col("ts") > F.current_timestamp() + F.expr(f"INTERVAL {future_slack}")
-    queries = []
-    for part, keep in (("current", ~ahead), ("ahead", ahead)):
-        src = read_inbox(spark, inbox).where(keep).withWatermark("ts", lateness)
-        ev = rules.telemetry_rule_events(src, assets, nodes).withColumnRenamed("event_ts", "ts")
-        counts = ev.groupBy("node_id", F.window("ts", window)).agg(F.count(F.lit(1)).alias("events"))
-        out = counts.select("node_id", F.col("window.start").alias("window_start"), "events")
-        root = f"{out_dir}/windows/part={part}"
-
-        def sink(batch: DataFrame, batch_id: int, root: str = root) -> None:
-            batch.write.mode("overwrite").parquet(batch_folder(root, batch_id))
-
-        queries.append(out.writeStream.queryName(f"node_alert_windows_{part}").outputMode("append")
-                       .foreachBatch(sink).option("checkpointLocation", f"{checkpoint}/{part}")
-                       .trigger(**(trigger or AVAILABLE_NOW)).start())
-    return queries
+    edge = spark.range(1).select(
+        F.unix_micros(F.window(F.to_timestamp(F.lit(horizon)), window)["start"]).alias("at")).first()["at"]
+    ahead = F.col("ts") >= F.timestamp_micros(F.lit(edge))
+    readings = read_inbox(spark, inbox)
+    current = readings.where(~ahead | (F.col("reading_id") == HEARTBEAT_ID)).withWatermark("ts", lateness)
+    # Naming the time column keeps this filter above the watermark, which quiet readings must move too.
+    notable = rules.out_of_range() | F.col("ts").isNull()
+    closed = _per_window(rules.telemetry_rule_events(current, assets, nodes, notable), window)
+    early = rules.telemetry_rule_events(readings.where(ahead), assets, nodes).select("node_id", "event_ts")
+
+    def sink_into(root: str):
+        return lambda batch, batch_id: batch.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+
+    return [_start(closed, sink_into(f"{out_dir}/windows"), f"{checkpoint}/windows", "node_alert_windows", trigger),
+            _start(early, sink_into(f"{out_dir}/ahead"), f"{checkpoint}/ahead", "events_ahead_of_time", trigger)]
+
+
+def node_alert_windows(spark: SparkSession, out_dir: str, window: str = "5 minutes") -> DataFrame:
+    """The windows closed so far, and those of readings clocked ahead of time."""
+    closed = stores.read_if_exists(spark, f"{out_dir}/windows", WINDOW_SCHEMA)
+    early = stores.read_if_exists(spark, f"{out_dir}/ahead", EARLY_SCHEMA)
+    found = ([] if closed is None else [closed.select(*WINDOW_SCHEMA.fieldNames())]) + ([] if early is None else [_per_window(early, window)])
+    return reduce(DataFrame.unionByName, found, spark.createDataFrame([], WINDOW_SCHEMA))
