@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.tariff import enum_position
 from wattline.jobs.common import NIGHTLY_AS_OF, PERIOD_END, date, node_location, open_tables, ts
-from wattline.operators import billing, health, monitor, quality, rules, spatial
+from wattline.operators import billing, health, metering, monitor, quality, rules, spatial
 from wattline.operators import telemetry as tel
 from wattline.plans.numbering import number_rows
 from wattline.sources.schemas import ALL_TABLES, EVENT_TYPES
@@ -358,3 +358,9 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, NULLs and distinct values per column of every table; a table whose
     file schema differs from its declaration fails the job."""
     return quality.column_profile(open_tables(spark, tables_dir), ALL_TABLES)
+
+
+def meter_ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Energy measured against energy sold, per generator and day."""
+    t = open_tables(spark, tables_dir)
+    return metering.meter_ledger_reconciliation(t.telemetry, t.generation_asset, t.energy_transaction)

@@ -6,12 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.jobs import analytics, models, stores, streams
+from wattline.jobs import analytics, models, operations, stores, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
-
 def _jobs_of(module) -> dict[str, Job]:
     return {
         name: getattr(module, name)
@@ -21,4 +20,5 @@ def _jobs_of(module) -> dict[str, Job]:
     }
 
 
-QUERIES: dict[str, Job] = {**_jobs_of(analytics), **_jobs_of(stores), **_jobs_of(streams), **_jobs_of(models)}
+QUERIES: dict[str, Job] = {**_jobs_of(analytics), **_jobs_of(stores), **_jobs_of(streams), **_jobs_of(models),
+                           **_jobs_of(operations)}

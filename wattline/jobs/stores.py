@@ -20,13 +20,19 @@ from wattline.session import new_run_dir, prepare
 from wattline.sources import stores
 from wattline.sources.conform import conform
 from wattline.sources.tables import table_path
-from wattline.sources.schemas import SCHEMAS, STORED_TABLES, TARIFF_PERIODS, TXN_TYPES
+from wattline.sources.schemas import STORED_TABLES, TARIFF_PERIODS, TXN_TYPES
 
 
 def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir or new_run_dir(spark, job)
 
 
+def _write_tables(out: str, **tables: DataFrame) -> None:
+    """Write changed tables to ``<out>/tables``, named and shaped so that the next run can read them."""
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(table_path(f"{out}/tables", name))
+
+
 def telemetry_batch_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate every reading; store the valid ones by month and quarantine the
     rest with reasons. Returns the store's content."""
@@ -73,11 +79,8 @@ def daily_settlement(spark: SparkSession, tables_dir: str, as_of: str = NIGHTLY_
     t = open_tables(spark, tables_dir)
     out = _out(spark, "daily_settlement", out_dir)
     at = ts(as_of)
-    status = billing.settle_pending(t.energy_transaction, at).select("txn_id", "new_status")
-    ledger = billing.unique_transactions(t.energy_transaction).join(status, "txn_id").withColumn(
-        "txn_status", F.col("new_status")
-    ).drop("new_status").select(*SCHEMAS["energy_transaction"].fieldNames())
-    stores.write_table(ledger, f"{out}/energy_transaction")
+    ledger = billing.unique_transactions(t.energy_transaction)
+    _write_tables(out, energy_transaction=ledger.withColumn("txn_status", billing.settled_status(at)))
     settled = billing.settled_rows(t.energy_transaction, at)
     return stores.write_table(settled, f"{out}/settled")
 
@@ -174,10 +177,9 @@ def grid_monitor_tick(spark: SparkSession, tables_dir: str, as_of: str = NIGHTLY
     top = t.grid_event.agg(F.max("event_id").alias("m")).first()["m"] or 0
     numbered = number_rows(overloads, [F.col("source_id")], int(top), "event_id")
     stores.write_table(numbered, f"{out}/new_events")
-    nodes = t.grid_node.withColumn("node_status", monitor.refreshed_status())
-    stores.write_table(nodes, f"{out}/grid_node")
-    resolved = monitor.auto_resolve_events(t.grid_event, at)
-    stores.write_table(resolved, f"{out}/resolved_events")
+    raised = spark.read.parquet(f"{out}/new_events").select(*t.grid_event.columns)
+    _write_tables(out, grid_node=t.grid_node.withColumn("node_status", monitor.refreshed_status()),
+                  grid_event=monitor.resolve_events(t.grid_event, at).unionByName(raised))
     return spark.read.parquet(f"{out}/new_events").drop("event_id").select(*overloads.columns)
 
 
@@ -192,22 +194,13 @@ def blackout_response(spark: SparkSession, tables_dir: str, out_dir: str | None
     )
     result = stores.write_table(per_incident, f"{out}/incidents")
     stores.write_table(rejected, f"{out}/rejected_incidents")
-    stores.write_table(
-        dispatched.select("asset_id", "incident_id", F.lit("DISCHARGING").alias("new_status")),
-        f"{out}/battery_status",
-    )
-    stores.write_table(
-        result.select("node_id").distinct().withColumn("new_status", F.lit("BLACKOUT")), f"{out}/node_status"
-    )
-    inc = t.blackout_incident.select("incident_id", "reported_ts")
-    events = result.join(inc, "incident_id").select(
-        F.col("incident_id").alias("source_id"), F.lit("BLACKOUT").alias("event_type"), "node_id",
-        F.lit(None).cast("long").alias("asset_id"), F.lit("CRITICAL").alias("severity"),
-        F.col("reported_ts").alias("event_ts"), F.lit(None).cast("timestamp").alias("resolved_ts"),
-        F.concat(F.lit("Blackout at node "), F.col("node_id").cast("string"), F.lit(": "),
-                 F.col("dispatched").cast("string"), F.lit(" batteries dispatched")).alias("description"),
-        F.lit("MANUAL").alias("triggered_by"),
+    events = spatial.blackout_events(result, t.blackout_incident)
+    top = t.grid_event.agg(F.max("event_id").alias("m")).first()["m"] or 0
+    events = number_rows(events, [F.col("source_id")], int(top), "event_id").select(*t.grid_event.columns)
+    _write_tables(
+        out,
+        energy_asset=monitor.with_status(t.energy_asset, "asset_id", "asset_status", dispatched, "DISCHARGING"),
+        grid_node=monitor.with_status(t.grid_node, "node_id", "node_status", result, "BLACKOUT"),
+        grid_event=t.grid_event.unionByName(events),
     )
-    stores.write_table(events, f"{out}/events")
     return result
-

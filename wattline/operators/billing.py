@@ -205,12 +205,16 @@ def wallet_overdraft_guard(txns: DataFrame, accounts: DataFrame, assets: DataFra
     return ordered.mapInPandas(_guard_partition, GUARD_SCHEMA)
 
 
+def settled_status(as_of: Column) -> Column:
+    """A posting's status after the nightly settlement: that day's PENDING rows become COMMITTED."""
+    due = (F.col("txn_status") == "PENDING") & (F.to_date("txn_ts") == F.to_date(as_of))
+    return F.when(due, F.lit("COMMITTED")).otherwise(F.col("txn_status"))
+
+
 def settle_pending(txns: DataFrame, as_of: Column) -> DataFrame:
-    """Status after the nightly settlement: that day's PENDING rows become COMMITTED."""
+    """Every posting's status before and after the nightly settlement."""
     t = unique_transactions(txns)
-    due = (F.col("txn_status") == "PENDING") & (F.to_date("txn_ts") == F.to_date(as_of))
-    return t.select("txn_id", F.col("txn_status").alias("old_status"),
-                    F.when(due, F.lit("COMMITTED")).otherwise(F.col("txn_status")).alias("new_status"))
+    return t.select("txn_id", F.col("txn_status").alias("old_status"), settled_status(as_of).alias("new_status"))
 
 
 def settled_rows(txns: DataFrame, as_of: Column) -> DataFrame:

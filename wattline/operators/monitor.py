@@ -66,6 +66,18 @@ def auto_resolve_events(events: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
+def resolve_events(events: DataFrame, as_of: Column) -> DataFrame:
+    """The event log after the monitor has closed what it closes at ``as_of``."""
+    return events.withColumn("resolved_ts", F.when(resolving(events, as_of), as_of).otherwise(F.col("resolved_ts")))
+
+
+def with_status(df: DataFrame, key: str, column: str, keys: DataFrame, status: str) -> DataFrame:
+    """``df`` with ``column`` set to ``status`` in the rows whose ``key`` occurs in ``keys``."""
+    marked = keys.select(key).distinct().withColumn("_marked", F.lit(True))
+    new = F.when(F.col("_marked"), F.lit(status)).otherwise(F.col(column))
+    return df.join(marked, key, "left").withColumn(column, new).select(*df.columns)
+
+
 def latest_change(feed: DataFrame, key: str, value: str, as_of: Column, valid: Column) -> DataFrame:
     """Per key, the accepted feed row with the greatest seq at or before ``as_of``."""
     f = feed.where((F.col("ts") <= as_of) & valid)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.geo import cell_of, cells_covering, degree_disc, haversine_m, metres_to_lat_deg
+from wattline.operators.rules import event_frame
 
 # Search box half-width in degrees (strictly inside) for the nearest-battery search.
 BOX_DEG = 0.05
@@ -162,3 +163,12 @@ def blackout_response(assets: DataFrame, storage: DataFrame, nodes: DataFrame, i
         F.coalesce(F.col("_ids"), F.array().cast("array<bigint>")).alias("dispatched_assets"),
     )
     return out, first, rejected
+
+
+def blackout_events(accepted: DataFrame, incidents: DataFrame) -> DataFrame:
+    """One BLACKOUT / CRITICAL event per accepted incident, at the time it was reported."""
+    j = accepted.join(incidents.select("incident_id", "reported_ts"), "incident_id")
+    desc = F.concat(F.lit("Blackout at node "), F.col("node_id").cast("string"), F.lit(": "),
+                    F.col("dispatched").cast("string"), F.lit(" batteries dispatched"))
+    return event_frame(j, F.col("incident_id"), "BLACKOUT", "CRITICAL", F.col("reported_ts"), desc, "MANUAL",
+                       node_id=F.col("node_id"))
