@@ -5,14 +5,17 @@ Only two kinds of input change state that later inputs read: a low-voltage readi
 on a loaded node discharges up to three eligible batteries of that node, and an
 accepted charge change updates a battery's charge (and forces it IDLE when it
 falls to the low threshold). Every battery belongs to one node, so all
-interactions stay inside a node: the replay is a sequential fold per node, run
-with a grouped ``cogroup().applyInPandas`` over (node actions, node batteries).
+interactions stay inside a node and the replay is a sequential fold per node.
+Nodes are hash-partitioned, each partition is put in replay order by Spark's
+external sort, and the fold streams through it one Arrow batch at a time: memory
+holds one node's batteries, however many actions the node has.
 Over-voltage and frequency events depend on nothing else and are computed by the
 batch rules.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from decimal import Decimal
 
 import pandas as pd
@@ -41,44 +44,73 @@ EFFECT_SCHEMA = T.StructType([
     T.StructField("dispatched_assets", T.ArrayType(T.LongType())),
 ])
 
+# Order of the rows of one node: its batteries first, then the actions by time, a
+# charge change before a reading of the same moment.
+BATTERY, SOC_CHANGE, READING = 0, 1, 2
 
-def _fold_node(actions: pd.DataFrame, batteries: pd.DataFrame) -> pd.DataFrame:
-    """Apply one node's actions in order against its batteries' state."""
-    if actions.empty:
-        return pd.DataFrame(columns=EFFECT_SCHEMA.fieldNames())
-    node = actions["node_id"].iloc[0]
-    node = None if pd.isna(node) else int(node)
-    soc = {int(r.asset_id): r.current_soc for r in batteries.itertuples(index=False)}
-    status = {int(r.asset_id): r.asset_status for r in batteries.itertuples(index=False) if r.has_asset}
-    last = {}
-    out = []
-    acts = actions.sort_values(["ts", "kind_rank", "source_id"])
-    for step, a in enumerate(acts.itertuples(index=False)):
-        if a.kind == "READING":
-            eligible = sorted(
-                b for b, s in status.items()
-                if s is not None and not pd.isna(s) and s not in ("FAULT", "MAINTENANCE")
-                and b in soc and soc[b] is not None and soc[b] > DISPATCH_MIN_SOC
-            )[:DISPATCH_PER_NODE]
-            for b in eligible:
-                status[b] = "DISCHARGING"
-            out.append((node, step, "READING", a.source_id, "LOAD_BALANCE", a.asset_id, "WARNING", a.ts,
-                        None, None, eligible))
-        else:
-            new = a.new_soc
-            if new is None or pd.isna(new) or not (Decimal(0) <= new <= Decimal(100)):
+
+class NodeReplay:
+    """One node's batteries while its actions are applied in order."""
+
+    def __init__(self, node: int | None):
+        self.node = node
+        self.step = 0
+        self.soc: dict[int, Decimal | None] = {}
+        self.status: dict[int, str | None] = {}
+
+    def add_battery(self, asset: int, soc: Decimal | None, status: str | None, has_asset: bool) -> None:
+        self.soc[asset] = soc
+        if has_asset:
+            self.status[asset] = status
+
+    def dispatch(self) -> list[int]:
+        """Set the first eligible batteries discharging and return them."""
+        chosen = sorted(
+            asset for asset, status in self.status.items()
+            if status not in (None, "FAULT", "MAINTENANCE")
+            and self.soc[asset] is not None and self.soc[asset] > DISPATCH_MIN_SOC
+        )[:DISPATCH_PER_NODE]
+        self.status.update(dict.fromkeys(chosen, "DISCHARGING"))
+        return chosen
+
+    def change_charge(self, asset: int, new: Decimal | None) -> list[tuple]:
+        """Take over a charge within 0..100 and return (event type, severity, old charge) of what it raises."""
+        if new is None or not 0 <= new <= 100:
+            return []
+        old = self.soc[asset]
+        self.soc[asset] = new
+        raised = []
+        if old is not None and new <= SOC_LOW < old:
+            raised.append(("BATTERY_LOW", "CRITICAL", old))
+            if asset in self.status:
+                self.status[asset] = "IDLE"
+        if old is not None and old < SOC_FULL <= new:
+            raised.append(("BATTERY_FULL", "INFO", old))
+        return raised
+
+
+def _replay_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fold a partition in replay order; the current node's state carries over between batches."""
+    replay = None
+    for batch in batches:
+        out = []
+        rows = batch.astype(object).where(batch.notna(), None)
+        for node, kind, source_id, asset, ts, soc, status, has_asset in rows.itertuples(index=False, name=None):
+            node = None if node is None else int(node)
+            if replay is None or replay.node != node:
+                replay = NodeReplay(node)
+            if kind == BATTERY:
+                replay.add_battery(asset, soc, status, has_asset)
                 continue
-            b = int(a.asset_id)
-            old = last.get(b, soc.get(b))
-            if old is not None and new <= SOC_LOW and old > SOC_LOW:
-                out.append((node, step, "SOC_CHANGE", a.source_id, "BATTERY_LOW", b, "CRITICAL", a.ts, old, new, None))
-                if b in status:
-                    status[b] = "IDLE"
-            if old is not None and new >= SOC_FULL and old < SOC_FULL:
-                out.append((node, step, "SOC_CHANGE", a.source_id, "BATTERY_FULL", b, "INFO", a.ts, old, new, None))
-            last[b] = new
-            soc[b] = new
-    return pd.DataFrame(out, columns=EFFECT_SCHEMA.fieldNames())
+            if kind == READING:
+                out.append((node, replay.step, "READING", source_id, "LOAD_BALANCE", asset, "WARNING", ts,
+                            None, None, replay.dispatch()))
+            else:
+                out += [(node, replay.step, "SOC_CHANGE", source_id, event, asset, severity, ts, old, soc, None)
+                        for event, severity, old in replay.change_charge(asset, soc)]
+            replay.step += 1
+        effects = pd.DataFrame(out, columns=EFFECT_SCHEMA.fieldNames())
+        yield effects.astype({"node_id": "Int64", "event_ts": batch["ts"].dtype})
 
 
 def trigger_replay(telemetry: DataFrame, soc_changes: DataFrame, assets: DataFrame, storage: DataFrame,
@@ -87,23 +119,26 @@ def trigger_replay(telemetry: DataFrame, soc_changes: DataFrame, assets: DataFra
     event dispatched at that moment. Returns the state-dependent effects per node
     (load balance with dispatch, battery low and full) unioned with the stateless
     over-voltage and frequency events."""
+    no_soc, no_status, no_flag = F.lit(None).cast("decimal(5,2)"), F.lit(None).cast("string"), F.lit(None).cast("boolean")
     loaded = nodes.where(F.col("current_load_mw") > 0).select("node_id")
-    low = readings_with_node(telemetry, assets).where(F.col("voltage") < UNDER_VOLTAGE).join(loaded, "node_id")
-    reading_actions = low.select(
-        "node_id", F.lit("READING").alias("kind"), F.lit(1).alias("kind_rank"),
-        F.col("reading_id").alias("source_id"), "asset_id", "ts", F.lit(None).cast("decimal(5,2)").alias("new_soc"))
-    bat_node = storage.select("asset_id").join(
-        assets.select("asset_id", F.col("grid_node_id").alias("node_id")), "asset_id", "left")
-    soc_actions = soc_changes.join(bat_node, "asset_id").select(
-        "node_id", F.lit("SOC_CHANGE").alias("kind"), F.lit(0).alias("kind_rank"),
-        F.col("seq").alias("source_id"), "asset_id", "ts", "new_soc")
-    actions = reading_actions.unionByName(soc_actions)
+    readings = readings_with_node(telemetry.where(F.col("voltage") < UNDER_VOLTAGE), assets).join(loaded, "node_id").select(
+        "node_id", F.lit(READING).alias("kind"), F.col("reading_id").alias("source_id"), "asset_id", "ts",
+        no_soc.alias("soc"), no_status.alias("status"), no_flag.alias("has_asset"))
     batteries = storage.select("asset_id", "current_soc").join(
-        assets.select("asset_id", F.col("grid_node_id").alias("node_id"), "asset_status",
-                      F.lit(True).alias("has_asset")), "asset_id", "left"
-    ).withColumn("has_asset", F.coalesce("has_asset", F.lit(False)))
-    effects = actions.groupBy("node_id").cogroup(batteries.groupBy("node_id")).applyInPandas(
-        _fold_node, EFFECT_SCHEMA)
+        assets.select("asset_id", F.col("grid_node_id").alias("node_id"), "asset_status", F.lit(True).alias("has_asset")),
+        "asset_id", "left",
+    ).select(
+        "node_id", F.lit(BATTERY).alias("kind"), F.lit(0).cast("long").alias("source_id"), "asset_id",
+        F.lit(None).cast("timestamp").alias("ts"), F.col("current_soc").alias("soc"), F.col("asset_status").alias("status"),
+        F.coalesce("has_asset", F.lit(False)).alias("has_asset"))
+    changes = soc_changes.join(batteries.select("asset_id", "node_id"), "asset_id").select(
+        "node_id", F.lit(SOC_CHANGE).alias("kind"), F.col("seq").alias("source_id"), "asset_id", "ts",
+        F.col("new_soc").alias("soc"), no_status.alias("status"), no_flag.alias("has_asset"))
+    rows = batteries.unionByName(changes).unionByName(readings)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    effects = rows.repartition(partitions, "node_id").sortWithinPartitions(
+        "node_id", F.col("kind") != BATTERY, F.col("ts").asc_nulls_last(), "kind", "source_id",
+    ).mapInPandas(_replay_partition, EFFECT_SCHEMA)
     stateless = telemetry_rule_events(telemetry, assets, nodes).where(F.col("event_type") != "LOAD_BALANCE").select(
         "node_id", F.lit(None).cast("long").alias("step"), F.lit("READING").alias("source_kind"), "source_id",
         "event_type", "asset_id", "severity", "event_ts", F.lit(None).cast("decimal(5,2)").alias("old_soc"),
