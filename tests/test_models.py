@@ -10,6 +10,7 @@ from decimal import Decimal
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from wattline.jobs.models import fault_risk_model
 from wattline.operators import models, trigger_replay
 from wattline.sources.schemas import SCHEMAS
 
@@ -25,19 +26,25 @@ def _readings(spark, rows):
     return spark.createDataFrame(rows, SCHEMAS["telemetry"])
 
 
+def _held_out_auc(scored):
+    held = scored.where((F.col("split") == "holdout") & F.col("found_fault").isNotNull()).withColumn(
+        "label", F.col("found_fault").cast("double"))
+    return BinaryClassificationEvaluator(rawPredictionCol="fault_risk", labelCol="label").evaluate(held)
+
+
 def test_fault_model_finds_planted_signal(spark):
     # Made-up fleet for the test: faulty assets run hot and sag in voltage.
     rnd = random.Random(3)
     n = 240
-    status = {a: ("FAULT" if rnd.random() < 0.3 else "ACTIVE") for a in range(1, n + 1)}
-    status[5] = None  # an asset without status takes part in scoring only
-    assets = _assets(spark, [(a, "SOLAR", 1, s) for a, s in status.items()])
-    gen = spark.createDataFrame([(a, Decimal("100.000"), Decimal("20.00"), 1, None) for a in status],
+    fault = {a: rnd.random() < 0.3 for a in range(1, n + 1)}
+    assets = _assets(spark, [(a, "SOLAR", 1, "ACTIVE") for a in [*fault, n + 1]])  # the last one has no readings
+    gen = spark.createDataFrame([(a, Decimal("100.000"), Decimal("20.00"), 1, None) for a in fault],
                                 SCHEMAS["generation_asset"])
     sto = spark.createDataFrame([], SCHEMAS["storage_asset"])
+    inspections = spark.createDataFrame([(a, T0, None if a == 5 else f) for a, f in fault.items()],
+                                        SCHEMAS["asset_inspection"])
     rows, rid = [], 0
-    for a, s in status.items():
-        hot = s == "FAULT"
+    for a, hot in fault.items():
         for k in range(30):
             rid += 1
             temp = rnd.gauss(70 if hot else 45, 6)
@@ -46,14 +53,16 @@ def test_fault_model_finds_planted_signal(spark):
                          Decimal("50.000"), Decimal(f"{temp:.2f}"), Decimal(f"{rnd.uniform(10, 90):.3f}"),
                          None, None))
     rows.append((rid + 1, 1, None, None, None, None, None, None, None))  # an invalid reading
-    tel = _readings(spark, rows)
-    scored = models.fault_risk(models.asset_features(tel, assets, gen, sto))
-    assert scored.count() == n
-    assert scored.where((F.col("fault_risk") < 0) | (F.col("fault_risk") > 1)).count() == 0
-    held = scored.where((F.col("split") == "holdout") & F.col("asset_status").isNotNull()).withColumn(
-        "label", (F.col("asset_status") == "FAULT").cast("double"))
-    auc = BinaryClassificationEvaluator(rawPredictionCol="fault_risk", labelCol="label").evaluate(held)
-    assert auc > 0.9
+    scored = models.fault_risk(models.asset_features(_readings(spark, rows), assets, gen, sto), inspections).persist()
+    assert scored.count() == n + 1
+    assert scored.where(F.col("fault_risk").between(0, 1)).count() == n + 1
+    assert _held_out_auc(scored) > 0.9
+
+
+def test_fault_model_on_inspected_assets(spark, root):
+    scored = fault_risk_model(spark, f"{root}/sf0.1").persist()
+    assert scored.where(F.col("fault_risk").between(0, 1)).count() == scored.count()
+    assert _held_out_auc(scored) > 0.85
 
 
 def test_forecast_tracks_daily_pattern(spark):

@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattline.jobs.common import date, open_tables
 from wattline.operators import models, trigger_replay
+from wattline.session import shared_root
 
 
 def fault_risk_model(spark: SparkSession, tables_dir: str, holdout_share: float = 0.25) -> DataFrame:
-    """Learn from per-asset telemetry behaviour which assets are in FAULT and score
-    every asset's fault risk (probability), with its train/holdout split."""
+    """Learn from the readings before each inspection which assets have a fault and score
+    every asset's fault risk (probability), with its inspection outcome and its split."""
     t = open_tables(spark, tables_dir)
-    feats = models.asset_features(t.telemetry, t.energy_asset, t.generation_asset, t.storage_asset)
-    return models.fault_risk(feats, holdout_share)
+    features = models.asset_features(t.inspection_reading, t.energy_asset, t.generation_asset, t.storage_asset)
+    shared_root(spark)
+    return models.fault_risk(features.checkpoint(), t.asset_inspection, holdout_share)
 
 
 def solar_output_forecast(spark: SparkSession, tables_dir: str, forecast_day: str = "2026-02-09") -> DataFrame:

@@ -1,5 +1,5 @@
-"""Learned and forecast views of the fleet: per-asset telemetry features with a
-fault-risk classifier, and a next-day hourly output forecast per generator.
+"""Learned and forecast views of the fleet: per-asset reading features with a
+fault-risk classifier learned from inspections, and a next-day hourly output forecast per generator.
 
 Features are built with grouped aggregations (partial per task, so a hot asset
 costs no more than others) and models are trained with Spark ML, so neither
@@ -10,64 +10,48 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattline.operators.rules import FREQ_HIGH, FREQ_LOW, OVER_VOLTAGE, UNDER_VOLTAGE
-from wattline.operators.telemetry import efficiency_decay, thermal_anomalies, valid_readings
+from wattline.operators.telemetry import valid_readings
+from wattline.sources.schemas import ASSET_TYPES
 
-FEATURES = [
-    "readings_log", "invalid_share", "voltage_mean", "voltage_std", "frequency_mean", "frequency_std",
-    "temperature_mean", "temperature_max", "undervoltage_share", "overvoltage_share", "frequency_dev_share",
-    "power_null_share", "power_ratio_mean", "power_ratio_std", "efficiency_anomaly_share",
-    "thermal_flag_share", "soc_mean", "is_solar", "is_wind", "is_battery", "is_inverter",
-]
+def _spread(value: Column, name: str) -> list[Column]:
+    """Level and spread of a measurement: mean, logarithm of the deviation, and distance of the extremes from the mean."""
+    return [
+        F.avg(value).alias(f"{name}_mean"),
+        F.log(F.stddev_pop(value) + 0.01).alias(f"{name}_spread"),
+        (F.max(value) - F.avg(value)).alias(f"{name}_peak"),
+        (F.avg(value) - F.min(value)).alias(f"{name}_dip"),
+    ]
 
 
-def _share(cond: Column) -> Column:
-    return F.avg(F.when(cond, 1.0).otherwise(0.0))
+def asset_features(readings: DataFrame, assets: DataFrame, generation: DataFrame, storage: DataFrame) -> DataFrame:
+    """One feature row per energy_asset from how its readings behave.
 
-
-def asset_features(telemetry: DataFrame, assets: DataFrame, generation: DataFrame, storage: DataFrame) -> DataFrame:
-    """One feature row per energy_asset from its readings' behaviour."""
-    raw = telemetry.groupBy("asset_id").agg(
-        F.count(F.lit(1)).alias("_all"),
-        _share(~F.coalesce(F.col("voltage").between(190, 250) & F.col("frequency_hz").between(45, 55), F.lit(False)))
-        .alias("invalid_share"),
-    )
-    r = valid_readings(telemetry).join(generation.select("asset_id", "max_output_kw"), "asset_id", "left")
-    ratio = F.try_divide(F.col("active_power_kw"), F.col("max_output_kw")).cast("double")
-    v = r.groupBy("asset_id").agg(
-        F.avg(F.col("voltage").cast("double")).alias("voltage_mean"),
-        F.stddev_pop(F.col("voltage").cast("double")).alias("voltage_std"),
-        F.avg(F.col("frequency_hz").cast("double")).alias("frequency_mean"),
-        F.stddev_pop(F.col("frequency_hz").cast("double")).alias("frequency_std"),
-        F.avg(F.col("temperature_c").cast("double")).alias("temperature_mean"),
-        F.max(F.col("temperature_c").cast("double")).alias("temperature_max"),
-        _share(F.col("voltage") < UNDER_VOLTAGE).alias("undervoltage_share"),
-        _share(F.col("voltage") > OVER_VOLTAGE).alias("overvoltage_share"),
-        _share((F.col("frequency_hz") < FREQ_LOW) | (F.col("frequency_hz") > FREQ_HIGH)).alias("frequency_dev_share"),
-        _share(F.col("active_power_kw").isNull()).alias("power_null_share"),
-        F.avg(ratio).alias("power_ratio_mean"),
-        F.stddev_pop(ratio).alias("power_ratio_std"),
-        F.avg(F.col("soc_snapshot").cast("double")).alias("soc_mean"),
+    Power counts as a share of the asset's rating. A feature that an asset's readings cannot give
+    (no readings, no rating, a constant value) is NULL. All aggregates are partial per task.
+    """
+    ratings = generation.select("asset_id", F.col("max_output_kw").alias("rating")).unionByName(
+        storage.select("asset_id", F.col("max_discharge_rate_kw").alias("rating"))).where(F.col("rating") > 0)
+    r = valid_readings(readings).join(ratings.groupBy("asset_id").agg(F.max("rating").alias("rating")), "asset_id", "left")
+    load = (F.col("active_power_kw") / F.col("rating")).cast("double")
+    heat = F.col("temperature_c").cast("double")
+    behaviour = r.groupBy("asset_id").agg(
+        *_spread(F.col("voltage").cast("double"), "voltage"),
+        *_spread(F.col("frequency_hz").cast("double"), "frequency"),
+        *_spread(heat, "temperature"),
+        *_spread(load, "load"),
+        F.regr_slope(heat, load).alias("heat_per_load"),
+        F.avg(F.try_divide("reactive_power_kvar", "active_power_kw").cast("double")).alias("reactive_share"),
+        F.avg(F.col("soc_snapshot").cast("double")).alias("charge_mean"),
+        F.avg(F.col("active_power_kw").isNull().cast("double")).alias("power_missing"),
+        F.avg(F.coalesce(F.col("active_power_kw") == 0, F.lit(False)).cast("double")).alias("power_zero"),
     )
-    eff = efficiency_decay(telemetry, assets, generation).groupBy("asset_id").agg(
-        _share(F.col("efficiency_flag") == "ANOMALY").alias("efficiency_anomaly_share"))
-    th = thermal_anomalies(telemetry).groupBy("asset_id").agg(
-        _share(F.col("thermal_flag") != "NORMAL").alias("thermal_flag_share"))
-    a = assets.select("asset_id", "asset_type", "asset_status")
-    f = a.join(raw, "asset_id", "left").join(v, "asset_id", "left").join(eff, "asset_id", "left").join(
-        th, "asset_id", "left").join(storage.select("asset_id", F.col("current_soc").cast("double").alias("_snap")),
-                                     "asset_id", "left")
-    f = f.withColumn("readings_log", F.log1p(F.coalesce(F.col("_all"), F.lit(0)).cast("double")))
-    f = f.withColumn("soc_mean", F.coalesce(F.col("soc_mean"), F.col("_snap")))
-    for t in ["SOLAR", "WIND", "BATTERY", "INVERTER"]:
-        f = f.withColumn(f"is_{t.lower()}", (F.col("asset_type") == t).cast("double"))
-    return f.select("asset_id", "asset_type", "asset_status",
-                    *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES])
+    types = [F.coalesce(F.col("asset_type") == t, F.lit(False)).cast("double").alias(f"is_{t.lower()}") for t in ASSET_TYPES]
+    return assets.select("asset_id", "asset_type", "asset_status", *types).join(behaviour, "asset_id", "left")
 
 
 def holdout_flag(asset_id: Column, share: float = 0.25) -> Column:
@@ -75,29 +59,33 @@ def holdout_flag(asset_id: Column, share: float = 0.25) -> Column:
     return F.pmod(F.xxhash64(asset_id), F.lit(1000)) < int(share * 1000)
 
 
-def fault_risk(features: DataFrame, holdout_share: float = 0.25, reg: float = 0.05) -> DataFrame:
-    """Train a logistic regression on known statuses (FAULT = 1) of the training
-    assets and score every asset's probability of being in FAULT."""
-    d = features.withColumn("label", (F.col("asset_status") == "FAULT").cast("double")).withColumn(
-        "holdout", holdout_flag(F.col("asset_id"), holdout_share))
-    train = d.where(~F.col("holdout") & F.col("asset_status").isNotNull())
-    pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="raw"),
+def fault_risk(features: DataFrame, inspections: DataFrame, holdout_share: float = 0.25, reg: float = 0.01) -> DataFrame:
+    """Learn from inspected assets which readings go with a fault, and score every asset.
+
+    A logistic regression is fitted to the inspections with a recorded outcome, but for the held-out
+    share, with both outcomes weighing the same. Missing features take the mean of the inspected
+    assets; a feature that none of them has is left out. An asset without readings gets the risk of its type's mean behaviour.
+    """
+    names = [c for c in features.columns if c not in ("asset_id", "asset_type", "asset_status")]
+    d = features.join(inspections.select("asset_id", "found_fault"), "asset_id", "left").withColumn(
+        "label", F.col("found_fault").cast("double")).withColumn("holdout", holdout_flag(F.col("asset_id"), holdout_share))
+    train = d.where(~F.col("holdout") & F.col("label").isNotNull())
+    known = train.agg(F.avg("label").alias("label"), *[F.count(c).alias(c) for c in names]).first()
+    share, names = known["label"], [c for c in names if known[c]]
+    if share in (None, 0.0, 1.0):
+        raise ValueError("the inspections must hold both faulty and sound assets")
+    weighted = train.withColumn("weight", F.when(F.col("label") == 1, 0.5 / share).otherwise(0.5 / (1 - share)))
+    model = Pipeline(stages=[
+        Imputer(inputCols=names, outputCols=[f"{c}_filled" for c in names]),
+        VectorAssembler(inputCols=[f"{c}_filled" for c in names], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
-                           weightCol="weight", maxIter=100),
-    ])
-    pos = train.agg(F.avg("label").alias("p")).first()["p"] or 0.5
-    pos = min(max(pos, 1e-6), 1 - 1e-6)
-    weighted = train.withColumn(
-        "weight", F.when(F.col("label") == 1, F.lit(0.5 / pos)).otherwise(F.lit(0.5 / (1 - pos))))
-    model = pipe.fit(weighted)
-    scored = model.transform(d.withColumn("weight", F.lit(1.0)))
-    return scored.select(
-        "asset_id", "asset_type", "asset_status",
+        LogisticRegression(regParam=reg, weightCol="weight"),
+    ]).fit(weighted)
+    return model.transform(d).select(
+        "asset_id", "asset_type", "asset_status", "found_fault",
         vector_to_array("probability")[1].alias("fault_risk"),
         (F.col("prediction") == 1.0).alias("predicted_fault"),
-        F.when(F.col("holdout"), F.lit("holdout")).otherwise(F.lit("train")).alias("split"),
+        F.when(F.col("holdout"), "holdout").when(F.col("label").isNull(), "unlabelled").otherwise("train").alias("split"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Declared schemas, enum domains and reference keys of the twelve grid tables.
+"""Declared schemas, enum domains and reference keys of the grid tables.
 
 Every table is read with an explicit StructType; nothing is inferred.
 Enum domains are listed in their declared order, which is also their sort order.
@@ -69,6 +69,10 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Outcome of one visit per asset, and the readings of the two days before it.
+SCHEMAS["asset_inspection"] = _schema(("asset_id", L), ("inspected_ts", TS), ("found_fault", T.BooleanType()))
+SCHEMAS["inspection_reading"] = SCHEMAS["telemetry"]
+
 # The nine tables of the stored model, in their load order.
 STORED_TABLES = [
     "grid_node", "energy_asset", "generation_asset", "storage_asset", "telemetry",
