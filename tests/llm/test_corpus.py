@@ -218,6 +218,15 @@ def test_pages(spark):
     assert got[2]["trust"] > 0 and (got[5]["host"], got[6]["path"]) == ("", "")
 
 
+@pytest.mark.parametrize("linkers", [1, 2, 12])
+def test_every_host_that_links_to_a_blocked_one_is_blocked(spark, linkers):
+    link = '<a href="{}">x</a>'.format
+    rows = [(0, "http://bad.net/", link("/more") * 9 * linkers + link("http://known.com/")), (1, "http://known.com/", "")]
+    rows += [(i + 2, f"http://fan{i}.com/", link("/own") * 5 + link("http://bad.net/")) for i in range(linkers)]
+    got = hosts.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), queries.URL_RULES).collect()
+    assert {r["page_id"]: r["verdict"] for r in got} == {i: "allow" if i == 1 else "block" for i in range(linkers + 2)}
+
+
 def test_toxicity_on_held_out_documents(spark):
     rnd = random.Random(8)
     insults = ["grumblefex", "snarkwoggle", "drabnotch"]  # made-up insults

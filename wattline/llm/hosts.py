@@ -1,8 +1,10 @@
 """Judging web pages by URL rules and by trust that spreads over links between hosts.
 
-Trust starts at hosts whose pages an allow rule names and follows links forward; distrust
-starts at hosts whose pages a block rule names and follows links backward, to those who link
-there. Both are personalised PageRanks over the host graph.
+A host is distrusted as far as its links lead to pages that a block rule names, and trusted as
+far as the links to it come from pages that an allow rule names. Both are read from the host's
+own personalised PageRank: that of a surfer who starts there and follows links, forward for
+distrust and backward for trust, until a page with a rule. So a blocked host counts in full for
+everyone who links there, however many they are.
 """
 
 from __future__ import annotations
@@ -52,14 +54,17 @@ def host_links(pages: DataFrame) -> DataFrame:
         "source", "target").agg(F.count(F.lit(1)).alias("links"))
 
 
-def _spread(seeds: DataFrame, edges: DataFrame, damping: float, rounds: int, enough: float) -> DataFrame:
-    """Personalised PageRank: ``host`` and ``score`` from the seeds' ``mass`` over ``edges`` (source, target, share)."""
-    scores = seeds.select("host", F.col("mass").alias("score"))
+def _reach(hosts: DataFrame, own: str, edges: DataFrame, damping: float, rounds: int, enough: float) -> DataFrame:
+    """``host`` and ``score``: the chance that a surfer from there ends on pages of the kind ``own``.
+
+    The surfer stops on a page with a rule, and else follows one of ``edges`` (source, target, share) or gives up.
+    """
+    scores = hosts.select("host", F.col(own).alias("score"))
     for _ in range(rounds):
-        inflow = edges.join(scores, F.col("source") == F.col("host")).groupBy(F.col("target").alias("host")).agg(
-            F.sum(F.col("score") * F.col("share")).alias("inflow"))
-        after = seeds.join(inflow, "host", "left").join(scores, "host").select(
-            "host", ((1 - damping) * F.col("mass") + damping * F.coalesce("inflow", F.lit(0.0))).alias("score"),
+        ahead = edges.join(scores, F.col("target") == F.col("host")).groupBy(F.col("source").alias("host")).agg(
+            F.sum(F.col("score") * F.col("share")).alias("ahead"))
+        after = hosts.join(ahead, "host", "left").join(scores, "host").select(
+            "host", (F.col(own) + damping * (1 - F.col("allowed") - F.col("blocked")) * F.coalesce("ahead", F.lit(0.0))).alias("score"),
             F.col("score").alias("before"))
         after = write_once(after, "hosts")
         scores = after.select("host", "score")
@@ -75,20 +80,22 @@ def judge_pages(
 
     ``rules`` maps a host and path prefix to ``allow`` or ``block``; a rule holds for its host
     and all subdomains, and the longest that fits decides. Other pages go by their host: it is
-    blocked when its distrust exceeds its trust by more than ``threshold``. A host's seed mass
-    is the share of its pages that such rules name, so a host without links to or from others
-    is blocked when rules block most of it. Scores are stable to 0.001 or after ``rounds`` rounds.
+    blocked when its distrust exceeds its trust by more than ``threshold``. Both are between 0 and
+    1 and start from the share of its pages that such rules name, so a host without links to or
+    from others is blocked when rules block most of it, and one without rules when most of its
+    links to other hosts lead to blocked pages. Links within a host do not count. Scores are
+    stable to 0.001 or after ``rounds`` rounds.
 
     Input: ``page_id``, ``url``, ``html``. Output per row: ``page_id``, ``host``, ``path``,
     ``rule`` (NULL if none fits), ``verdict``, ``trust``, ``distrust``. Pages without a host are
-    judged together; hosts that are only linked to pass scores on but have no seeds of their own.
+    judged together; hosts that are only linked to pass scores on but have no rules of their own.
     """
     host, path = url_parts(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"), "html")
     judged = write_once(parts.select("page_id", "host", "path", matching_rule(F.col("host"), F.col("path"), rules).alias("rule")), "hosts")
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])[F.col("rule")] if rules else F.lit(None).cast("string")
     judged = judged.withColumn("ruled", verdicts)
-    links = write_once(host_links(parts), "hosts")
+    links = write_once(host_links(parts).where("source != target"), "hosts")
 
     def share(of: str) -> Column:
         return F.sum(F.when(F.col("ruled") == of, 1.0).otherwise(0.0)) / F.count(F.lit(1))
@@ -99,14 +106,13 @@ def judge_pages(
     hosts = write_once(hosts, "hosts")
 
     def edges(start: str, end: str) -> DataFrame:
-        """Each host's links as shares; a host without any keeps its score."""
+        """Each host's links as shares."""
         ends = links.select(F.col(start).alias("source"), F.col(end).alias("target"), "links")
         sums = ends.groupBy("source").agg(F.sum("links").alias("all"))
-        still = hosts.join(sums, F.col("host") == F.col("source"), "left_anti").select("host", F.col("host").alias("target"), F.lit(1.0))
-        return write_once(ends.join(sums, "source").select("source", "target", (F.col("links") / F.col("all")).alias("share")).union(still), "hosts")
+        return write_once(ends.join(sums, "source").select("source", "target", (F.col("links") / F.col("all")).alias("share")), "hosts")
 
-    trust = _spread(hosts.select("host", F.col("allowed").alias("mass")), edges("source", "target"), damping, rounds, 0.001)
-    distrust = _spread(hosts.select("host", F.col("blocked").alias("mass")), edges("target", "source"), damping, rounds, 0.001)
+    trust = _reach(hosts, "allowed", edges("target", "source"), damping, rounds, 0.001)
+    distrust = _reach(hosts, "blocked", edges("source", "target"), damping, rounds, 0.001)
     scores = trust.withColumnRenamed("score", "trust").join(distrust.withColumnRenamed("score", "distrust"), "host")
     by_host = F.when(F.col("distrust") - F.col("trust") > threshold, "block").otherwise("allow")
     return judged.join(scores, "host").select(
