@@ -9,9 +9,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from wattline.llm import (
-    embeddings, exact_copies, hosts, mixing, packing, queries, repeated_bytes, repeated_words, shards, simhash, toxicity)
+    embeddings, exact_copies, hosts, mixing, packing, queries, repeated_bytes, repeated_words, repeats, shards, simhash,
+    toxicity)
 from wattline.llm.components import component_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -130,6 +132,27 @@ def test_repeated_bytes(docs, rows):
         assert (r["n_bytes"], r["n_removed"], r["n_spans"]) == (len(texts[r["doc_id"]]), len(gone), runs)
 
 
+def test_a_common_passage_is_not_gathered_in_one_group(spark, monkeypatch):
+    rnd = random.Random(9)
+    passage = _words(rnd, 30)
+    texts = [f"{_words(rnd, 20)} {passage} {_words(rnd, 20)}" for _ in range(600)]
+    apply = GroupedData.applyInPandas
+
+    def apply_to_small_groups(self, function, schema):
+        def checked(group):
+            assert len(group) < 300
+            return function(group)
+
+        return apply(self, checked, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInPandas", apply_to_small_groups)
+    monkeypatch.setattr(repeats, "GROUP_WINDOWS", 500)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    seen = Counter(tuple(w[i : i + 12]) for w in map(str.split, texts) for i in range(len(w) - 11))
+    want = {i: len(_covered(t.split(), seen, 12)) for i, t in enumerate(texts)}
+    assert {r["doc_id"]: r["n_removed"] for r in repeated_words.without_repeated_passages(table, 12).collect()} == want
+
+
 def test_packing(docs, rows):
     from tokenizers import Tokenizer
 

@@ -15,8 +15,10 @@ a document is a short list of spans, each holding the windows of one anchor.
 3. All windows of a span contain its anchor, so those that repeat cover one interval.
 
 Only hashes, positions and counts are shuffled by content. Equal spans are aggregated before the
-shuffle, and an anchor with many different spans has its windows dealt out by their own hash, so
-no passage's occurrences are ever gathered in one task, however common it is.
+shuffle. Windows are compared in memory only for anchors with few different spans. Those of the
+others, such as the edges of a passage that stands in many surroundings, are counted by hash with
+partial sums, and the repeated hashes are joined back to their spans, so memory does not grow with
+the number of a passage's occurrences.
 """
 
 from __future__ import annotations
@@ -36,10 +38,10 @@ ship_by_value(__name__)
 Units = Callable[[list[str]], Iterator[np.ndarray]]
 # Units that are hashed at a time; a longer text is worked through in overlapping parts.
 CHUNK = 1 << 20
-# Windows that are compared in one group, and different spans of one anchor whose windows stay together.
+# Windows that are compared in one group, and the most different spans of one anchor that are compared there.
 GROUP_WINDOWS = 100_000
-SHARE_SPANS = 100
-_PRINTS = {"key": "long", "id": "long", "version": "long", "start": "int", "copies": "long", "prints": "binary", "offsets": "binary"}
+GROUP_SPANS = 100
+_PRINTS = {"anchor": "long", "id": "long", "version": "long", "start": "int", "copies": "long", "common": "boolean", "prints": "binary"}
 _BASE = 0x9E3779B97F4A7C15
 _PLACE = np.uint64((1 << 24) - 1)
 
@@ -136,15 +138,13 @@ def _parts(texts: list[str], units: Units, length: int) -> Iterator[tuple[np.nda
         yield joined()
 
 
-def _shares(prints: np.ndarray, variety: int) -> Iterator[tuple[int, np.ndarray | slice]]:
-    """Deal the windows of an anchor with many different spans out by their hash, so that no group gathers them all."""
-    shares = -(-variety // SHARE_SPANS)
-    if shares == 1:
-        yield 0, slice(None)
-        return
-    share = (prints >> np.uint64(16)) % np.uint64(shares)
-    for i in np.unique(share):
-        yield int(i), np.flatnonzero(share == i)
+def _window_keys(spans: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of every window of ``spans``: a hash of its content and anchor, the row of its span, and its place there."""
+    counts = spans["prints"].map(len).to_numpy(np.int64) // 8
+    row = np.repeat(np.arange(len(spans)), counts)
+    prints = np.frombuffer(b"".join(spans["prints"]), np.uint64)
+    keys = _mix(prints ^ _mix(spans["anchor"].to_numpy(np.int64).view(np.uint64))[row])
+    return keys, row, np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
 def _signed(x: np.ndarray) -> np.ndarray:
@@ -172,17 +172,15 @@ def repeated_intervals(docs: DataFrame, units: Units, length: int) -> DataFrame:
         for batch in batches:
             rows, held = [], 0
             for row, numbers in zip(batch.itertuples(), units(batch["text"].to_list())):
-                wanted = sorted((w["start"], w["windows"], w["anchor"], w["copies"], w["variety"]) for w in row.spans)
+                wanted = sorted((w["start"], w["windows"], w["anchor"], w["copies"], w["common"]) for w in row.spans)
                 while wanted:
                     base = wanted[0][0]
                     near = [w for w in wanted if w[0] + w[1] - base <= CHUNK]
                     wanted = wanted[len(near) :]
                     hashes = Hashes(numbers[base : near[-1][0] + near[-1][1] + length])
-                    for start, count, anchor, copies, variety in near:
-                        offsets = np.arange(count, dtype=np.int32)
-                        prints = hashes.of(offsets + (start - base), length)
-                        for share, some in _shares(prints, variety):
-                            rows.append((anchor ^ share, row.id, row.version, start, copies, prints[some].tobytes(), offsets[some].tobytes()))
+                    for start, count, anchor, copies, common in near:
+                        prints = hashes.of(np.arange(count) + (start - base), length)
+                        rows.append((anchor, row.id, row.version, start, copies, common, prints.tobytes()))
                         held += count
                     if held > CHUNK:
                         yield pd.DataFrame(rows, columns=list(_PRINTS))
@@ -190,10 +188,7 @@ def repeated_intervals(docs: DataFrame, units: Units, length: int) -> DataFrame:
             yield pd.DataFrame(rows, columns=list(_PRINTS))
 
     def recurring(group: pd.DataFrame) -> pd.DataFrame:
-        prints = np.frombuffer(b"".join(group["prints"]), np.uint64)
-        offsets = np.frombuffer(b"".join(group["offsets"]), np.int32)
-        row = np.repeat(np.arange(len(group)), group["prints"].map(len).to_numpy() // 8)
-        keys = _mix(prints ^ _mix(group["key"].to_numpy(np.int64).view(np.uint64))[row])
+        keys, row, offsets = _window_keys(group)
         _, which = np.unique(keys, return_inverse=True)
         copies = group["copies"].to_numpy(np.int64)
         again = np.flatnonzero((np.bincount(which, copies[row])[which] > 1) & (copies[row] == 1))
@@ -201,6 +196,11 @@ def repeated_intervals(docs: DataFrame, units: Units, length: int) -> DataFrame:
         spans = group.iloc[found.index][["id", "version", "start"]].reset_index(drop=True)
         return spans.assign(low=spans["start"] + found["min"].to_numpy(), high=spans["start"] + found["max"].to_numpy() + length)
 
+    def single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keys, row, offsets = _window_keys(batch)
+            yield batch[["id", "version", "start", "copies"]].iloc[row].assign(window=_signed(keys), place=offsets)
+
     found = write_once(docs.mapInPandas(
         spans, "id long, version long, anchor long, content long, start int, windows int"), "spans")
     repeated = found.groupBy("anchor").count().where("count > 1")
@@ -212,15 +212,19 @@ def repeated_intervals(docs: DataFrame, units: Units, length: int) -> DataFrame:
     whole = found.join(shared.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi").select(
         "id", "version", "start", (F.col("start") + F.col("windows") - 1 + length).alias("end"))
 
-    open_spans = write_once(shared.join(variety, "anchor"), "spans")
-    groups = (open_spans.agg(F.sum("windows")).first()[0] or 0) // GROUP_WINDOWS + 1
+    open_spans = write_once(shared.join(variety, "anchor").withColumn("common", F.col("variety") > GROUP_SPANS), "spans")
+    groups = (open_spans.where("not common").agg(F.sum("windows")).first()[0] or 0) // GROUP_WINDOWS + 1
     wanted = open_spans.groupBy("id", "version").agg(
-        F.collect_list(F.struct("start", "windows", "anchor", "copies", "variety")).alias("spans"))
-    hashed = docs.join(wanted, ["id", "version"]).mapInPandas(windows, ", ".join(f"{c} {t}" for c, t in _PRINTS.items()))
-    edges = hashed.groupBy(F.pmod(F.xxhash64("key"), F.lit(groups))).applyInPandas(
-        recurring, "id long, version long, start int, low int, high int"
-    ).groupBy("id", "version", "start").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    return whole.union(edges.select("id", "version", "low", "high")).groupBy("id", "version").agg(
+        F.collect_list(F.struct("start", "windows", "anchor", "copies", "common")).alias("spans"))
+    hashed = write_once(docs.join(wanted, ["id", "version"]).mapInPandas(windows, ", ".join(f"{c} {t}" for c, t in _PRINTS.items())), "spans")
+    edges = hashed.where("not common").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups))).applyInPandas(
+        recurring, "id long, version long, start int, low int, high int")
+
+    singles = hashed.where("common").mapInPandas(single, "id long, version long, start int, copies long, window long, place int")
+    again = singles.groupBy("window").agg(F.sum("copies").alias("copies")).where("copies > 1").select("window")
+    common = singles.where("copies = 1").join(again, "window", "left_semi").groupBy("id", "version", "start").agg(
+        (F.col("start") + F.min("place")).alias("low"), (F.col("start") + F.max("place") + length).alias("high"))
+    return whole.union(edges.select("id", "version", "low", "high")).union(common.select("id", "version", "low", "high")).groupBy("id", "version").agg(
         F.collect_list(F.struct("start", "end")).alias("removed"))
 
 
