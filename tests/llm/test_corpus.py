@@ -250,6 +250,11 @@ def test_every_host_that_links_to_a_blocked_one_is_blocked(spark, linkers):
     assert {r["page_id"]: r["verdict"] for r in got} == {i: "allow" if i == 1 else "block" for i in range(linkers + 2)}
 
 
+def test_late_insults_count_as_addressed_to_the_reader():
+    text = "fool a b c d e " * 1000 + "You, fool " * 1000  # a made-up text
+    assert toxicity.text_features(text, defaultdict(float, fool=1.0))[5] == 0.5
+
+
 def test_toxicity_on_held_out_documents(spark):
     rnd = random.Random(8)
     insults = ["grumblefex", "snarkwoggle", "drabnotch"]  # made-up insults

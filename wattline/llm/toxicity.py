@@ -64,17 +64,26 @@ class _Weights(dict):
         return weight
 
 
+def _near_reader(words: list[str], hits: np.ndarray) -> int:
+    """How many of the words at ``hits`` have a second-person pronoun at most three words away."""
+    if not len(hits):
+        return 0
+    pronouns = {w for w in set(words) if w.strip(_EDGES) in SECOND_PERSON}
+    before = np.zeros(len(words) + 1, np.int64)
+    np.cumsum(np.fromiter(map(pronouns.__contains__, words), bool, len(words)), out=before[1:])
+    return np.count_nonzero(before[np.minimum(hits + 4, len(words))] > before[np.maximum(hits - 3, 0)])
+
+
 def text_features(text: str, weights: dict[str, float]) -> list[float]:
     """Lexicon densities, second-person proximity, capitals, punctuation and obfuscation rates."""
     words = text.lower().split()
     weight = np.fromiter(map(weights.__getitem__, words), np.float64, len(words))
     hits = np.flatnonzero(weight)
-    near = sum(any(w.strip(_EDGES) in SECOND_PERSON for w in words[max(0, i - 3) : i + 4]) for i in hits[:1000].tolist())
     raw = np.bincount(np.frombuffer(text.encode(), np.uint8), minlength=128)
     n, chars = max(1, len(words)), max(1, len(text))
     return [
         len(hits) / n, weight.sum() / n, float(len(hits)), float(len({words[i] for i in hits.tolist()})),
-        weight.max(initial=0.0), near / max(1, min(len(hits), 1000)), raw[65:91].sum() / chars,
+        weight.max(initial=0.0), _near_reader(words, hits) / max(1, len(hits)), raw[65:91].sum() / chars,
         raw[33] / chars, raw[63] / chars, (raw[33:48].sum() + raw[58:65].sum()) / chars,
         len(_OBFUSCATED.findall(text)) / n,
     ]
