@@ -198,6 +198,13 @@ def test_source_mix(docs, rows):
     assert sum(len(WORD.findall(r["text"])) for r in mixed.collect()) == sum(r["taken"] for r in got)
 
 
+def test_a_rare_source_of_short_documents_reaches_its_target(spark):
+    rows = [(i, "a b c" if i % 100 == 0 else "word " * 30, "rare" if i % 100 == 0 else "common") for i in range(4000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = [r for r in mixing.mix_sources(table, shard_rows=100).collect() if r["source"] == "rare"]
+    assert got[0]["target"] == 360 and abs(sum(r["taken"] for r in got) - 360) <= 64
+
+
 def test_shares_above_the_limit_go_to_the_others():
     assert mixing.capped_shares([10, 100, 0], [8, 1, 1], 110, 3) == [30, 80, 0]
     assert mixing.capped_shares([], [], 0, 3) == []

@@ -1,10 +1,10 @@
 """Mixing sources to target weights by Sainte-Lague apportionment.
 
-Every source has a target number of words. The corpus is cut into shards by document,
-and each shard hands out equal blocks of words to its sources: the next block goes to the
-source with the highest quotient target / (2 * blocks + 1). The resulting whole numbers of
-blocks are drawn from each source's documents in a seeded random order; a quota beyond a
-source's own words starts its order over.
+Every source has a target number of words. The corpus hands out equal blocks of words to its
+sources: the next block goes to the source with the highest quotient target / (2 * blocks + 1).
+The resulting whole numbers of blocks are drawn from each source's documents in a seeded random
+order; a quota beyond a source's own words starts its order over. The order is cut into shards,
+each of which knows how many words of the source come before it.
 """
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.llm.tables import WORD, filled, write_once
+from wattline.llm.tables import WORD, filled, small_table, write_once
 from wattline.plans.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -38,26 +38,16 @@ def capped_shares(sizes: Sequence[int], weights: Sequence[float], total: float,
 
 def block_quotas(targets: np.ndarray, limits: np.ndarray, seats: int) -> np.ndarray:
     """Blocks per source: the ``seats`` highest quotients target / (2s + 1), at most ``limits`` each."""
-    source = np.repeat(np.arange(len(targets)), limits)
-    held = np.arange(len(source)) - np.repeat(np.cumsum(limits) - limits, limits)
-    quotients = targets[source] / (2 * held + 1)
-    chosen = np.lexsort((source, -quotients))[:seats]
-    return np.bincount(source[chosen], minlength=len(targets))
-
-
-def _draw(shard: pd.DataFrame, ratios: dict, most: int, block: int) -> pd.DataFrame:
-    """Words taken from every document of one shard."""
-    shard = shard.sort_values(["draw", "doc_id", "size"], kind="stable")
-    code, names = pd.factorize(shard["source"], sort=True, use_na_sentinel=False)
-    size = shard["size"].to_numpy(np.int64)
-    words = np.bincount(code, weights=size, minlength=len(names)).astype(np.int64)
-    targets = words * np.array([ratios[None if pd.isna(s) else s] for s in names])
-    quotas = block_quotas(targets, -(-most * words // block), int(round(targets.sum() / block)))
-    taken = np.minimum(quotas * block, most * words)
-    passes, rest = np.divmod(taken, np.maximum(words, 1))
-    before = shard.assign(code=code).groupby("code")["size"].cumsum().to_numpy(np.int64) - size
-    return shard[["doc_id", "source", "size"]].assign(
-        taken=passes[code] * size + np.clip(rest[code] - before, 0, size))
+    if not seats:
+        return np.zeros(len(targets), np.int64)
+    # All quotients above a common bound, whose number is close to ``seats``; then one by one.
+    held = np.minimum(np.floor(targets * seats / targets.sum() + 0.5).astype(np.int64), limits)
+    while held.sum() < seats and (held < limits).any():
+        held[np.argmax(np.where(held < limits, targets / (2 * held + 1), -1.0))] += 1
+    while held.sum() > seats:
+        last = np.where(held > 0, targets / np.maximum(2 * held - 1, 1), np.inf)
+        held[len(held) - 1 - np.argmin(last[::-1])] -= 1
+    return held
 
 
 def mix_sources(
@@ -77,28 +67,39 @@ def mix_sources(
     exceeds ``most`` times the size. ``size`` is the number of words; NULL or empty text has 0.
 
     Only the per-source totals reach the driver: one row per source, as many as the mix has
-    weights. The draw depends on ``seed``, ids and sizes alone, so reruns agree.
+    weights. The draw depends on ``seed``, ids and texts alone, so reruns agree.
     """
-    sized = write_once(docs.select(
-        "doc_id", "source", F.regexp_count(filled(), F.lit(WORD)).cast("long").alias("size")), "mixing")
+    rows = docs.select(
+        "doc_id", "source",
+        F.regexp_count(filled(), F.lit(WORD)).cast("long").alias("size"),
+        F.xxhash64(F.lit(seed), "doc_id", filled()).alias("draw"))
+    sized = write_once(rows, "mixing")
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")).collect()
     totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = [r["size"] for r in totals]
     targets = capped_shares(sizes, [weights[i % len(weights)] for i in range(len(sizes))], sum(sizes), most)
-    plan = {r["source"]: (r["size"], t) for r, t in zip(totals, targets)}
-    ratios = {source: t / n if n else 0.0 for source, (n, t) in plan.items()}
-
-    def draw(shard: pd.DataFrame) -> pd.DataFrame:
-        taken = _draw(shard, ratios, most, block)
-        of = [plan[None if pd.isna(s) else s] for s in taken["source"]]
-        return taken.assign(source_size=[n for n, _ in of], target=[t for _, t in of])
+    limits = np.array([-(-most * n // block) for n in sizes], np.int64)
+    quotas = block_quotas(np.array(targets), limits, int(round(sum(targets) / block))).tolist()
+    plan = []
+    for code, (total, n, target, quota) in enumerate(zip(totals, sizes, targets, quotas)):
+        plan.append((total["source"], code, n, target, *divmod(min(quota * block, most * n), max(n, 1))))
+    plan = small_table(
+        docs.sparkSession, plan, "of string, code int, source_size long, target double, passes long, rest long")
 
     shards = max(1, sum(r["rows"] for r in totals) // shard_rows)
-    order = F.xxhash64(F.lit(seed), "doc_id", "size")
-    sharded = sized.withColumn("draw", order).withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(shards)))
-    return sharded.groupBy("shard").applyInPandas(
-        draw, "doc_id long, source string, size long, taken long, source_size long, target double"
-    ).select("doc_id", "source", "size", "source_size", "target", "taken")
+    shard = F.least(F.lit(shards - 1), F.floor((F.col("draw") / F.lit(2.0**64) + 0.5) * shards))
+
+    def placed(table: DataFrame) -> DataFrame:
+        return table.join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn("shard", shard)
+
+    earlier = Window.partitionBy("code").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed(sized).groupBy("code", "shard").agg(F.sum("size").alias("words")).select(
+        "code", "shard", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("start"))
+    within = Window.partitionBy("code", "shard").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    drawn = placed(sized).withColumn("end", F.sum("size").over(within)).join(starts, ["code", "shard"])
+    left = F.col("rest") - (F.col("start") + F.col("end") - F.col("size"))
+    taken = F.col("passes") * F.col("size") + F.greatest(F.lit(0), F.least(left, F.col("size")))
+    return drawn.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
 
 
 def _first_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
