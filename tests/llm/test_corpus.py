@@ -205,6 +205,13 @@ def test_a_rare_source_of_short_documents_reaches_its_target(spark):
     assert got[0]["target"] == 360 and abs(sum(r["taken"] for r in got) - 360) <= 64
 
 
+def test_the_mix_keeps_rows_with_null_or_repeated_ids(spark):
+    rows = [(None, "a b c"), (None, "d e"), (7, "f"), (7, "g h i j"), (7, "f"), (8, "k l")]
+    table = spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, source string")
+    got = mixing.mixed_documents(table, block=1).select("doc_id", "text").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, rows))
+
+
 def test_shares_above_the_limit_go_to_the_others():
     assert mixing.capped_shares([10, 100, 0], [8, 1, 1], 110, 3) == [30, 80, 0]
     assert mixing.capped_shares([], [], 0, 3) == []

@@ -57,6 +57,7 @@ def mix_sources(
     block: int = 64,
     shard_rows: int = 1000,
     seed: int = 17,
+    whole_rows: bool = False,
 ) -> DataFrame:
     """How many words of each document the mix takes.
 
@@ -65,15 +66,17 @@ def mix_sources(
     words. Output: one row per document with ``doc_id``, ``source``, ``size``,
     ``source_size``, ``target`` (its source's) and ``taken``, which counts repeats and never
     exceeds ``most`` times the size. ``size`` is the number of words; NULL or empty text has 0.
+    With ``whole_rows`` the document's whole row, as ``row``, takes the place of ``doc_id``.
 
     Only the per-source totals reach the driver: one row per source, as many as the mix has
     weights. The draw depends on ``seed``, ids and texts alone, so reruns agree.
     """
     rows = docs.select(
-        "doc_id", "source",
+        F.struct("*").alias("row") if whole_rows else "doc_id", "source",
         F.regexp_count(filled(), F.lit(WORD)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", filled()).alias("draw"))
-    sized = write_once(rows, "mixing")
+    sized = write_once(rows.drop("row"), "mixing")
+    rows = rows if whole_rows else sized
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")).collect()
     totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = [r["size"] for r in totals]
@@ -96,10 +99,10 @@ def mix_sources(
     starts = placed(sized).groupBy("code", "shard").agg(F.sum("size").alias("words")).select(
         "code", "shard", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("start"))
     within = Window.partitionBy("code", "shard").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    drawn = placed(sized).withColumn("end", F.sum("size").over(within)).join(starts, ["code", "shard"])
+    drawn = placed(rows).withColumn("end", F.sum("size").over(within)).join(starts, ["code", "shard"])
     left = F.col("rest") - (F.col("start") + F.col("end") - F.col("size"))
     taken = F.col("passes") * F.col("size") + F.greatest(F.lit(0), F.least(left, F.col("size")))
-    return drawn.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
+    return drawn.select("row" if whole_rows else "doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
 
 
 def _first_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,11 +123,10 @@ def _first_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself, with the columns of ``docs``: each document as often as it is taken whole,
     and the first words of those taken in part. Documents without words are left out."""
-    takes = mix_sources(docs, **options).where("taken > 0").dropDuplicates(["doc_id"]).select(
-        "doc_id",
+    taken = mix_sources(docs, whole_rows=True, **options).where("taken > 0").select(
+        "row.*",
         F.floor(F.col("taken") / F.col("size")).cast("int").alias("_copies"),
         (F.col("taken") % F.col("size")).cast("int").alias("_cut"))
-    taken = docs.join(takes, "doc_id")
     whole = taken.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
     cut = taken.where("_cut > 0").mapInPandas(_first_words, taken.schema)
     if "n_chars" in docs.columns:
