@@ -101,6 +101,18 @@ def test_fingerprints_at_the_distance(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == _components(prints, linked)
 
 
+@pytest.mark.parametrize("distance", [1, 3])
+def test_fingerprints_at_an_odd_distance(spark, distance):
+    rnd = random.Random(6)
+    base = [rnd.getrandbits(64) for _ in range(30)]
+    near = [b ^ sum(1 << i for i in rnd.sample(range(8), k)) for b in base for k in (1, 2, 3, 4)]
+    prints = dict(enumerate(dict.fromkeys([0, 1, 2, 3, *base, *near])))
+    linked = [(a, b) for a in prints for b in prints if a < b and (prints[a] ^ prints[b]).bit_count() <= distance]
+    table = spark.createDataFrame([(i, p - (p >> 63 << 64)) for i, p in prints.items()], "doc_id long, fingerprint long")
+    got = simhash.near_fingerprints(table, distance).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == _components(prints, linked)
+
+
 def _covered(sequence, seen, length):
     covered = set()
     for i in range(len(sequence) - length + 1):

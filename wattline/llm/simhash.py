@@ -80,7 +80,12 @@ def _flips(radius: int, code_bits: int) -> dict[int, np.ndarray]:
 
 
 def _meetings(prints: np.ndarray, moved: np.ndarray, nodes: np.ndarray, flips: dict, distance: int):
-    """Verified links between the fingerprints that share a variant in one cell."""
+    """Verified links between the fingerprints that share a variant in one cell.
+
+    With an even distance all that share a variant are near each other, so neighbours in its list
+    are linked. With an odd one only those closer to the variant than the radius are near all
+    others, so the closest is linked to each.
+    """
     variants, owners = [], []
     for code in np.unique(moved):
         own = np.flatnonzero(moved == code)
@@ -88,10 +93,17 @@ def _meetings(prints: np.ndarray, moved: np.ndarray, nodes: np.ndarray, flips: d
         variants.append((prints[own][:, None] ^ masks).ravel())
         owners.append(np.repeat(own, len(masks)))
     variants, owners = np.concatenate(variants), np.concatenate(owners)
-    order = np.argsort(variants, kind="stable")
+    if distance % 2:
+        order = np.lexsort((np.bitwise_count(prints[owners] ^ variants), variants))
+    else:
+        order = np.argsort(variants, kind="stable")
     variants, owners = variants[order], owners[order]
     same = np.flatnonzero(variants[1:] == variants[:-1])
-    pairs = np.unique(owners[same] * np.int64(len(prints)) + owners[same + 1])
+    partner = same
+    if distance % 2:
+        first = np.flatnonzero(np.concatenate([[True], variants[1:] != variants[:-1]]))
+        partner = first[np.searchsorted(first, same, side="right") - 1]
+    pairs = np.unique(owners[partner] * np.int64(len(prints)) + owners[same + 1])
     a, b = np.divmod(pairs, len(prints))
     near = np.bitwise_count(prints[a] ^ prints[b]) <= distance
     return spanning_links(nodes[a[near]], nodes[b[near]])
