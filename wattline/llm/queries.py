@@ -1,8 +1,8 @@
 """The corpus operators applied to stored tables with their production settings.
 
 Each function takes a session and the folder that holds ``documents.parquet``,
-``embeddings.parquet``, ``pages.parquet`` and ``labels.parquet``, reads its table whole and
-returns one row per input row (or piece).
+``embeddings.parquet``, ``pages.parquet``, ``labels.parquet`` and ``benchmark.parquet``, and
+reads its tables whole.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.llm import (
-    embeddings, exact_copies, hosts, mixing, packing, repeated_bytes, repeated_words, shards, simhash, toxicity)
+    compression, embeddings, exact_copies, hosts, mixing, packing, repeated_bytes, repeated_words, search, shards, simhash, toxicity)
 from wattline.llm.tables import prepare_text
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -86,3 +86,15 @@ def byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that repeat anywhere."""
     cut = repeated_bytes.without_repeated_strings(_table(spark, tables_dir, "documents"), length=400)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search.best_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document by a byte model and by word counts, learned from six sevenths of the ids."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = compression.text_scores(_table(spark, tables_dir, "documents"), learn=~held_out)
+    return scored.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
