@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from math import isclose, log10
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,3 +81,10 @@ def test_nothing_learned_and_no_documents(spark):
     got = {r["doc_id"]: r for r in compression.text_scores(docs, F.lit(False)).collect()}
     assert isclose(got[1]["score"], -3 * log10(256)) and isclose(got[2]["score"], -log10(256)) and got[1]["n_known"] == 0
     assert compression.text_scores(docs.where("false"), F.lit(True)).count() == 0
+
+
+def test_values_are_found_where_codes_collide():
+    codes = np.append(np.arange(-50, 3000) * 977, [2**63 - 1, -(2**63)])
+    values = compression.Values(codes, codes / 7)
+    asked = np.random.default_rng(1).permutation(np.tile(codes, 2))
+    assert (values.of(asked) == asked / 7).all()

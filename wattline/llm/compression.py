@@ -8,14 +8,13 @@ exclusion). With T occurrences of D different bytes left in a context, a byte se
 probability (2 n - 1) / 2 T and the escape D / 2 T. What no context knows is uniform.
 
 The trie grows with the corpus, so it is a table and never held in one place. Documents are dealt
-into blocks of a bounded size. A block lists the different context-and-byte strings its texts
-contain, the table is asked for those alone, and the answers come back as the block's dictionary,
-with which its documents are scored.
+into blocks of a bounded size. A block lists the different context-and-byte strings and words its
+texts contain, packed by hash bucket. The buckets add up all blocks' counts and answer each block
+with the values of what it lists; with this dictionary of its own the block's documents are scored.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,68 +28,90 @@ from wattline.plans.shipping import ship_by_value
 ship_by_value(__name__)
 
 # Bytes of text in a block, on average.
-BLOCK_BYTES = 1 << 25
-# Bytes whose contexts are listed at a time.
+BLOCK_BYTES = 1 << 24
+# Words or bytes whose codes are counted at a time.
 CHUNK = 1 << 20
 # No word contains it, so it can end every text.
 END = b"\n"
+_PACKED = "word boolean, bucket int, block int, codes binary, counts binary"
 
 
-def _words(text: str) -> list[bytes]:
-    """The text's words with A-Z lower-cased, then the end."""
-    return [*text.encode().lower().split(), END]
+def _codes(text: str, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """A text as numbers: of every byte, and its end, the byte with the ``order`` bytes before it; and of every word and the end."""
+    from xxhash import xxh3_64_intdigest
 
+    words = [*text.encode().lower().split(), END]
+    data = np.frombuffer(END * order + b" ".join(words[:-1]) + END, np.uint8).astype(np.int64)
+    strings = data[order:].copy()
+    for i in range(1, order + 1):
+        strings |= data[order - i : len(data) - i] << 8 * i
+    return strings, np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
-def _strings(words: list[bytes], order: int) -> Iterator[np.ndarray]:
-    """Of every byte of a text, and its end: the byte with the ``order`` bytes before it, as one number."""
-    data = np.frombuffer(END * order + b" ".join(words[:-1]) + END, np.uint8)
-    for at in range(0, len(data) - order, CHUNK):
-        part = data[at : at + CHUNK + order].astype(np.int64)
-        size, codes = len(part) - order, np.zeros(len(part) - order, np.int64)
-        for i in range(order + 1):
-            codes = codes << 8 | part[i : i + size]
-        yield codes
 
+def _tally(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Different codes and the sums of their counts."""
+    found, which = np.unique(np.concatenate(codes), return_inverse=True)
+    return found, np.bincount(which, np.concatenate(counts), len(found)).astype(np.int64)
 
-def _word_codes(words: list[bytes]) -> np.ndarray:
-    from xxhash import xxh3_64_intdigest
 
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
+class Tally:
+    """Codes with the number of times that texts to learn from use each, gathered in small parts."""
+
+    def __init__(self) -> None:
+        self._held, self._size, self._parts = {True: [], False: []}, 0, []
+
+    def add(self, codes: np.ndarray, learned: bool) -> None:
+        for at in range(0, len(codes), CHUNK):
+            self._held[learned].append(codes[at : at + CHUNK])
+            self._size += len(self._held[learned][-1])
+            if self._size >= CHUNK:
+                self._settle()
+
+    def _settle(self) -> None:
+        for learned, codes in self._held.items():
+            if codes:
+                found, counts = np.unique(np.concatenate(codes), return_counts=True)
+                self._parts.append((found, counts * learned))
+                codes.clear()
+        self._size = 0
+        if len(self._parts) > 16:
+            self._parts = [_tally(*zip(*self._parts))]
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        self._settle()
+        return _tally(*zip(*self._parts))
+
 
+class Values:
+    """Numbers by code, looked up many at a time; every code that is asked for must be there."""
 
-def _tally(parts: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Different numbers of ``parts`` and the sums of their counts."""
-    codes, which = np.unique(np.concatenate(parts), return_inverse=True)
-    return codes, np.bincount(which, np.concatenate(counts), len(codes)).astype(np.int64)
+    def __init__(self, codes: np.ndarray, values: np.ndarray) -> None:
+        bits = max(2, (2 * len(codes)).bit_length())
+        self._shift, self._last = np.uint64(64 - bits), (1 << bits) - 1
+        free = next(i for i in range(-1, -len(codes) - 2, -1) if not (codes == i).any())
+        self._codes, self._values = np.full(1 << bits, free, np.int64), np.zeros(1 << bits)
+        at = self._first(codes)
+        while len(codes):  # whoever finds the place taken moves on to the next
+            empty = self._codes[at] == free
+            self._codes[at[empty]] = codes[empty]
+            placed = self._codes[at] == codes
+            self._values[at[placed]] = values[placed]
+            codes, values, at = codes[~placed], values[~placed], at[~placed] + 1 & self._last
 
+    def _first(self, codes: np.ndarray) -> np.ndarray:
+        return (codes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self._shift).astype(np.int64)
 
-def _listed(texts: pd.Series, learn: pd.Series, order: int) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
-    """A block's words and context strings with how often the documents to learn from use each."""
-    known, seen = Counter(), set()
-    codes, counts, held, size = [], [], {True: [], False: []}, 0
+    def of(self, codes: np.ndarray) -> np.ndarray:
+        at = self._first(codes)
+        wrong = np.flatnonzero(self._codes[at] != codes)
+        while len(wrong):
+            at[wrong] = at[wrong] + 1 & self._last
+            wrong = wrong[self._codes[at[wrong]] != codes[wrong]]
+        return self._values[at]
 
-    def settle():
-        nonlocal size
-        for learned, parts in held.items():
-            if parts:
-                found, n = np.unique(np.concatenate(parts), return_counts=True)
-                codes.append(found)
-                counts.append(n if learned else np.zeros(len(n), np.int64))
-                parts.clear()
-        size = 0
 
-    for text, learned in zip(texts, learn):
-        words = _words(text)
-        (known if learned else seen).update(words)
-        for part in _strings(words, order):
-            held[bool(learned)].append(part)
-            size += len(part)
-            if size >= CHUNK:
-                settle()
-    settle()
-    yield False, *_tally(codes, counts)
-    others = list(seen.difference(known))
-    yield True, np.append(_word_codes(list(known)), _word_codes(others)), np.array([*known.values(), *[0] * len(others)], np.int64)
+def _unpacked(column: pd.Series, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column), kind)
 
 
 def byte_scores(strings: DataFrame, order: int) -> DataFrame:
@@ -147,42 +168,53 @@ def text_scores(docs: DataFrame, learn: Column, order: int = 5) -> DataFrame:
     64-bit hashes.
     """
     text = filled()
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    block = F.pmod(F.xxhash64("doc_id", text), F.lit(size // BLOCK_BYTES + 1)).cast("int")
+    blocks = (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // BLOCK_BYTES + 1
     dealt = docs.select(
-        block.alias("block"), F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"),
-        F.coalesce(learn, F.lit(False)).alias("learned"))
+        F.pmod(F.xxhash64("doc_id", text), F.lit(blocks)).cast("int").alias("block"), F.col("doc_id").cast("long").alias("doc_id"),
+        text.alias("text"), F.coalesce(learn, F.lit(False)).alias("learned"))
 
     def listed(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.concat(pd.DataFrame({"block": rows["block"].iloc[0], "word": word, "code": codes, "n": counts})
-                         for word, codes, counts in _listed(rows["text"], rows["learned"], order))
-
-    needed = write_once(dealt.groupBy("block").applyInPandas(listed, "block int, word boolean, code long, n long"), "contexts")
-    totals = needed.groupBy("word", "code").agg(F.sum("n").alias("n"))
-    words = write_once(totals.where("word").select("code", "n"), "contexts")
-    tokens, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    strings = write_once(totals.where("not word").select("code", "n"), "contexts")
-    answers = words.select(F.lit(True).alias("word"), "code", F.log10((F.col("n") + 1) / F.lit(tokens + different + 1)).alias("score"), (
-        F.col("n") > 0).alias("known")).union(byte_scores(strings, order).select(F.lit(False), "code", "score", F.lit(True)))
-    answered = needed.select("block", "word", "code").join(answers, ["word", "code"])
+        tallies, packed = (Tally(), Tally()), []
+        for text, learned in zip(rows["text"], rows["learned"]):
+            for tally, codes in zip(tallies, _codes(text, order)):
+                tally.add(codes, bool(learned))
+        for word, tally in enumerate(tallies):
+            codes, counts = tally.total()
+            bucket = codes.view(np.uint64) * np.uint64(0xD6E8FEB86659FD93) % np.uint64(blocks)
+            by_bucket = np.argsort(bucket, kind="stable")
+            buckets, first = np.unique(bucket[by_bucket], return_index=True)
+            for b, own in zip(buckets.tolist(), np.split(by_bucket, first[1:])):
+                packed.append((bool(word), b, rows["block"].iloc[0], codes[own].tobytes(), counts[own].tobytes()))
+        return pd.DataFrame(packed, columns=["word", "bucket", "block", "codes", "counts"])
+
+    def added(rows: pd.DataFrame) -> pd.DataFrame:
+        codes, counts = _tally([_unpacked(rows["codes"], np.int64)], [_unpacked(rows["counts"], np.int64)])
+        return pd.DataFrame({"word": rows["word"].iloc[0], "bucket": rows["bucket"].iloc[0], "code": codes, "n": counts})
+
+    needed = write_once(dealt.groupBy("block").applyInPandas(listed, _PACKED), "contexts")
+    totals = write_once(needed.groupBy("word", "bucket").applyInPandas(added, "word boolean, bucket int, code long, n long"), "contexts")
+    tokens, different = totals.where("word").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    strings = totals.where("not word")
+    values = totals.where("word").select("word", "bucket", "code", F.col("n").cast("double").alias("value")).union(
+        strings.join(byte_scores(strings, order), "code").select("word", "bucket", "code", "score"))
+
+    def answered(rows: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
+        known = Values(values["code"].to_numpy(np.int64), values["value"].to_numpy())
+        return rows.assign(counts=[known.of(np.frombuffer(codes, np.int64)).tobytes() for codes in rows["codes"]])
+
+    answers = needed.groupBy("word", "bucket").cogroup(values.groupBy("word", "bucket")).applyInPandas(answered, _PACKED)
 
     def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        answers = answers.sort_values("code")
-        bytes_, words_ = answers[~answers["word"]], answers[answers["word"]]
-        codes, values = bytes_["code"].to_numpy(), bytes_["score"].to_numpy()
-        word_codes, word_values = words_["code"].to_numpy(), words_["score"].to_numpy()
-        word_known = words_["known"].to_numpy()
-        place: dict[bytes, int] = {}
+        scores, uses = (Values(_unpacked(a["codes"], np.int64), _unpacked(a["counts"], np.float64))
+                        for a in (answers[~answers["word"]], answers[answers["word"]]))
         out = []
         for text in rows["text"]:
-            words = _words(text)
-            new = list(set(words).difference(place))
-            place.update(zip(new, np.searchsorted(word_codes, _word_codes(new)).tolist()))
-            at = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
-            total = sum(float(values[np.searchsorted(codes, part)].sum()) for part in _strings(words, order))
-            out.append((len(words), int(word_known[at].sum()), tokens, float(word_values[at].sum()), total))
+            strings, words = _codes(text, order)
+            n = uses.of(words)
+            total = sum(float(scores.of(strings[at : at + CHUNK]).sum()) for at in range(0, len(strings), CHUNK))
+            out.append((len(n), np.count_nonzero(n), tokens, float(np.log10((n + 1) / (tokens + different + 1)).sum()), total))
         out = pd.DataFrame(out, columns=["n_tokens", "n_known", "train_tokens", "base_score", "score"])
         return out.assign(doc_id=rows["doc_id"].astype("Int64").array, learned=rows["learned"].array)
 
-    return dealt.groupBy("block").cogroup(answered.groupBy("block")).applyInPandas(
+    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         score, "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
