@@ -10,23 +10,22 @@ a document is a short list of spans, each holding the windows of one anchor.
 
 1. Spans with equal content repeat whole, and so do all their windows.
 2. Windows can otherwise only repeat where one anchor has spans of different content: around
-   the ends of shared passages. Only there is every window hashed and compared, once for each
-   distinct span, with the windows of the same anchor.
+   the ends of shared passages. Only there is every window hashed, once for each distinct span.
 3. All windows of a span contain its anchor, so those that repeat cover one interval.
 
-Only hashes, positions and counts are shuffled by content. Equal spans are aggregated before the
-shuffle. Windows are compared in memory only for anchors with few different spans. Those of the
-others, such as the edges of a passage that stands in many surroundings, are counted by hash with
-partial sums, and the repeated hashes are joined back to their spans, so memory does not grow with
-the number of a passage's occurrences.
+Only hashes, positions and counts are shuffled by content, and equal spans are aggregated before the
+shuffle. Window hashes travel packed: a block of spans lists its different hashes by hash bucket, and
+each bucket answers every block with those that occur elsewhere too. A passage that stands in many
+surroundings is thus listed once a block, and no task's memory grows with the number of its occurrences.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,10 +37,9 @@ ship_by_value(__name__)
 Units = Callable[[list[str]], Iterator[np.ndarray]]
 # Units that are hashed at a time; a longer text is worked through in overlapping parts.
 CHUNK = 1 << 20
-# Windows that are compared in one group, and the most different spans of one anchor that are compared there.
-GROUP_WINDOWS = 100_000
-GROUP_SPANS = 100
-_PRINTS = {"anchor": "long", "id": "long", "version": "long", "start": "int", "copies": "long", "common": "boolean", "prints": "binary"}
+# Windows whose hashes are compared in one bucket, on average.
+GROUP_WINDOWS = 4_000_000
+_PRINTS = {"block": "long", "id": "long", "version": "long", "start": "int", "copies": "long", "prints": "binary"}
 _BASE = 0x9E3779B97F4A7C15
 _PLACE = np.uint64((1 << 24) - 1)
 
@@ -138,13 +136,59 @@ def _parts(texts: list[str], units: Units, length: int) -> Iterator[tuple[np.nda
         yield joined()
 
 
-def _window_keys(spans: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of every window of ``spans``: a hash of its content and anchor, the row of its span, and its place there."""
-    counts = spans["prints"].map(len).to_numpy(np.int64) // 8
-    row = np.repeat(np.arange(len(spans)), counts)
-    prints = np.frombuffer(b"".join(spans["prints"]), np.uint64)
-    keys = _mix(prints ^ _mix(spans["anchor"].to_numpy(np.int64).view(np.uint64))[row])
-    return keys, row, np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+def _unpacked(packed: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of several rows one after another, and the row of each."""
+    packed = list(packed)
+    return np.frombuffer(b"".join(packed), np.uint64), np.repeat(np.arange(len(packed)), [len(p) // 8 for p in packed])
+
+
+def _hashes_by_bucket(buckets: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Each block's different window hashes: those of one window (``once``) and of several (``again``)."""
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for block, spans in batch.groupby("block"):
+                keys, row = _unpacked(spans["prints"])
+                keys, which = np.unique(keys, return_inverse=True)
+                several = np.bincount(which, spans["copies"].to_numpy(np.int64)[row], len(keys)) > 1
+                bucket = _mix(keys) % np.uint64(buckets)
+                order = np.argsort(bucket, kind="stable")
+                found, first = np.unique(bucket[order], return_index=True)
+                for name, own in zip(found.tolist(), np.split(order, first[1:])):
+                    rows.append((block, name, keys[own[~several[own]]].tobytes(), keys[own[several[own]]].tobytes()))
+            yield pd.DataFrame(rows, columns=["block", "bucket", "once", "again"])
+
+    return listed
+
+
+def _repeated_hashes(group: pd.DataFrame) -> pd.DataFrame:
+    """Of each block's hashes in one bucket, those that belong to more than one window of the corpus."""
+    once, row = _unpacked(group["once"])
+    again, _ = _unpacked(group["again"])
+    _, which = np.unique(np.concatenate([once, again]), return_inverse=True)
+    count = np.bincount(which)
+    count[which[len(once) :]] += 1
+    repeated = count[which[: len(once)]] > 1
+    ends = np.cumsum(np.bincount(row[repeated], minlength=len(group)))[:-1]
+    found = [part.tobytes() + more for part, more in zip(np.split(once[repeated], ends), group["again"])]
+    return pd.DataFrame({"block": group["block"], "repeated": found})
+
+
+def _repeated_parts(length: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """The interval that the repeated windows of each span of a block cover."""
+
+    def parts(spans: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        keys, row = _unpacked(spans["prints"])
+        again = np.flatnonzero(np.isin(keys, _unpacked(answers["repeated"])[0]))
+        offset = again - np.searchsorted(row, row[again])
+        found = pd.DataFrame({"row": row[again], "offset": offset}).groupby("row")["offset"].agg(["min", "max"])
+        own = spans.iloc[found.index][["id", "version", "start"]].reset_index(drop=True)
+        return pd.DataFrame({
+            "id": own["id"], "version": own["version"], "start": own["start"] + found["min"].to_numpy(),
+            "end": own["start"] + found["max"].to_numpy() + length})
+
+    return parts
 
 
 def _signed(x: np.ndarray) -> np.ndarray:
@@ -169,63 +213,49 @@ def repeated_intervals(docs: DataFrame, units: Units, length: int) -> DataFrame:
                     "content": _signed(content), "start": start + place[start], "windows": count})
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
             rows, held = [], 0
             for row, numbers in zip(batch.itertuples(), units(batch["text"].to_list())):
-                wanted = sorted((w["start"], w["windows"], w["anchor"], w["copies"], w["common"]) for w in row.spans)
+                wanted = sorted((w["start"], w["windows"], w["anchor"], w["copies"]) for w in row.spans)
                 while wanted:
                     base = wanted[0][0]
                     near = [w for w in wanted if w[0] + w[1] - base <= CHUNK]
                     wanted = wanted[len(near) :]
                     hashes = Hashes(numbers[base : near[-1][0] + near[-1][1] + length])
-                    for start, count, anchor, copies, common in near:
+                    for start, count, anchor, copies in near:
                         prints = hashes.of(np.arange(count) + (start - base), length)
-                        rows.append((anchor, row.id, row.version, start, copies, common, prints.tobytes()))
+                        prints = _mix(prints ^ _mix(np.array([anchor]).view(np.uint64)))
+                        rows.append((block, row.id, row.version, start, copies, prints.tobytes()))
                         held += count
                     if held > CHUNK:
                         yield pd.DataFrame(rows, columns=list(_PRINTS))
-                        rows, held = [], 0
+                        rows, held, block = [], 0, block + 1
             yield pd.DataFrame(rows, columns=list(_PRINTS))
-
-    def recurring(group: pd.DataFrame) -> pd.DataFrame:
-        keys, row, offsets = _window_keys(group)
-        _, which = np.unique(keys, return_inverse=True)
-        copies = group["copies"].to_numpy(np.int64)
-        again = np.flatnonzero((np.bincount(which, copies[row])[which] > 1) & (copies[row] == 1))
-        found = pd.DataFrame({"row": row[again], "offset": offsets[again]}).groupby("row")["offset"].agg(["min", "max"])
-        spans = group.iloc[found.index][["id", "version", "start"]].reset_index(drop=True)
-        return spans.assign(low=spans["start"] + found["min"].to_numpy(), high=spans["start"] + found["max"].to_numpy() + length)
-
-    def single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keys, row, offsets = _window_keys(batch)
-            yield batch[["id", "version", "start", "copies"]].iloc[row].assign(window=_signed(keys), place=offsets)
+            block += 1
 
     found = write_once(docs.mapInPandas(
         spans, "id long, version long, anchor long, content long, start int, windows int"), "spans")
-    repeated = found.groupBy("anchor").count().where("count > 1")
+    # Written first, so that the join can split an anchor that many texts share.
+    repeated = write_once(found.groupBy("anchor").count().where("count > 1").select("anchor"), "spans")
     found = write_once(found.join(repeated, "anchor", "left_semi"), "spans")
     one = [F.first(c).alias(c) for c in ("id", "version", "start", "windows")]
     shared = write_once(found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), *one), "spans")
-    variety = shared.groupBy("anchor").agg(F.count(F.lit(1)).alias("variety")).where("variety > 1")
+    varied = write_once(shared.groupBy("anchor").count().where("count > 1").select("anchor"), "spans")
 
     whole = found.join(shared.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi").select(
         "id", "version", "start", (F.col("start") + F.col("windows") - 1 + length).alias("end"))
 
-    open_spans = write_once(shared.join(variety, "anchor").withColumn("common", F.col("variety") > GROUP_SPANS), "spans")
-    groups = (open_spans.where("not common").agg(F.sum("windows")).first()[0] or 0) // GROUP_WINDOWS + 1
-    wanted = open_spans.groupBy("id", "version").agg(
-        F.collect_list(F.struct("start", "windows", "anchor", "copies", "common")).alias("spans"))
+    open_spans = write_once(shared.join(varied, "anchor", "left_semi"), "spans")
+    buckets = (open_spans.agg(F.sum("windows")).first()[0] or 0) // GROUP_WINDOWS + 1
+    wanted = open_spans.groupBy("id", "version").agg(F.collect_list(F.struct("start", "windows", "anchor", "copies")).alias("spans"))
     hashed = write_once(docs.join(wanted, ["id", "version"]).mapInPandas(windows, ", ".join(f"{c} {t}" for c, t in _PRINTS.items())), "spans")
-    edges = hashed.where("not common").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups))).applyInPandas(
-        recurring, "id long, version long, start int, low int, high int")
-
-    singles = hashed.where("common").mapInPandas(single, "id long, version long, start int, copies long, window long, place int")
-    again = singles.groupBy("window").agg(F.sum("copies").alias("copies")).where("copies > 1").select("window")
-    common = singles.where("copies = 1").join(again, "window", "left_semi").groupBy("id", "version", "start").agg(
-        (F.col("start") + F.min("place")).alias("low"), (F.col("start") + F.max("place") + length).alias("high"))
-    return whole.union(edges.select("id", "version", "low", "high")).union(common.select("id", "version", "low", "high")).groupBy("id", "version").agg(
-        F.collect_list(F.struct("start", "end")).alias("removed"))
+    listed = hashed.mapInPandas(_hashes_by_bucket(buckets), "block long, bucket long, once binary, again binary")
+    answers = listed.groupBy("bucket").applyInPandas(_repeated_hashes, "block long, repeated binary")
+    # Spans with copies are whole already.
+    edges = hashed.where("copies = 1").groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
+        _repeated_parts(length), "id long, version long, start int, end int")
+    return whole.union(edges).groupBy("id", "version").agg(F.collect_list(F.struct("start", "end")).alias("removed"))
 
 
 def covered(intervals: list) -> list[tuple[int, int]]:
