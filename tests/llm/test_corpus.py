@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -169,7 +170,7 @@ def test_packing(docs, rows):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    pieces = packing.pack(packing.token_pieces(docs, queries.tokenizer_ranks(), capacity=512), 512).collect()
+    pieces = packing.pack(packing.token_pieces(docs, *queries.tokenizer_files(), capacity=512), 512).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         by_doc[p["doc_id"]].append(p)
@@ -189,13 +190,22 @@ def test_packing(docs, rows):
 
 
 def test_words_encode_like_whole_texts():
-    encoder = packing.Encoder(queries.tokenizer_ranks())
+    encoder = packing.Encoder(*queries.tokenizer_files())
     rnd = random.Random(2)
     for _ in range(3000):
         text = "".join(rnd.choices([" ", "  ", "\n", " ", "a", "é", "don't", "7", "!", "\t"], k=rnd.randint(0, 9)))
         assert encoder.encode(text) == encoder._ids(text), repr(text)
 
 
+def test_added_tokens_are_tokens_by_themselves():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder = packing.Encoder(*queries.tokenizer_files())
+    for text in ("<|endoftext|>", "a  <|endoftext|> b<|endoftext|><|endoftext|>", "<|endoftext|", "x <|endoftext|>\n"):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_source_mix(docs, rows):
     got = mixing.mix_sources(docs, block=4).collect()
     again = mixing.mix_sources(docs.repartition(5), block=4).collect()
@@ -276,6 +286,30 @@ def test_every_host_that_links_to_a_blocked_one_is_blocked(spark, linkers):
     assert {r["page_id"]: r["verdict"] for r in got} == {i: "allow" if i == 1 else "block" for i in range(linkers + 2)}
 
 
+def test_long_runs_of_letters_are_read_once():
+    started = time.process_time()
+    for run in ("a" * 1_000_000, "é1" * 500_000, "1" * 1_000_000, "a" + "1" * 1_000_000):
+        toxicity.text_features(run, defaultdict(float))
+    assert time.process_time() - started < 8
+    slow, rnd = re.compile(r"[^\W\d_]+[\d@$!*]+[^\W\d_]+"), random.Random(1)
+    for _ in range(3000):
+        text = "".join(rnd.choices("ab1@_ é", k=12))
+        assert slow.findall(text) == toxicity._OBFUSCATED.findall(text)
+
+
+def test_no_text_is_lost_with_a_repeated_id(spark):
+    long = "one two three four five six seven"
+    rows = [(3, long), (7, long), (7, "a text of its own"), (7, "a text of its own"), (None, long), (None, "and another"), (8, "")]
+    schema = "doc_id long, text string, source string, _cut int, _copies int, _id int, _version int, version int, row int"
+    table = spark.createDataFrame([(*r, "s", 1, 2, 3, 4, 5, 6) for r in rows], schema)
+    for stage in (exact_copies.without_copies, simhash.without_near_copies, lambda t: mixing.mixed_documents(t, block=1)):
+        kept = stage(table)
+        assert kept.columns == table.columns
+        texts = Counter((r["doc_id"], r["text"]) for r in kept.collect())
+        assert {text for _, text in texts} >= {long, "a text of its own", "and another"}
+        assert ((7, long) in texts) == (stage.__name__ == "<lambda>")
+
+
 def test_late_insults_count_as_addressed_to_the_reader():
     text = "fool a b c d e " * 1000 + "You, fool " * 1000  # a made-up text
     assert toxicity.text_features(text, defaultdict(float, fool=1.0))[5] == 0.5
@@ -307,7 +341,7 @@ def test_empty_tables(spark, docs):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     for empty in (
         exact_copies.copy_groups(none), simhash.near_fingerprints(simhash.fingerprints(none)), mixing.mix_sources(none),
-        shards.kd_shards(none, ["source"], shards=8), packing.pack(packing.token_pieces(none, queries.tokenizer_ranks())),
+        shards.kd_shards(none, ["source"], shards=8), packing.pack(packing.token_pieces(none, *queries.tokenizer_files())),
         repeated_words.without_repeated_passages(none), repeated_bytes.without_repeated_strings(none),
         embeddings.near_vectors(vectors), hosts.judge_pages(pages, queries.URL_RULES), toxicity.toxicity_scorer(none, labels)(none),
     ):

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.llm.tables import SPACES, filled, write_once
+from wattline.llm.tables import SPACES, filled, without_rows, write_once
 
 
 def _best(rows: DataFrame) -> DataFrame:
@@ -32,9 +32,13 @@ def copy_groups(docs: DataFrame, support: float = 0.001) -> DataFrame:
     NULL text equals empty text. A row without an id is kept only if its whole group has
     none. Rows that repeat an id and its text are the same document and share its fate.
     """
+    return _grouped(docs, support).drop("version")
+
+
+def _grouped(docs: DataFrame, support: float) -> DataFrame:
     text = filled()
     keys = write_once(docs.select(
-        "doc_id",
+        "doc_id", F.xxhash64(text).alias("version"),
         F.char_length(text).alias("length"),
         F.sha2(F.regexp_replace(text, SPACES, "").cast("binary"), 256).alias("text_sha256"),
     ), "exact_copies")
@@ -45,10 +49,12 @@ def copy_groups(docs: DataFrame, support: float = 0.001) -> DataFrame:
     others = keys.join(F.broadcast(heavy), "text_sha256", "left_anti")
     found = settled.unionByName(others.join(_best(others), "text_sha256"))
     return found.select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+        "doc_id", "version", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def without_copies(docs: DataFrame, support: float = 0.001) -> DataFrame:
-    """The documents that stay, with all their columns. Rows without an id always stay."""
-    dropped = copy_groups(docs, support).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The documents that stay, with all their columns. Rows without an id always stay.
+
+    What goes is named by id and text, so another text under the same id is not lost with it.
+    """
+    return without_rows(docs, _grouped(docs, support).where("not kept"))

@@ -10,6 +10,7 @@ each of which knows how many words of the source come before it.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -105,30 +106,25 @@ def mix_sources(
     return drawn.select("row" if whole_rows else "doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
 
 
-def _first_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Cut every text after its first ``_cut`` words."""
+def _first_words(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    """Every text up to the end of the given number of words."""
     import re
 
-    for b in batches:
-        texts = []
-        for text, n in zip(b["text"], b["_cut"]):
-            for i, m in enumerate(re.finditer(WORD, text), 1):
-                if i == n:
-                    text = text[: m.end()]
-                    break
-            texts.append(text)
-        yield b.assign(text=texts)
+    for texts, counts in batches:
+        ends = [next(islice(re.finditer(WORD, text), n - 1, None)).end() for text, n in zip(texts, counts)]
+        yield pd.Series([text[:end] for text, end in zip(texts, ends)])
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself, with the columns of ``docs``: each document as often as it is taken whole,
     and the first words of those taken in part. Documents without words are left out."""
+    # The caller's row stays in a struct of its own, whatever its columns are called.
     taken = mix_sources(docs, whole_rows=True, **options).where("taken > 0").select(
-        "row.*",
-        F.floor(F.col("taken") / F.col("size")).cast("int").alias("_copies"),
-        (F.col("taken") % F.col("size")).cast("int").alias("_cut"))
-    whole = taken.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    cut = taken.where("_cut > 0").mapInPandas(_first_words, taken.schema)
+        "row", F.expr("cast(taken div size as int)").alias("copies"), (F.col("taken") % F.col("size")).cast("int").alias("rest"))
+    whole = taken.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    text = F.pandas_udf(_first_words, "string").asNondeterministic()(F.col("row.text"), F.col("rest"))
+    cut = taken.where("rest > 0").select("row", text.alias("text"))
+    row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return whole.select(*docs.columns).unionByName(cut.select(*docs.columns))
+        row = row.withField("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return whole.union(cut.select(row.alias("row")).select("row.*"))

@@ -34,10 +34,11 @@ class Encoder:
     """Token ids as little-endian unsigned 32-bit integers.
 
     A split at spaces cuts a text only where the tokenizer does too, so the ids of each
-    word are worked out once and remembered; at most ``_WORDS_KEPT`` words are held.
+    word are worked out once and remembered; at most ``_WORDS_KEPT`` words are held. Where a
+    string of ``added`` stands in a text, it is cut and gets that string's id.
     """
 
-    def __init__(self, ranks: str) -> None:
+    def __init__(self, ranks: str, added: dict[str, int] | None = None) -> None:
         import tiktoken
 
         pairs = (line.split() for line in ranks.splitlines() if line)
@@ -45,11 +46,15 @@ class Encoder:
             "ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={},
         ).encode_ordinary
         self._known: dict[str, bytes] = {}
+        self._added = {text: np.array([i], "<u4").tobytes() for text, i in (added or {}).items()}
+        self._cuts = re.compile("(%s)" % "|".join(map(re.escape, self._added)) if self._added else r"(?!)")
 
     def _ids(self, text: str) -> bytes:
         return np.array(self._encode(text), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
+        if self._cuts.search(text):
+            return b"".join(self._added.get(part) or self.encode(part) for part in self._cuts.split(text) if part)
         if _LOOSE_SPACE.search(text):
             return self._ids(text)
         first, *words = text.split(" ")
@@ -61,12 +66,14 @@ class Encoder:
         return self._ids(first) + b"".join(map(known.__getitem__, words))
 
 
-def token_pieces(docs: DataFrame, ranks: str, capacity: int = 2048, end: int = 0) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, ranks: str, added: dict[str, int] | None = None, capacity: int = 2048, end: int = 0
+) -> DataFrame:
     """Tokenise every document and cut those longer than ``capacity``.
 
-    ``ranks`` is the tokenizer's vocabulary file as text (base64 token and rank per line). A
-    document is its ids, then ``end``; NULL text counts as empty. Strings of special tokens
-    are ordinary text. When a document is cut, all pieces but the first are full. Output:
+    ``ranks`` is the tokenizer's vocabulary file as text (base64 token and rank per line), ``added`` has
+    the ids of strings that are tokens by themselves. A document is its ids, then ``end``; NULL text counts as
+    empty. When a document is cut, all pieces but the first are full. Output:
     ``doc_id``, ``piece`` (from 0), ``start`` (ids before it), ``length``, ``ids`` (binary,
     little-endian unsigned 32-bit).
     """
@@ -74,7 +81,7 @@ def token_pieces(docs: DataFrame, ranks: str, capacity: int = 2048, end: int = 0
     last = np.array([end], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(shared.value)
+        encoder = Encoder(shared.value, added)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):

@@ -7,6 +7,7 @@ reads its tables whole.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,11 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return prepare_text(spark).read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def tokenizer_ranks() -> str:
-    """The byte-level vocabulary from the folder that TOKENIZER_DIR names."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")) as f:
-        return f.read()
+def tokenizer_files() -> tuple[str, dict[str, int]]:
+    """The byte-level vocabulary from the folder that TOKENIZER_DIR names, and the ids of its added tokens."""
+    name = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    with open(f"{name}.tiktoken") as ranks, open(f"{name}.json") as tokenizer:
+        return ranks.read(), {t["content"]: t["id"] for t in json.load(tokenizer)["added_tokens"]}
 
 
 def mix_of_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +52,7 @@ def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document piece in sequences of at most 2048 tokens."""
-    pieces = packing.token_pieces(_table(spark, tables_dir, "documents"), tokenizer_ranks())
+    pieces = packing.token_pieces(_table(spark, tables_dir, "documents"), *tokenizer_files())
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -63,7 +65,7 @@ def metadata_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and its group within 4 differing bits."""
     prints = simhash.fingerprints(_table(spark, tables_dir, "documents"), shingle=4)
-    return simhash.near_fingerprints(prints, distance=4).withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return simhash.near_fingerprints(prints, distance=4).drop("version").withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def exact_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.llm.components import component_of, spanning_links
-from wattline.llm.tables import write_once
+from wattline.llm.tables import filled, without_rows, write_once
 from wattline.plans.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -55,15 +55,15 @@ def fingerprint(text: str, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (signed 64-bit) of every document; NULL text counts as empty."""
+    """``doc_id``, ``version`` (a hash of the text) and ``fingerprint`` (signed 64-bit) of every document; NULL text counts as empty."""
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             prints = np.array([fingerprint(t or "", shingle) for t in b["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"doc_id": b["doc_id"].astype("Int64"), "fingerprint": prints.view(np.int64)})
+            yield pd.DataFrame({"doc_id": b["doc_id"].astype("Int64"), "version": b["version"], "fingerprint": prints.view(np.int64)})
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        hashed, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(filled()).alias("version"), "text").mapInPandas(
+        hashed, "doc_id long, version long, fingerprint long")
 
 
 def _flips(radius: int, code_bits: int) -> dict[int, np.ndarray]:
@@ -79,14 +79,14 @@ def _flips(radius: int, code_bits: int) -> dict[int, np.ndarray]:
     return {code: np.array(masks, dtype=np.uint64) for code, masks in by_code.items()}
 
 
-def _meetings(prints: np.ndarray, moved: np.ndarray, nodes: np.ndarray, flips: dict, distance: int):
+def _meetings(nodes: np.ndarray, moved: np.ndarray, flips: dict, distance: int):
     """Verified links between the fingerprints that share a variant in one cell.
 
     With an even distance all that share a variant are near each other, so neighbours in its list
     are linked. With an odd one only those closer to the variant than the radius are near all
     others, so the closest is linked to each.
     """
-    variants, owners = [], []
+    prints, variants, owners = nodes.view(np.uint64), [], []
     for code in np.unique(moved):
         own = np.flatnonzero(moved == code)
         masks = flips[int(code)]
@@ -110,34 +110,39 @@ def _meetings(prints: np.ndarray, moved: np.ndarray, nodes: np.ndarray, flips: d
 
 
 def near_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` of every row of ``prints``.
+    """Every row of ``prints``, which has ``doc_id`` and ``fingerprint``, with its ``component_id``.
 
     Fingerprints at most ``distance`` bits apart are linked, whatever the number of partners;
     ``component_id`` is the smallest id reachable by links, its own included. Equal fingerprints
-    are compared once. Rows without an id take part as copies but never name a component.
+    are compared once. Rows without an id take part but never name a component; one of such rows alone has
+    none. Rows that repeat an id may belong to different components.
     """
     prints = write_once(prints, "simhash")
-    classes = write_once(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "simhash")
+    classes = write_once(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "simhash")
     radius = (distance + 1) // 2
     each = sum(comb(BITS, r) for r in range(radius + 1))
     code_bits = max(2, min(32, (classes.count() * each // CELL_VARIANTS).bit_length()))
     flips = _flips(radius, code_bits)
     every = [np.array([sum(1 << i for i in range(j, BITS, code_bits))], np.uint64).view(np.int64)[0] for j in range(code_bits)]
     code = sum(F.shiftleft(F.bit_count(F.col("fingerprint").bitwiseAND(F.lit(int(m)))) % 2, j) for j, m in enumerate(every))
-    sent = classes.where("node is not null").select("node", "fingerprint", F.explode(F.array(*map(F.lit, flips))).alias("moved"))
+    sent = classes.select("fingerprint", F.explode(F.array(*map(F.lit, flips))).alias("moved"))
     sent = sent.withColumn("cell", code.bitwiseXOR(F.col("moved")))
 
     def meet(cell: pd.DataFrame) -> pd.DataFrame:
-        a, b = _meetings(cell["fingerprint"].to_numpy(np.int64).view(np.uint64), cell["moved"].to_numpy(),
-                         cell["node"].to_numpy(np.int64), flips, distance)
+        a, b = _meetings(cell["fingerprint"].to_numpy(np.int64), cell["moved"].to_numpy(), flips, distance)
         return pd.DataFrame({"a": a, "b": b})
 
     component = component_of(sent.groupBy("cell").applyInPandas(meet, "a long, b long"))
-    named = classes.join(component, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    linked = write_once(classes.join(component, F.col("fingerprint") == F.col("node")).select("fingerprint", "component", "first"), "simhash")
+    firsts = linked.groupBy("component").agg(F.min("first").alias("least"))
+    named = classes.join(linked.join(firsts, "component").select("fingerprint", "least"), "fingerprint", "left").select(
+        "fingerprint", F.coalesce("least", "first").alias("component_id"))
+    return prints.join(named, "fingerprint").select(*prints.columns, "component_id")
 
 
 def without_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id. Rows without an id always stay."""
-    dropped = near_fingerprints(fingerprints(docs, shingle), distance).where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each near-duplicate group, the one with the smallest id. Rows without an id always stay.
+
+    What goes is named by id and text, so another text under the same id is not lost with it.
+    """
+    return without_rows(docs, near_fingerprints(fingerprints(docs, shingle), distance).where("doc_id != component_id"))

@@ -61,3 +61,10 @@ def number_within(df: DataFrame, group: str, order: list[str], rows: int, out: s
 def filled(text: str | Column = "text") -> Column:
     """The text, with NULL read as empty."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` and ``version``, the hash of their text, ``dropped`` names."""
+    # The caller's row stays in a struct of its own, whatever its columns are called.
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(filled()).alias("version"))
+    return rows.join(dropped.select("doc_id", "version"), ["doc_id", "version"], "left_anti").select("row.*")

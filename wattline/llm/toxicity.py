@@ -33,7 +33,8 @@ SECOND_PERSON = frozenset(
 # Digits and signs that stand in for letters, and the letters they stand for.
 STAND_INS = str.maketrans("013457@$!", "oleastasi")
 STEMS = range(4, 9)
-_OBFUSCATED = re.compile(r"[^\W\d_]+[\d@$!*]+[^\W\d_]+")
+# A match starts where letters start and takes all of them, so that a long run of letters is read once.
+_OBFUSCATED = re.compile(r"(?<![^\W\d_])[^\W\d_]++[\d@$!*]+[^\W\d_]+")
 _EDGES = ".,;:!?\"'()[]*_-"
 _WORDS_KEPT = 200_000
 
@@ -111,7 +112,7 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_00
     """Learn from labelled documents; the result adds ``toxicity`` (0 to 1) to a table with ``text``.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; NULL is ignored). At most ``sample_rows``
-    labelled documents are used, chosen by a hash of their id. Nothing but the text is read for
+    labelled documents are used, chosen by a hash of their id; a label that is repeated counts again. Nothing but the text is read for
     a score; NULL text scores like empty text. If the labels hold one class only, or none, every
     score is the share of toxic labels (0 without labels).
     """
