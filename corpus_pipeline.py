@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.llm import exact_copies, mixing, packing, simhash, toxicity
-from wattline.llm.queries import tokenizer_ranks
+from wattline.llm.queries import tokenizer_files
 from wattline.llm.tables import prepare_text, write_once
 
 
@@ -43,7 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token pieces with their ids and their place in sequences of at most 2048 tokens."""
     prepare_text(spark)
-    return packing.pack(packing.token_pieces(docs, tokenizer_ranks()))
+    return packing.pack(packing.token_pieces(docs, *tokenizer_files()))
 
 
 STAGES = [
