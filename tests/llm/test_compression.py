@@ -66,7 +66,7 @@ def test_text_scores(spark, texts, monkeypatch):
         tokens, data = _tokens(text), _bytes(text)
         score = sum(log10(_probability(seen, data[i - ORDER : i], data[i])) for i in range(ORDER, len(data)))
         base = sum(log10((known[w] + 1) / (total + len(known) + 1)) for w in tokens)
-        assert isclose(r["score"], score, rel_tol=1e-9) and isclose(r["base_score"], base, rel_tol=1e-9)
+        assert isclose(r["score"], score, rel_tol=1e-6) and isclose(r["base_score"], base, rel_tol=1e-9)
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(tokens), sum(w in known for w in tokens), total)
 
 
@@ -79,7 +79,7 @@ def test_probabilities_add_up():
 def test_nothing_learned_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "ab"), (2, None)], "doc_id long, text string")
     got = {r["doc_id"]: r for r in compression.text_scores(docs, F.lit(False)).collect()}
-    assert isclose(got[1]["score"], -3 * log10(256)) and isclose(got[2]["score"], -log10(256)) and got[1]["n_known"] == 0
+    assert isclose(got[1]["score"], -3 * log10(256), rel_tol=1e-6) and isclose(got[2]["score"], -log10(256), rel_tol=1e-6) and got[1]["n_known"] == 0
     assert compression.text_scores(docs.where("false"), F.lit(True)).count() == 0
 
 

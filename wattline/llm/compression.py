@@ -33,7 +33,7 @@ BLOCK_BYTES = 1 << 24
 CHUNK = 1 << 20
 # No word contains it, so it can end every text.
 END = b"\n"
-_PACKED = "word boolean, bucket int, block int, codes binary, counts binary"
+_LISTED = "word boolean, bucket int, block int, codes binary, counts binary"
 
 
 def _codes(text: str, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -184,14 +184,14 @@ def text_scores(docs: DataFrame, learn: Column, order: int = 5) -> DataFrame:
             by_bucket = np.argsort(bucket, kind="stable")
             buckets, first = np.unique(bucket[by_bucket], return_index=True)
             for b, own in zip(buckets.tolist(), np.split(by_bucket, first[1:])):
-                packed.append((bool(word), b, rows["block"].iloc[0], codes[own].tobytes(), counts[own].tobytes()))
+                packed.append((bool(word), b, rows["block"].iloc[0], codes[own].tobytes(), counts[own].astype(np.uint32).tobytes()))
         return pd.DataFrame(packed, columns=["word", "bucket", "block", "codes", "counts"])
 
     def added(rows: pd.DataFrame) -> pd.DataFrame:
-        codes, counts = _tally([_unpacked(rows["codes"], np.int64)], [_unpacked(rows["counts"], np.int64)])
+        codes, counts = _tally([_unpacked(rows["codes"], np.int64)], [_unpacked(rows["counts"], np.uint32)])
         return pd.DataFrame({"word": rows["word"].iloc[0], "bucket": rows["bucket"].iloc[0], "code": codes, "n": counts})
 
-    needed = write_once(dealt.groupBy("block").applyInPandas(listed, _PACKED), "contexts")
+    needed = write_once(dealt.groupBy("block").applyInPandas(listed, _LISTED), "contexts")
     totals = write_once(needed.groupBy("word", "bucket").applyInPandas(added, "word boolean, bucket int, code long, n long"), "contexts")
     tokens, different = totals.where("word").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     strings = totals.where("not word")
@@ -200,13 +200,15 @@ def text_scores(docs: DataFrame, learn: Column, order: int = 5) -> DataFrame:
 
     def answered(rows: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
         known = Values(values["code"].to_numpy(np.int64), values["value"].to_numpy())
-        return rows.assign(counts=[known.of(np.frombuffer(codes, np.int64)).tobytes() for codes in rows["codes"]])
+        kind = np.float64 if rows["word"].iloc[0] else np.float32  # counts must be exact
+        return rows.assign(values=[known.of(np.frombuffer(codes, np.int64)).astype(kind).tobytes() for codes in rows["codes"]])
 
-    answers = needed.groupBy("word", "bucket").cogroup(values.groupBy("word", "bucket")).applyInPandas(answered, _PACKED)
+    answers = needed.drop("counts").groupBy("word", "bucket").cogroup(values.groupBy("word", "bucket")).applyInPandas(
+        answered, "word boolean, bucket int, block int, codes binary, values binary")
 
     def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        scores, uses = (Values(_unpacked(a["codes"], np.int64), _unpacked(a["counts"], np.float64))
-                        for a in (answers[~answers["word"]], answers[answers["word"]]))
+        scores, uses = (Values(_unpacked(a["codes"], np.int64), _unpacked(a["values"], kind))
+                        for kind, a in ((np.float32, answers[~answers["word"]]), (np.float64, answers[answers["word"]])))
         out = []
         for text in rows["text"]:
             strings, words = _codes(text, order)

@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.llm.tables import filled, write_once
+from wattline.llm.tables import drop_written, filled, write_once
 from wattline.plans.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -143,7 +143,10 @@ def _unpacked(packed: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _hashes_by_bucket(buckets: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Each block's different window hashes: those of one window (``once``) and of several (``again``)."""
+    """Each block's different window hashes: those of one window (``once``) and of several (``again``).
+
+    ``unseen`` are those of ``again`` whose repetition the block's spans without copies do not show.
+    """
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -151,19 +154,21 @@ def _hashes_by_bucket(buckets: int) -> Callable[[Iterator[pd.DataFrame]], Iterat
             for block, spans in batch.groupby("block"):
                 keys, row = _unpacked(spans["prints"])
                 keys, which = np.unique(keys, return_inverse=True)
-                several = np.bincount(which, spans["copies"].to_numpy(np.int64)[row], len(keys)) > 1
+                copies = spans["copies"].to_numpy(np.int64)[row]
+                several = np.bincount(which, copies, len(keys)) > 1
+                unseen = several & (np.bincount(which, copies == 1, len(keys)) == 1)
                 bucket = _mix(keys) % np.uint64(buckets)
                 order = np.argsort(bucket, kind="stable")
                 found, first = np.unique(bucket[order], return_index=True)
                 for name, own in zip(found.tolist(), np.split(order, first[1:])):
-                    rows.append((block, name, keys[own[~several[own]]].tobytes(), keys[own[several[own]]].tobytes()))
-            yield pd.DataFrame(rows, columns=["block", "bucket", "once", "again"])
+                    rows.append((block, name, *(keys[own[part[own]]].tobytes() for part in (~several, several, unseen))))
+            yield pd.DataFrame(rows, columns=["block", "bucket", "once", "again", "unseen"])
 
     return listed
 
 
 def _repeated_hashes(group: pd.DataFrame) -> pd.DataFrame:
-    """Of each block's hashes in one bucket, those that belong to more than one window of the corpus."""
+    """Of each block's hashes in one bucket, those that other blocks or copies of its spans have too."""
     once, row = _unpacked(group["once"])
     again, _ = _unpacked(group["again"])
     _, which = np.unique(np.concatenate([once, again]), return_inverse=True)
@@ -171,7 +176,7 @@ def _repeated_hashes(group: pd.DataFrame) -> pd.DataFrame:
     count[which[len(once) :]] += 1
     repeated = count[which[: len(once)]] > 1
     ends = np.cumsum(np.bincount(row[repeated], minlength=len(group)))[:-1]
-    found = [part.tobytes() + more for part, more in zip(np.split(once[repeated], ends), group["again"])]
+    found = [part.tobytes() + more for part, more in zip(np.split(once[repeated], ends), group["unseen"])]
     return pd.DataFrame({"block": group["block"], "repeated": found})
 
 
@@ -180,7 +185,8 @@ def _repeated_parts(length: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.Da
 
     def parts(spans: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         keys, row = _unpacked(spans["prints"])
-        again = np.flatnonzero(np.isin(keys, _unpacked(answers["repeated"])[0]))
+        _, which = np.unique(keys, return_inverse=True)
+        again = np.flatnonzero((np.bincount(which)[which] > 1) | np.isin(keys, _unpacked(answers["repeated"])[0]))
         offset = again - np.searchsorted(row, row[again])
         found = pd.DataFrame({"row": row[again], "offset": offset}).groupby("row")["offset"].agg(["min", "max"])
         own = spans.iloc[found.index][["id", "version", "start"]].reset_index(drop=True)
@@ -238,7 +244,8 @@ def repeated_intervals(docs: DataFrame, units: Units, length: int) -> DataFrame:
         spans, "id long, version long, anchor long, content long, start int, windows int"), "spans")
     # Written first, so that the join can split an anchor that many texts share.
     repeated = write_once(found.groupBy("anchor").count().where("count > 1").select("anchor"), "spans")
-    found = write_once(found.join(repeated, "anchor", "left_semi"), "spans")
+    every, found = found, write_once(found.join(repeated, "anchor", "left_semi"), "spans")
+    drop_written(every, repeated)
     one = [F.first(c).alias(c) for c in ("id", "version", "start", "windows")]
     shared = write_once(found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), *one), "spans")
     varied = write_once(shared.groupBy("anchor").count().where("count > 1").select("anchor"), "spans")
@@ -250,7 +257,8 @@ def repeated_intervals(docs: DataFrame, units: Units, length: int) -> DataFrame:
     buckets = (open_spans.agg(F.sum("windows")).first()[0] or 0) // GROUP_WINDOWS + 1
     wanted = open_spans.groupBy("id", "version").agg(F.collect_list(F.struct("start", "windows", "anchor", "copies")).alias("spans"))
     hashed = write_once(docs.join(wanted, ["id", "version"]).mapInPandas(windows, ", ".join(f"{c} {t}" for c, t in _PRINTS.items())), "spans")
-    listed = hashed.mapInPandas(_hashes_by_bucket(buckets), "block long, bucket long, once binary, again binary")
+    drop_written(varied, open_spans)
+    listed = hashed.mapInPandas(_hashes_by_bucket(buckets), "block long, bucket long, once binary, again binary, unseen binary")
     answers = listed.groupBy("bucket").applyInPandas(_repeated_hashes, "block long, repeated binary")
     # Spans with copies are whole already.
     edges = hashed.where("copies = 1").groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(

@@ -4,6 +4,7 @@ shared folder, numbering without single-task windows, and word splitting."""
 from __future__ import annotations
 
 import json
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from wattline.session import new_run_dir, prepare
 # ASCII white space; everything else belongs to a word.
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
+# Folders of the tables that this process has written and not dropped.
+_WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def prepare_text(spark: SparkSession) -> SparkSession:
@@ -30,7 +33,16 @@ def write_once(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_run_dir(df.sparkSession, f"llm/{name}")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _WRITTEN[table] = path
+    return table
+
+
+def drop_written(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``write_once`` returned, once nothing will read them again."""
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop(table))
+        path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
