@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.tariff import enum_position
 from wattline.jobs.common import NIGHTLY_AS_OF, PERIOD_END, date, node_location, open_tables, ts
-from wattline.operators import billing, health, metering, monitor, quality, rules, spatial
+from wattline.operators import billing, context, health, metering, monitor, quality, rules, spatial
 from wattline.operators import telemetry as tel
 from wattline.plans.numbering import number_rows
 from wattline.sources.schemas import ALL_TABLES, EVENT_TYPES
@@ -304,6 +304,22 @@ def nearest_batteries_per_node(spark: SparkSession, tables_dir: str, min_soc=50,
     return out.withColumnRenamed("point_id", "node_id")
 
 
+def generator_backup_batteries(spark: SparkSession, tables_dir: str, min_soc=50, top_n: int = 5) -> DataFrame:
+    """For every generator, the nearest available charged batteries at any distance, to stand in when it fails."""
+    t = open_tables(spark, tables_dir)
+    generators = t.energy_asset.join(t.generation_asset, "asset_id", "left_semi")
+    points = generators.select(F.col("asset_id").alias("point_id"), F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"))
+    return spatial.nearest_batteries_per_point(
+        t.energy_asset, t.storage_asset, t.grid_node, points, min_soc, top_n, box_deg=None).withColumnRenamed("point_id", "generator_id")
+
+
+def telemetry_in_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid reading with the node load, battery charge and open events of its time."""
+    t = open_tables(spark, tables_dir)
+    return context.readings_in_context(
+        t.telemetry, t.energy_asset, t.grid_node, t.storage_asset, t.load_change, t.soc_change, t.grid_event)
+
+
 def blackout_dispatch(spark: SparkSession, tables_dir: str, lat: float | None = None, lon: float | None = None,
                       node_id: int = 1) -> DataFrame:
     """Batteries one blackout call would set discharging (default: node 1)."""

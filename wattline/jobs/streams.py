@@ -9,14 +9,17 @@ processing-time trigger.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wattline.jobs.common import open_tables
 from wattline.session import new_run_dir
 from wattline.sources import stores
 from wattline.streaming import monitor as monitor_stream
-from wattline.streaming import state, telemetry
+from wattline.streaming import ordering, state, telemetry
 from wattline.streaming.replay import drain, replay
 
 EVENT_OUT = ["source_id", "event_type", "node_id", "asset_id", "severity", "event_ts", "resolved_ts",
@@ -28,6 +31,19 @@ def _dirs(spark: SparkSession, job: str, out_dir: str | None) -> tuple[str, str,
     return out, f"{out}/replay", f"{out}/checkpoint"
 
 
+def _replay_in_order(spark: SparkSession, df: DataFrame, key: str, table: str, out: str, work: str,
+                     start: Callable[[str], StreamingQuery], chunks: int) -> None:
+    """Replay a table through a job that reads its feed in order, then give up waiting for missing numbers."""
+
+    def both(inbox: str, **options) -> StreamingQuery:
+        drain(lambda: ordering.start_ordering(spark, inbox, table, key, f"{out}/feed", f"{out}/feed_checkpoint", **options))
+        return start(ordering.in_order(f"{out}/feed"))
+
+    replay(df, key, work, both, chunks)
+    df.limit(0).write.mode("append").parquet(f"{work}/inbox")  # an empty file, which starts one more batch
+    drain(lambda: both(f"{work}/inbox", patience_seconds=0))
+
+
 def telemetry_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                             chunks: int = 4) -> DataFrame:
     """Arriving readings validated into the month store and the quarantine; returns
@@ -99,8 +115,8 @@ def soc_stream_guard(spark: SparkSession, tables_dir: str, out_dir: str | None =
     last charge kept in the state store; batteries that went low are set IDLE."""
     t = open_tables(spark, tables_dir)
     out, work, ckpt = _dirs(spark, "soc_stream_guard", out_dir)
-    replay(t.soc_change, "seq", work,
-           lambda inbox: state.start_soc_guard(spark, inbox, t.storage_asset, t.energy_asset, out, ckpt), chunks)
+    _replay_in_order(spark, t.soc_change, "seq", "soc_change", out, work,
+                     lambda feed: state.start_soc_guard(spark, feed, t.storage_asset, t.energy_asset, out, ckpt), chunks)
     ev = stores.read_if_exists(spark, f"{out}/events", None)
     if ev is None:
         return spark.createDataFrame([], state.SOC_EVENT_SCHEMA)
@@ -114,9 +130,8 @@ def wallet_stream_ledger(spark: SparkSession, tables_dir: str, out_dir: str | No
     posted transaction id."""
     t = open_tables(spark, tables_dir)
     out, work, ckpt = _dirs(spark, "wallet_stream_ledger", out_dir)
-    replay(t.energy_transaction, "txn_id", work,
-           lambda inbox: state.start_wallet_ledger(spark, inbox, t.prosumer_account, t.energy_asset, out, ckpt),
-           chunks)
+    _replay_in_order(spark, t.energy_transaction, "txn_id", "energy_transaction", out, work,
+                     lambda feed: state.start_wallet_ledger(spark, feed, t.prosumer_account, t.energy_asset, out, ckpt), chunks)
     stores.write_table(state.final_wallets(spark, out, t.prosumer_account), f"{out}/wallets")
     return spark.read.parquet(f"{out}/postings").select("txn_id", "prosumer_id", "accepted", "gross_amount",
                                                         "balance_after")

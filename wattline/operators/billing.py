@@ -140,7 +140,7 @@ def guard_input(txns: DataFrame, accounts: DataFrame, assets: DataFrame, dedupe:
     t = unique_transactions(txns) if dedupe else txns
     t = t.join(accounts.select("prosumer_id", "wallet_balance"), "prosumer_id", "left")
     t = t.join(assets.select("asset_id", F.lit(True).alias("_ak")), "asset_id", "left")
-    ok = (F.col("energy_kwh") > 0) & F.col("_ak").isNotNull() & F.col("wallet_balance").isNotNull()
+    ok = (F.col("energy_kwh") > 0) & F.col("unit_price").isNotNull() & F.col("_ak").isNotNull() & F.col("wallet_balance").isNotNull()
     return t.select(
         "txn_id", "prosumer_id",
         (F.col("energy_kwh") * 10_000).cast("long").alias("kwh_u"),

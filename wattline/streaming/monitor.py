@@ -3,7 +3,8 @@ micro-batch is one run of the monitor, at its latest tick or else its latest loa
 
 Each tick applies the batch's load updates to the node snapshot, then raises
 OVERLOAD events, refreshes node statuses and resolves events open for more than
-an hour, in that order. The node snapshot, the open events and the last event
+an hour, in that order. A node's snapshot remembers the number of its newest load update, so one that
+arrives late changes nothing. The node snapshot, the open events and the last event
 id live as tables written per batch, so a restarted stream continues from the last
 finished tick.
 In production the stream takes ``clock_ticks`` and a one-minute processing-time trigger,
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattline.operators import monitor
+from wattline.operators.updates import merge_node_updates
 from wattline.plans.numbering import number_rows
 from wattline.sources import stores
 from wattline.streaming.telemetry import AVAILABLE_NOW, batch_folder, read_inbox
@@ -62,7 +64,7 @@ def start_grid_monitor(spark: SparkSession, inbox: str, nodes: DataFrame, events
                 batch_folder(ids_root, batch_id))
             return
         as_of = F.lit(tick).cast("timestamp")
-        updated = monitor.apply_load_updates(snap, batch.where(~F.col("tick")), F.lit(seen["latest"])).drop("last_seq")
+        updated = merge_node_updates(snap, batch.where(~F.col("tick")).select("node_id", "seq", "current_load_mw"))
         overloads = monitor.overload_events(updated, as_of)
         number_rows(overloads, [F.col("source_id")], int(top), "event_id").write.mode(
             "overwrite").parquet(batch_folder(new_root, batch_id))

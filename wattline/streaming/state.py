@@ -2,9 +2,8 @@
 
 Each key (battery or prosumer) keeps a small state between micro-batches in the
 checkpointed state store: the last accepted charge, or the balance and the last
-posted transaction id. Within a micro-batch a key's rows are sorted by their
-sequence before they are applied; across batches the source delivers each key's
-rows in sequence order (as a log partitioned by key does).
+posted transaction id. Both read a feed that ``streaming/ordering.py`` has put in order, with
+each row once; within a micro-batch a key's rows are sorted before they are applied.
 """
 
 from __future__ import annotations
@@ -50,9 +49,10 @@ def guard_battery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         if new is None or pd.isna(new) or not (Decimal(0) <= new <= Decimal(100)):
             continue
         old = last if last is not None else r.snap
-        if new <= low and old > low:
+        known = old is not None and not pd.isna(old)  # without a charge to compare with there is no event
+        if known and new <= low and old > low:
             out.append((r.seq, "BATTERY_LOW", asset_id, old, new, "CRITICAL", r.ts))
-        if new >= full and old < full:
+        if known and new >= full and old < full:
             out.append((r.seq, "BATTERY_FULL", asset_id, old, new, "INFO", r.ts))
         last = new
     if last is not None:
@@ -63,7 +63,7 @@ def guard_battery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 
 def start_soc_guard(spark: SparkSession, inbox: str, storage: DataFrame, assets: DataFrame, out_dir: str,
                     checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Raise BATTERY_LOW and BATTERY_FULL events from arriving charge changes of
+    """Raise BATTERY_LOW and BATTERY_FULL events from an ordered feed of charge changes of
     known batteries, and set every battery that went low to IDLE."""
     src = read_inbox(spark, inbox, "soc_change").join(
         storage.select("asset_id", F.col("current_soc").alias("snap")), "asset_id"
@@ -98,10 +98,9 @@ WALLET_STATE = "balance long, known boolean"
 
 
 def post_wallet(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Post one prosumer's newly arrived transactions in txn_id order. A transaction
-    that arrives after one with a higher id is posted on arrival."""
+    """Post one prosumer's next transactions in txn_id order."""
     (pid,) = key
-    pid = int(pid)
+    pid = None if pid is None or pd.isna(pid) else int(pid)
     rows = pd.concat(list(batches)).sort_values("txn_id")
     if state.exists:
         bal, known = state.get
@@ -119,7 +118,7 @@ def post_wallet(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     state.update((balances[pid], known))
     res = pd.DataFrame({
         "txn_id": [o[0] for o in out],
-        "prosumer_id": [o[1] for o in out],
+        "prosumer_id": pd.array([o[1] for o in out], dtype="Int64"),
         "accepted": [o[2] for o in out],
         "gross_amount": [None if o[3] is None else Decimal(o[3]).scaleb(-4) for o in out],
         "balance_after": [None if o[4] is None else Decimal(o[4]).scaleb(-4) for o in out],
@@ -130,11 +129,10 @@ def post_wallet(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 
 def start_wallet_ledger(spark: SparkSession, inbox: str, accounts: DataFrame, assets: DataFrame, out_dir: str,
                         checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Post arriving transactions to wallets in txn_id order with the overdraft
+    """Post the transactions of an ordered feed to wallets with the overdraft
     floor; write each batch's posting results and its posted ledger rows
     (COMMITTED, with gross amount)."""
-    # Repeat deliveries are recognised by id, so a late first delivery is never taken for one.
-    src = read_inbox(spark, inbox, "energy_transaction").dropDuplicates(["txn_id"])
+    src = read_inbox(spark, inbox, "energy_transaction")
     prepared = guard_input(src, accounts, assets, dedupe=False)
     posted = prepared.groupBy("prosumer_id").applyInPandasWithState(
         post_wallet, WALLET_OUT, WALLET_STATE, "append", GroupStateTimeout.NoTimeout
