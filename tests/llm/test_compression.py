@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wattline.llm import compression
+from wattline.llm import compression, packed
 
 ORDER = 3
 
@@ -88,3 +88,9 @@ def test_values_are_found_where_codes_collide():
     values = compression.Values(codes, codes / 7)
     asked = np.random.default_rng(1).permutation(np.tile(codes, 2))
     assert (values.of(asked) == asked / 7).all()
+
+
+def test_packed_numbers():
+    rng = np.random.default_rng(2)
+    rows = [np.sort(rng.integers(-(2**63), 2**63 - 1, n)) for n in (0, 1, 500)] + [np.array([-(2**63), 0, 2**63 - 1])]
+    assert (packed.unpack(map(packed.pack, rows)) == np.concatenate(rows)).all() and not len(packed.unpack([]))

@@ -22,13 +22,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattline.llm.packed import pack, unpack
 from wattline.llm.tables import filled, write_once
 from wattline.plans.shipping import ship_by_value
 
 ship_by_value(__name__)
 
 # Bytes of text in a block, on average.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 12_000_000
 # Words or bytes whose codes are counted at a time.
 CHUNK = 1 << 20
 # No word contains it, so it can end every text.
@@ -110,10 +111,6 @@ class Values:
         return self._values[at]
 
 
-def _unpacked(column: pd.Series, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column), kind)
-
-
 def byte_scores(strings: DataFrame, order: int) -> DataFrame:
     """log10 probability (``score``) of the last byte of every string after the bytes before it.
 
@@ -184,11 +181,11 @@ def text_scores(docs: DataFrame, learn: Column, order: int = 5) -> DataFrame:
             by_bucket = np.argsort(bucket, kind="stable")
             buckets, first = np.unique(bucket[by_bucket], return_index=True)
             for b, own in zip(buckets.tolist(), np.split(by_bucket, first[1:])):
-                packed.append((bool(word), b, rows["block"].iloc[0], codes[own].tobytes(), counts[own].astype(np.uint32).tobytes()))
+                packed.append((bool(word), b, rows["block"].iloc[0], pack(codes[own]), counts[own].astype(np.uint32).tobytes()))
         return pd.DataFrame(packed, columns=["word", "bucket", "block", "codes", "counts"])
 
     def added(rows: pd.DataFrame) -> pd.DataFrame:
-        codes, counts = _tally([_unpacked(rows["codes"], np.int64)], [_unpacked(rows["counts"], np.uint32)])
+        codes, counts = _tally([unpack(rows["codes"])], [np.frombuffer(b"".join(rows["counts"]), np.uint32)])
         return pd.DataFrame({"word": rows["word"].iloc[0], "bucket": rows["bucket"].iloc[0], "code": codes, "n": counts})
 
     needed = write_once(dealt.groupBy("block").applyInPandas(listed, _LISTED), "contexts")
@@ -201,13 +198,13 @@ def text_scores(docs: DataFrame, learn: Column, order: int = 5) -> DataFrame:
     def answered(rows: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
         known = Values(values["code"].to_numpy(np.int64), values["value"].to_numpy())
         kind = np.float64 if rows["word"].iloc[0] else np.float32  # counts must be exact
-        return rows.assign(values=[known.of(np.frombuffer(codes, np.int64)).astype(kind).tobytes() for codes in rows["codes"]])
+        return rows.assign(values=[known.of(unpack([codes])).astype(kind).tobytes() for codes in rows["codes"]])
 
     answers = needed.drop("counts").groupBy("word", "bucket").cogroup(values.groupBy("word", "bucket")).applyInPandas(
         answered, "word boolean, bucket int, block int, codes binary, values binary")
 
     def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        scores, uses = (Values(_unpacked(a["codes"], np.int64), _unpacked(a["values"], kind))
+        scores, uses = (Values(unpack(a["codes"]), np.frombuffer(b"".join(a["values"]), kind))
                         for kind, a in ((np.float32, answers[~answers["word"]]), (np.float64, answers[answers["word"]])))
         out = []
         for text in rows["text"]:

@@ -29,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattline.llm.packed import pack, unpack
 from wattline.llm.tables import drop_written, filled, write_once
 from wattline.plans.shipping import ship_by_value
 
@@ -161,7 +162,7 @@ def _hashes_by_bucket(buckets: int) -> Callable[[Iterator[pd.DataFrame]], Iterat
                 order = np.argsort(bucket, kind="stable")
                 found, first = np.unique(bucket[order], return_index=True)
                 for name, own in zip(found.tolist(), np.split(order, first[1:])):
-                    rows.append((block, name, *(keys[own[part[own]]].tobytes() for part in (~several, several, unseen))))
+                    rows.append((block, name, *(pack(keys[own[part[own]]]) for part in (~several, several, unseen))))
             yield pd.DataFrame(rows, columns=["block", "bucket", "once", "again", "unseen"])
 
     return listed
@@ -169,15 +170,14 @@ def _hashes_by_bucket(buckets: int) -> Callable[[Iterator[pd.DataFrame]], Iterat
 
 def _repeated_hashes(group: pd.DataFrame) -> pd.DataFrame:
     """Of each block's hashes in one bucket, those that other blocks or copies of its spans have too."""
-    once, row = _unpacked(group["once"])
-    again, _ = _unpacked(group["again"])
+    once, again = unpack(group["once"]), unpack(group["again"])
+    row = np.repeat(np.arange(len(group)), group["once"].map(len) // 8)
     _, which = np.unique(np.concatenate([once, again]), return_inverse=True)
     count = np.bincount(which)
     count[which[len(once) :]] += 1
     repeated = count[which[: len(once)]] > 1
     ends = np.cumsum(np.bincount(row[repeated], minlength=len(group)))[:-1]
-    found = [part.tobytes() + more for part, more in zip(np.split(once[repeated], ends), group["unseen"])]
-    return pd.DataFrame({"block": group["block"], "repeated": found})
+    return pd.DataFrame({"block": group["block"], "repeated": [*map(pack, np.split(once[repeated], ends))], "unseen": group["unseen"]})
 
 
 def _repeated_parts(length: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
@@ -186,7 +186,7 @@ def _repeated_parts(length: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.Da
     def parts(spans: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         keys, row = _unpacked(spans["prints"])
         _, which = np.unique(keys, return_inverse=True)
-        again = np.flatnonzero((np.bincount(which)[which] > 1) | np.isin(keys, _unpacked(answers["repeated"])[0]))
+        again = np.flatnonzero((np.bincount(which)[which] > 1) | np.isin(keys, unpack([*answers["repeated"], *answers["unseen"]]).view(np.uint64)))
         offset = again - np.searchsorted(row, row[again])
         found = pd.DataFrame({"row": row[again], "offset": offset}).groupby("row")["offset"].agg(["min", "max"])
         own = spans.iloc[found.index][["id", "version", "start"]].reset_index(drop=True)
@@ -259,7 +259,7 @@ def repeated_intervals(docs: DataFrame, units: Units, length: int) -> DataFrame:
     hashed = write_once(docs.join(wanted, ["id", "version"]).mapInPandas(windows, ", ".join(f"{c} {t}" for c, t in _PRINTS.items())), "spans")
     drop_written(varied, open_spans)
     listed = hashed.mapInPandas(_hashes_by_bucket(buckets), "block long, bucket long, once binary, again binary, unseen binary")
-    answers = listed.groupBy("bucket").applyInPandas(_repeated_hashes, "block long, repeated binary")
+    answers = listed.groupBy("bucket").applyInPandas(_repeated_hashes, "block long, repeated binary, unseen binary")
     # Spans with copies are whole already.
     edges = hashed.where("copies = 1").groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         _repeated_parts(length), "id long, version long, start int, end int")
