@@ -1,4 +1,4 @@
-"""Time-of-use tariff: period and price from the UTC hour of a posting."""
+"""Time-of-use tariff: period and price from the hour of a posting, and local time."""
 
 from __future__ import annotations
 
@@ -14,6 +14,16 @@ SHOULDER_HOURS = (7, 16)
 PEAK_PRICE, SHOULDER_PRICE, OFF_PEAK_PRICE = "0.25", "0.15", "0.08"
 
 
+def local_time(at: str | Column, tz: str) -> Column:
+    """What clocks in ``tz`` show at a UTC time."""
+    return F.from_utc_timestamp(at, tz)
+
+
+def local_day_start(day: Column, tz: str) -> Column:
+    """The UTC time at which a date begins in ``tz``. As a bound of ``txn_ts`` it reaches the table scan."""
+    return F.to_utc_timestamp(day, tz)
+
+
 def tou_period(hour: Column) -> Column:
     return (
         F.when(hour.between(*PEAK_HOURS), F.lit("PEAK"))

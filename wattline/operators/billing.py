@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattline.functions.money import dec, gross, round_to
-from wattline.functions.tariff import enum_position, tou_period, tou_price
+from wattline.functions.tariff import enum_position, local_time, tou_period, tou_price
 from wattline.plans.sequence import running_aggregate, time_bucket
 from wattline.plans.shipping import ship_by_value
 from wattline.sources.schemas import TARIFF_PERIODS, TXN_STATUSES, TXN_TYPES
@@ -224,21 +224,21 @@ def settled_rows(txns: DataFrame, as_of: Column) -> DataFrame:
     return t.where(due).select("txn_id", "prosumer_id", "txn_ts", F.lit("COMMITTED").alias("txn_status"))
 
 
-def tou_billing(txns: DataFrame, accounts: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
-    """Time-of-use lines: period and price from the UTC hour, cost, and each
-    prosumer's running total for the day (every type adds).
+def tou_billing(txns: DataFrame, accounts: DataFrame, bucket_seconds: int = 3600, tz: str = "UTC") -> DataFrame:
+    """Time-of-use lines: period and price from the hour in ``tz``, cost, and each
+    prosumer's running total for the day there (every type adds).
 
     The running total is computed per (prosumer, hour slice) and completed with
     the totals of the day's earlier slices, so one busy prosumer is split across
     tasks.
     """
-    t = unique_transactions(txns).where(F.col("txn_status") == "COMMITTED")
+    t = unique_transactions(txns.where(F.col("txn_status") == "COMMITTED"))
     t = t.join(accounts.select("prosumer_id", "full_name"), "prosumer_id")
-    hour = F.hour("txn_ts")
+    hour = F.hour(local_time("txn_ts", tz))
     t = t.select(
         "txn_id", "prosumer_id", "full_name", "asset_id", "txn_type", "energy_kwh",
         hour.alias("txn_hour"), tou_period(hour).alias("tou_period"), tou_price(hour).alias("tou_price"),
-        "txn_ts", "txn_status", F.to_date("txn_ts").alias("_day"),
+        "txn_ts", "txn_status", F.to_date(local_time("txn_ts", tz)).alias("_day"),
     ).withColumn("_cost", F.col("energy_kwh") * F.col("tou_price"))
     t = running_aggregate(t, ["prosumer_id", "_day"], ["txn_ts", "txn_id"],
                           time_bucket(F.col("txn_ts"), bucket_seconds), "_cost", "sum", "_run")
@@ -302,7 +302,7 @@ def net_meter_invoice(txns: DataFrame, accounts: DataFrame, from_date: Column, t
 
 def monthly_statement(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per prosumer and month: energy sold and bought, their values and the net."""
-    t = unique_transactions(txns).where((F.col("txn_status") == "COMMITTED") & (F.col("energy_kwh") > 0))
+    t = unique_transactions(txns.where((F.col("txn_status") == "COMMITTED") & (F.col("energy_kwh") > 0)))
     t = t.join(accounts.select("prosumer_id"), "prosumer_id", "left_semi")
     g = gross(F.col("energy_kwh"), F.col("unit_price"))
     is_in, is_out = F.col("txn_type") == "ENERGY_IN", F.col("txn_type") == "ENERGY_OUT"
@@ -311,7 +311,7 @@ def monthly_statement(txns: DataFrame, accounts: DataFrame) -> DataFrame:
         F.sum(F.when(is_out, F.col("energy_kwh"))).alias("_kb"),
         F.sum(F.when(is_in, g)).alias("_cr"),
         F.sum(F.when(is_out, g)).alias("_db"),
-        F.count_if(~(is_in | is_out)).alias("other_rows"),
+        F.count_if(F.col("txn_type").isin("ADJUSTMENT", "FEE")).alias("other_rows"),
     )
     z4 = dec(0, 20, 4)
     cr = F.coalesce(F.col("_cr"), z4).cast("decimal(22,4)")
@@ -327,7 +327,7 @@ def monthly_statement(txns: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def tariff_period_mismatch(txns: DataFrame) -> DataFrame:
     """Committed postings whose stored tariff period differs from their hour's."""
-    t = unique_transactions(txns).where(F.col("txn_status") == "COMMITTED")
+    t = unique_transactions(txns.where(F.col("txn_status") == "COMMITTED"))
     derived = tou_period(F.hour("txn_ts"))
     return t.withColumn("derived_period", derived).where(
         ~F.col("tariff_period").eqNullSafe(F.col("derived_period"))

@@ -166,10 +166,11 @@ def event_resolution_times(events: DataFrame) -> DataFrame:
     counts = base.where(F.col("_ok")).groupBy("event_type", "d").agg(F.count(F.lit(1)).alias("k"))
     w = Window.partitionBy("event_type").orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
     counts = counts.withColumn("_cum", F.sum("k").over(w))
-    med = counts.join(summary.select("event_type", "resolved"), "event_type").where(
+    same_type = F.col("event_type").eqNullSafe(F.col("_type"))
+    med = counts.join(summary.select(F.col("event_type").alias("_type"), "resolved"), same_type).where(
         F.col("_cum") >= F.ceil(F.col("resolved") / 2)
-    ).groupBy("event_type").agg(F.min("d").alias("median_seconds"))
-    return summary.join(med, "event_type", "left").select(
+    ).groupBy("_type").agg(F.min("d").alias("median_seconds"))
+    return summary.join(med, same_type, "left").select(
         "event_type", "resolved", "open", "inconsistent",
         F.col("mean_seconds").cast("double"), F.col("median_seconds").cast("long"), "max_seconds",
     )

@@ -59,7 +59,8 @@ def with_neighbours(
     so only a few rows per slice cross the network besides the one exchange of the
     input on (key, slice).
     """
-    key = list(key)
+    # As one struct, keys that are NULL are equal too.
+    df, key = df.withColumn("_key", F.struct(*key)), ["_key"]
     order_cols = [F.col(c) for c in order]
     d0 = df.withColumn(BUCKET, bucket.cast("long")).withColumn("_p", F.struct(*[F.col(c) for c in payload]))
     across = Window.partitionBy(*key).orderBy(*order_cols)
@@ -112,7 +113,7 @@ def with_neighbours(
             "next_rows",
             F.when(F.col("_rn") > F.col("_n") - after, F.slice(joined, 1, after)).otherwise(F.col("_in_a")),
         )
-    drop = ["_p", "_rn", "_n", "_in_b", "_in_a", "halo_b", "halo_a", BUCKET]
+    drop = ["_key", "_p", "_rn", "_n", "_in_b", "_in_a", "halo_b", "halo_a", BUCKET]
     return out.drop(*[c for c in drop if c in out.columns])
 
 
@@ -131,7 +132,7 @@ def running_aggregate(
     Each bucket computes its own running value; the totals of earlier buckets of
     the same key come from a one-row-per-bucket table and are combined at the end.
     """
-    key = list(key)
+    df, key = df.withColumn("_key", F.struct(*key)), ["_key"]
     agg = {"sum": F.sum, "max": F.max}[how]
     d0 = df.withColumn(BUCKET, bucket.cast("long"))
     w = Window.partitionBy(*key, BUCKET).orderBy(*[F.col(c) for c in order])
@@ -150,4 +151,4 @@ def running_aggregate(
         combined = F.when(F.col("_before").isNull() & F.col("_in").isNull(), F.lit(None)).otherwise(combined)
     else:
         combined = F.greatest(F.col("_before"), F.col("_in"))
-    return d.withColumn(out, combined).drop("_in", "_before", BUCKET)
+    return d.withColumn(out, combined).drop("_key", "_in", "_before", BUCKET)
