@@ -32,7 +32,7 @@ def write_once(df: DataFrame, name: str) -> DataFrame:
     when the executors that made them are lost.
     """
     path = new_run_dir(df.sparkSession, f"llm/{name}")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _WRITTEN[table] = path
     return table
