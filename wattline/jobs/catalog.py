@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.jobs import analytics, models, operations, stores, streams, views
+from wattline.jobs import analytics, billing_days, models, operations, procedures, stores, streams, views
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -21,4 +21,5 @@ def _jobs_of(module) -> dict[str, Job]:
 
 
 QUERIES: dict[str, Job] = {**_jobs_of(analytics), **_jobs_of(stores), **_jobs_of(streams), **_jobs_of(models),
-                           **_jobs_of(operations), "report_views": views.report_views}
+                           **_jobs_of(operations), "report_views": views.report_views, "report_procedures": procedures.report_procedures,
+                           "daily_billing_run": billing_days.daily_billing_run}
