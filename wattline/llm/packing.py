@@ -47,13 +47,13 @@ class Encoder:
         ).encode_ordinary
         self._known: dict[str, bytes] = {}
         self._added = {text: np.array([i], "<u4").tobytes() for text, i in (added or {}).items()}
-        self._cuts = re.compile("(%s)" % "|".join(map(re.escape, self._added)) if self._added else r"(?!)")
+        self._cuts = re.compile("(%s)" % "|".join(map(re.escape, self._added)))
 
     def _ids(self, text: str) -> bytes:
         return np.array(self._encode(text), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        if self._cuts.search(text):
+        if any(string in text for string in self._added):
             return b"".join(self._added.get(part) or self.encode(part) for part in self._cuts.split(text) if part)
         if _LOOSE_SPACE.search(text):
             return self._ids(text)
