@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattline.operators import billing, models
-from wattline.sources import stores
+from wattline.sources import stores, tables
 from wattline.sources.schemas import SCHEMAS
 from wattline.sources.tables import SchemaMismatch, read_table
+from wattline.streaming.ordering import in_order, start_ordering
 from wattline.streaming.replay import drain
 from wattline.streaming.state import final_wallets, start_wallet_ledger
 
@@ -33,7 +34,8 @@ def test_late_transaction_is_posted_once(spark, tmp_path):
     inbox, out = f"{tmp_path}/inbox", f"{tmp_path}/out"
     for ids in ([1, 3], [2, 3], [2]):
         _rows(spark, "energy_transaction", [_sale(i) for i in ids]).coalesce(1).write.mode("append").parquet(inbox)
-        drain(lambda: start_wallet_ledger(spark, inbox, accounts, assets, out, f"{tmp_path}/checkpoint"))
+        drain(lambda: start_ordering(spark, inbox, "energy_transaction", "txn_id", f"{tmp_path}/feed", f"{tmp_path}/order"))
+        drain(lambda: start_wallet_ledger(spark, in_order(f"{tmp_path}/feed"), accounts, assets, out, f"{tmp_path}/checkpoint"))
     posted = spark.read.parquet(f"{out}/postings").collect()
     assert sorted(r["txn_id"] for r in posted) == [1, 2, 3]
     assert final_wallets(spark, out, accounts).first()["wallet_balance"] == 30
@@ -66,6 +68,21 @@ def test_every_file_must_have_the_declared_columns(spark, tmp_path):
         read_table(spark, str(tmp_path), "soc_change")
 
 
+def test_a_remote_table_is_checked_once_per_listing(spark, tmp_path, monkeypatch):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.grid.link./tables", f"file://{tmp_path}")
+    rows, path = _rows(spark, "soc_change", [{"seq": 1}, {"seq": 2}]), f"{tmp_path}/soc_change.parquet"
+    rows.repartition(2).write.parquet(path)
+    checked = []
+    check = tables.check_schema
+    monkeypatch.setattr(tables, "check_schema", lambda df, *at: (checked.append(at), check(df, *at)))
+    for _ in range(2):
+        assert read_table(spark, "viewfs://grid/tables", "soc_change").count() == 2
+        assert len(checked) == 3  # the dataset and its two files, once
+    rows.drop("ts").coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, "viewfs://grid/tables", "soc_change")
+
+
 def test_mean_price_is_rounded_once(spark):
     accounts = _rows(spark, "prosumer_account", [{"prosumer_id": 1}])
     prices = [Decimal("0.1")] * 10_000 + [Decimal("0.100001")] * 10_000 + [Decimal("0.1")]

@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from compare import duck
+from wattline.functions.readings import month_key
 from wattline.jobs import stores as jobs
 from wattline.operators.telemetry import valid_readings
 from wattline.sources import stores
@@ -27,6 +28,25 @@ def test_ingest_partitions_every_row_once(spark, odd, tmp_path):
     assert bad == 0
 
 
+def test_a_run_with_new_ids_reads_no_stored_id(spark, sf001, tmp_path):
+    readings, store = Tables(spark, sf001).telemetry.cache(), str(tmp_path / "store")
+    middle = readings.agg(F.expr("median(reading_id)")).first()[0]
+    first, second = readings.where(F.col("reading_id") <= middle), readings.where(F.col("reading_id") > middle)
+
+    def stored_ids_read(new):
+        new = valid_readings(new).withColumn("ym", month_key(F.col("ts")))
+        found = stores.possible_repeats(new, stores.read_store(spark, store), "reading_id", "ym").select("reading_id")
+        assert "GreaterThanOrEqual(reading_id" in found._jdf.queryExecution().executedPlan().toString()
+        return found.count()
+
+    stores.ingest_readings(first, store, str(tmp_path / "bad"))
+    assert stored_ids_read(second) == 0
+    assert stored_ids_read(first) == valid_readings(first).count()
+    stores.ingest_readings(readings, store, str(tmp_path / "bad"))
+    got = stores.read_store(spark, store)
+    assert got.count() == got.select("reading_id").distinct().count() == valid_readings(readings).count()
+
+
 def test_range_read_prunes_months(spark, sf001, tmp_path):
     out = str(tmp_path / "range")
     got = jobs.telemetry_range_read(spark, sf001, out_dir=out)

@@ -38,7 +38,7 @@ def test_stream_rule_alerts_equal_batch_rules(spark, odd, tmp_path):
     assert _keys(got, got.columns) == _keys(want, got.columns)
     ids = spark.read.parquet(f"{out}/events").select("event_id")
     assert ids.distinct().count() == ids.count() == want.count()
-    status = spark.read.parquet(f"{out}/battery_status").select("node_id", "asset_id").distinct()
+    status = spark.read.parquet(f"{out}/battery_status").select("node_id", "asset_id")
     batch = analytics.load_balance_dispatch(spark, odd).select("node_id", "asset_id")
     assert _keys(status, ["node_id", "asset_id"]) == _keys(batch, ["node_id", "asset_id"])
 
@@ -60,7 +60,7 @@ def test_soc_guard_equals_batch_events(spark, odd, tmp_path):
     full = analytics.battery_full_events(spark, odd)
     cols = ["source_id", "event_type", "asset_id", "old_soc", "new_soc", "severity", "event_ts"]
     assert _keys(got, cols) == _keys(low.unionByName(full), cols)
-    idle = spark.read.parquet(str(tmp_path / "g" / "battery_status")).select("asset_id").distinct()
+    idle = spark.read.parquet(str(tmp_path / "g" / "battery_status")).select("asset_id")
     batch_idle = analytics.battery_force_idle(spark, odd).select("asset_id")
     assert _keys(idle, ["asset_id"]) == _keys(batch_idle, ["asset_id"])
 

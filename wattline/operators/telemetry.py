@@ -55,9 +55,9 @@ def efficiency_decay(
     """
     r = valid_readings(telemetry).where(F.col("active_power_kw").isNotNull()).select(
         "reading_id", "asset_id", "ts", "active_power_kw"
-    )
-    # The window needs only the readings; the rating is constant per asset, so the
-    # asset and rating rows are joined to the (much narrower) windowed result.
+    ).join(generation.select("asset_id"), "asset_id", "left_semi")
+    # Only generators' readings are sorted into windows. The rating is constant per asset,
+    # so it and the asset's type are joined to the windowed result.
     j = with_neighbours(
         r, ["asset_id"], ["ts", "reading_id"], time_bucket(F.col("ts"), bucket_seconds),
         ["active_power_kw"], before=window - 1,

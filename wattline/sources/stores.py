@@ -7,7 +7,9 @@ that fails part-way (or an executor lost during a write) is simply run again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -33,15 +35,30 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None)
         return None
 
 
+def possible_repeats(df: DataFrame, existing: DataFrame, key: str, partition_by: str | None = None) -> DataFrame:
+    """The stored rows that ``df`` may repeat: those within its range of keys, partition by partition.
+
+    The bounds reach the scan as literals. Keys grow with arrival and every run writes files of its own,
+    so Parquet's statistics rule out the files of all runs but those that delivered the same keys.
+    """
+    bounds = [F.min(key).alias("low"), F.max(key).alias("high")]
+    if partition_by is None:
+        r = df.agg(*bounds).first()
+        return existing.where(F.col(key).between(r["low"], r["high"]))
+    ranges = df.groupBy(partition_by).agg(*bounds).where("low is not null").collect()
+    # The overall bounds stand apart, since only a plain comparison is sure to be pushed into the scan.
+    low, high = min((r["low"] for r in ranges), default=None), max((r["high"] for r in ranges), default=None)
+    within = [(F.col(partition_by) == r[partition_by]) & F.col(key).between(r["low"], r["high"]) for r in ranges]
+    return existing.where(F.col(partition_by).isin([r[partition_by] for r in ranges]) & F.col(key).between(low, high)
+                          & reduce(Column.__or__, within, F.lit(False)))
+
+
 def append_new(df: DataFrame, path: str, key: str, schema: T.StructType,
                partition_by: str | None = None, sort_by: list[str] | None = None) -> None:
     """Append the rows of ``df`` whose ``key`` is not stored yet."""
     existing = read_if_exists(df.sparkSession, path, schema)
     if existing is not None:
-        if partition_by is not None:
-            parts = [r[0] for r in df.select(partition_by).distinct().collect()]
-            existing = existing.where(F.col(partition_by).isin(parts))
-        df = df.join(existing.select(key), key, "left_anti")
+        df = df.join(possible_repeats(df, existing, key, partition_by).select(key), key, "left_anti")
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
     w = df.select(*[f.name for f in schema.fields]).write.mode("append")

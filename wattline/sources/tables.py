@@ -12,6 +12,7 @@ import os
 from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattline.sources.schemas import SCHEMAS
 
@@ -33,18 +34,20 @@ def check_schema(df: DataFrame, path: str, name: str) -> None:
 
 
 # Datasets whose file schema was already found equal to the declaration, keyed by
-# path and (for local paths) modification time, so a replaced dataset is checked again.
-_VERIFIED: set[tuple[str, int | None]] = set()
+# path and version, so a replaced dataset is checked again.
+_VERIFIED: set[tuple[str, int | str]] = set()
 
 
-def _version(path: str) -> int | None:
+def _version(spark: SparkSession, path: str) -> int | str:
+    """The modification time of a local path; elsewhere a digest of the dataset's listing.
+
+    The listing (name, size and time of every file) is taken by one Spark job that opens no file.
+    """
     local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in local:
-        return None
-    try:
+    if "://" not in local and os.path.exists(local):
         return os.stat(local).st_mtime_ns
-    except OSError:
-        return None
+    files = spark.read.format("binaryFile").load(path).select(F.xxhash64("path", "length", "modificationTime").alias("h"))
+    return str(files.agg(F.count("h"), F.sum(F.col("h").cast("decimal(20,0)"))).first())
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, check: bool = True) -> DataFrame:
@@ -56,16 +59,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, check: bool = Tr
     """
     path = table_path(tables_dir, name)
     if check:
-        version = _version(path)
-        if version is None or (path, version) not in _VERIFIED:
+        version = _version(spark, path)
+        if (path, version) not in _VERIFIED:
             df = spark.read.parquet(path)
             check_schema(df, path, name)
             files = df.inputFiles()
             if len(files) > 1:
                 with ThreadPool(16) as pool:
                     pool.map(lambda file: check_schema(spark.read.parquet(file), file, name), files)
-            if version is None:
-                return df
             _VERIFIED.add((path, version))
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 

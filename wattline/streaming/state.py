@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from wattline.operators.billing import GUARD_SCHEMA, LEDGER_COLUMNS, fold_wallet, guard_input
 from wattline.operators.rules import SOC_FULL, SOC_LOW
 from wattline.plans.shipping import ship_by_value
-from wattline.streaming.telemetry import AVAILABLE_NOW, batch_folder, read_inbox
+from wattline.streaming.telemetry import AVAILABLE_NOW, batch_folder, not_set_before, read_inbox
 
 ship_by_value("wattline")
 
@@ -64,7 +64,7 @@ def guard_battery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 def start_soc_guard(spark: SparkSession, inbox: str, storage: DataFrame, assets: DataFrame, out_dir: str,
                     checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Raise BATTERY_LOW and BATTERY_FULL events from an ordered feed of charge changes of
-    known batteries, and set every battery that went low to IDLE."""
+    known batteries, and set every battery to IDLE the first time that it goes low."""
     src = read_inbox(spark, inbox, "soc_change").join(
         storage.select("asset_id", F.col("current_soc").alias("snap")), "asset_id"
     )
@@ -76,8 +76,8 @@ def start_soc_guard(spark: SparkSession, inbox: str, storage: DataFrame, assets:
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_folder(ev_root, batch_id))
         low = spark.read.parquet(batch_folder(ev_root, batch_id)).where(F.col("event_type") == "BATTERY_LOW")
-        low.select("asset_id").distinct().join(assets.select("asset_id"), "asset_id").withColumn(
-            "new_status", F.lit("IDLE")).write.mode("overwrite").parquet(batch_folder(st_root, batch_id))
+        known = low.select("asset_id").distinct().join(assets.select("asset_id"), "asset_id")
+        not_set_before(known, st_root, batch_id).withColumn("new_status", F.lit("IDLE")).write.mode("overwrite").parquet(batch_folder(st_root, batch_id))
 
     return (events.writeStream.queryName("soc_guard").outputMode("append").foreachBatch(sink)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())

@@ -37,6 +37,13 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
+def not_set_before(assets: DataFrame, status_root: str, batch_id: int) -> DataFrame:
+    """``assets`` without those whose status a batch before ``batch_id`` has changed already."""
+    changes = T.StructType([T.StructField("asset_id", T.LongType()), T.StructField("batch_id", T.LongType())])
+    earlier = stores.read_if_exists(assets.sparkSession, status_root, changes)
+    return assets if earlier is None else assets.join(earlier.where(F.col("batch_id") < batch_id), "asset_id", "left_anti")
+
+
 def _start(df: DataFrame, sink, checkpoint: str, name: str, trigger: dict | None) -> StreamingQuery:
     return (df.writeStream.queryName(name).foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or AVAILABLE_NOW)).start())
@@ -73,7 +80,8 @@ def start_rule_alerts(spark: SparkSession, inbox: str, assets: DataFrame, nodes:
     set up to three batteries per node with a load-balance event DISCHARGING.
 
     Each batch records the largest id it reached in a one-row table, which the next
-    batch reads, so finding the next free id never rescans the event log.
+    batch reads, so finding the next free id never rescans the event log. A battery
+    is listed once, by the batch that set it.
     """
     events_root, status_root = f"{out_dir}/events", f"{out_dir}/battery_status"
     ids_root = f"{out_dir}/last_event_id"
@@ -91,7 +99,8 @@ def start_rule_alerts(spark: SparkSession, inbox: str, assets: DataFrame, nodes:
             batch_folder(ids_root, batch_id))
         hit = logged.where(F.col("event_type") == "LOAD_BALANCE").select("node_id").distinct()
         chosen = rules.lowest_ids_per_node(candidates, hit, rules.DISPATCH_PER_NODE)
-        chosen.select("node_id", "asset_id", "old_status", F.lit("DISCHARGING").alias("new_status")).write.mode(
+        changed = not_set_before(chosen, status_root, batch_id)
+        changed.select("node_id", "asset_id", "old_status", F.lit("DISCHARGING").alias("new_status")).write.mode(
             "overwrite").parquet(batch_folder(status_root, batch_id))
 
     return _start(read_inbox(spark, inbox), sink, checkpoint, "telemetry_rule_alerts", trigger)
