@@ -8,15 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattline.functions.money import dec, gross, round_to
 from wattline.functions.tariff import enum_position, local_time, tou_period, tou_price
-from wattline.plans.sequence import running_aggregate, time_bucket
+from wattline.plans.sequence import range_bucket, running_aggregate, time_bucket
 from wattline.plans.shipping import ship_by_value
+from wattline.session import shared_root
 from wattline.sources.schemas import TARIFF_PERIODS, TXN_STATUSES, TXN_TYPES
 
 ship_by_value("wattline")
@@ -151,58 +152,123 @@ def guard_input(txns: DataFrame, accounts: DataFrame, assets: DataFrame, dedupe:
     )
 
 
-def _to_dec4(v):
-    from decimal import Decimal
+# Postings whose ids share a range of this width form a block of their wallet.
+BLOCK_WIDTH = 1_000_000
 
-    return None if v is None else Decimal(v).scaleb(-4)
+FOLDED_SCHEMA = "prosumer_id long, _block long, txn_id long, accepted boolean, gross_u long, balance_u long"
 
 
-def _guard_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold a partition sorted by (prosumer_id, txn_id), one Arrow batch at a time;
-    the balance of the current wallet carries over between batches."""
-    balances: dict = {}
-    current = object()
-    for pdf in batches:
-        pids = pdf["prosumer_id"].astype("Int64").tolist()
-        opens = pdf["open_u"].astype("Int64").tolist()
-        rows = zip(pdf["txn_id"].tolist(), pids, pdf["txn_type"].tolist(), pdf["kwh_u"].astype("Int64").tolist(),
-                   pdf["price_u"].astype("Int64").tolist(), pdf["ok"].tolist(), opens)
+def _whole(amount: str) -> Column:
+    """Whole balance units (1e-4) in an amount (SQL text) of 1e-10 units, rounded down."""
+    return F.expr(f"({amount} - pmod({amount}, 1000000L)) div 1000000L")
+
+
+def wallet_postings(txns: DataFrame, accounts: DataFrame, assets: DataFrame, block_width: int = BLOCK_WIDTH) -> DataFrame:
+    """Unique postings with their wallet, block and what each adds to the balance.
+
+    A product that ends on half a unit is rounded away from zero, so its step depends on the sign of the new balance:
+    ``up`` above zero, ``down`` below. Elsewhere the two are equal. ``up_so_far`` and ``down_so_far`` add them within the block.
+    """
+    p = guard_input(txns, accounts, assets).select(
+        F.struct("prosumer_id").alias("_wallet"),  # as a struct, unknown (NULL) wallets are equal too
+        F.coalesce(range_bucket(F.col("txn_id"), block_width), F.lit(-(2**63))).alias("_block"),
+        "txn_id", "txn_type", "kwh_u", "price_u", "ok", "open_u")
+    product = F.col("kwh_u") * F.col("price_u")
+    amount = F.when(F.col("txn_type") == "ENERGY_IN", product).when(F.col("txn_type") == "ENERGY_OUT", -product)
+    p = p.withColumn("_amount", F.coalesce(F.when(F.col("ok"), amount), F.lit(0).cast("long")))
+    p = p.withColumns({"up": _whole("(_amount + 500000L)"), "down": -_whole("(500000L - _amount)")}).drop("_amount")
+    in_block = Window.partitionBy("_wallet", "_block").orderBy("txn_id").rowsBetween(Window.unboundedPreceding, 0)
+    return p.withColumns({"up_so_far": F.sum("up").over(in_block), "down_so_far": F.sum("down").over(in_block)})
+
+
+def wallet_blocks(postings: DataFrame) -> DataFrame:
+    """One row per wallet and block: how its postings can be added up without posting them one by one.
+
+    Refusals only ever raise a balance, and never leave it below the floor. So the sum of all postings, lifted wherever it
+    would have sunk below the floor, is a lower bound of the true balance. A block that stays at or above the floor from that
+    bound has no refusal, and its steps are known if the sign of the balance is (``step``: ``up`` or ``down``). For any other block
+    ``step`` is NULL. ``moved_u`` is what the wallet gained before the block, exact unless ``after_fold`` says that a NULL ``step`` came earlier.
+    """
+    floor, zero = F.lit(OVERDRAFT_FLOOR * 10_000), F.lit(0).cast("long")
+    b = postings.groupBy("_wallet", "_block").agg(
+        F.first("open_u").alias("open_u"), F.sum("up").alias("_up"), F.sum("down").alias("_down"),
+        F.least(F.min("down_so_far"), zero).alias("_dip"), F.greatest(F.max("up_so_far"), zero).alias("_peak"))
+    earlier = Window.partitionBy("_wallet").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+
+    def before(total: Column) -> Column:
+        return F.coalesce(total.over(earlier), zero)
+
+    b = b.withColumns({"_low": F.col("open_u") + before(F.sum("_down")), "_high": F.col("open_u") + before(F.sum("_up"))})
+    b = b.withColumn("_lifted", F.greatest(before(F.max(floor - F.col("_low") - F.col("_dip"))), zero))
+    lowest = F.col("_low") + F.col("_lifted") + F.col("_dip")
+    accepted = (F.col("open_u") >= floor) & (lowest >= floor)
+    step = (F.when(F.col("open_u").isNull() | (accepted & ((lowest >= 0) | (F.col("_up") == F.col("_down")))), F.lit("up"))
+            .when(accepted & (F.col("_lifted") == 0) & (F.col("_high") + F.col("_peak") < 0), F.lit("down")))
+    b = b.withColumn("step", step)
+    b = b.withColumn("shift_u", F.when(F.col("step") == "up", F.col("_up")).when(F.col("step") == "down", F.col("_down")).otherwise(zero))
+    return b.select("_wallet", "_block", "step", "shift_u", F.col("open_u").alias("_open"), before(F.sum("shift_u")).alias("moved_u"),
+                    F.coalesce(F.max(F.col("step").isNull()).over(earlier), F.lit(False)).alias("after_fold"))
+
+
+def _fold_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Go through each wallet's postings and whole blocks in order, one Arrow batch at a time.
+
+    Returns every posting's outcome and, for a whole block (``txn_type`` BLOCK), the balance before it.
+    """
+    current, balances = None, {}
+    for batch in batches:
         out = []
-        for txn_id, pid, ttype, kwh, price, ok, open_u in rows:
-            pid = None if pid is pd.NA else pid
+        for pid, block, txn_id, txn_type, kwh, price, ok, start, shift in zip(*(c.to_pylist() for c in batch.columns)):
             if pid != current:
-                balances.clear()
-                current = pid
-                balances[pid] = None if open_u is pd.NA else open_u
-            kwh = None if kwh is pd.NA else kwh
-            price = None if price is pd.NA else price
-            out.extend(fold_wallet([(txn_id, pid, ttype, kwh, price, bool(ok))], balances))
-        yield pd.DataFrame(
-            {
-                "txn_id": [o[0] for o in out],
-                "prosumer_id": pd.array([o[1] for o in out], dtype="Int64"),
-                "accepted": [o[2] for o in out],
-                "gross_amount": [_to_dec4(o[3]) for o in out],
-                "balance_after": [_to_dec4(o[4]) for o in out],
-            }
-        )
+                current, balances = pid, {pid: start}
+            if txn_type == "BLOCK":
+                out.append((pid, block, None, None, None, balances[pid]))
+                balances[pid] += shift
+            else:
+                _, _, accepted, amount, balance = next(fold_wallet([(txn_id, pid, txn_type, kwh, price, ok)], balances))
+                out.append((pid, block, txn_id, accepted, amount, balance))
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64())
+        columns = list(zip(*out)) or [()] * len(types)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                         names=["prosumer_id", "_block", "txn_id", "accepted", "gross_u", "balance_u"])
+
+
+def _money(units: Column) -> Column:
+    return (units.cast("decimal(16,0)") * dec("0.0001", 5, 4)).cast("decimal(12,4)")
 
 
 def wallet_overdraft_guard(txns: DataFrame, accounts: DataFrame, assets: DataFrame,
-                           partitions: int | None = None) -> DataFrame:
+                           block_width: int = BLOCK_WIDTH) -> DataFrame:
     """Post unique transactions per wallet in txn_id order, rejecting any sale or
     purchase that would take the balance below the floor.
 
-    A rejection changes every later balance, so each wallet is a sequential fold.
-    Wallets are hash-partitioned and each partition is sorted by (prosumer_id,
-    txn_id) with Spark's external sort; the fold then streams through the sorted
-    partition one Arrow batch at a time, so memory stays bounded however many
-    postings one wallet has.
+    A rejection changes every later balance, so postings near the floor must be taken one by one. Each wallet is therefore
+    cut into blocks of ids. Blocks that cannot reach the floor are added up in parallel, however busy
+    the wallet; only the others, with one row for each whole block between them, go through a fold in order. It
+    streams through partitions sorted by Spark, so its memory stays bounded.
     """
-    g = guard_input(txns, accounts, assets)
-    n = partitions or int(g.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = g.repartition(n, "prosumer_id").sortWithinPartitions("prosumer_id", "txn_id")
-    return ordered.mapInPandas(_guard_partition, GUARD_SCHEMA)
+    shared_root(txns.sparkSession)
+    postings = wallet_postings(txns, accounts, assets, block_width)
+    blocks = wallet_blocks(postings).checkpoint()  # one row per wallet and block, read three times
+    p = postings.join(blocks.drop("_open"), ["_wallet", "_block"])
+    start = (F.col("open_u") + F.col("moved_u")).alias("start_u")
+    single = p.where(F.col("step").isNull()).select(
+        "_wallet.prosumer_id", "_block", "txn_id", "txn_type", "kwh_u", "price_u", "ok", start, "shift_u")
+    nothing = F.lit(None).cast("long")
+    whole = blocks.where(F.col("step").isNotNull() & F.col("after_fold")).select(
+        "_wallet.prosumer_id", "_block", nothing.alias("txn_id"), F.lit("BLOCK").alias("txn_type"), nothing.alias("kwh_u"),
+        nothing.alias("price_u"), F.lit(True).alias("ok"), (F.col("_open") + F.col("moved_u")).alias("start_u"), "shift_u")
+    folded = single.unionByName(whole).repartition("prosumer_id").sortWithinPartitions(
+        "prosumer_id", "_block", "txn_id").mapInArrow(_fold_blocks, FOLDED_SCHEMA)
+    one_by_one = folded.where(F.col("accepted").isNotNull()).select(
+        "txn_id", "prosumer_id", "accepted", _money(F.col("gross_u")).alias("gross_amount"), _money(F.col("balance_u")).alias("balance_after"))
+    starts = folded.where(F.col("accepted").isNull()).select(F.struct("prosumer_id").alias("_wallet"), "_block", "balance_u")
+    before = F.when(F.col("after_fold"), F.col("balance_u")).otherwise(start)
+    amount = F.expr("round(kwh_u * price_u, -6) div 1000000L")
+    so_far = F.when(F.col("step") == "up", F.col("up_so_far")).otherwise(F.col("down_so_far"))
+    summed = p.where(F.col("step").isNotNull()).join(starts, ["_wallet", "_block"], "left").select(
+        "txn_id", "_wallet.prosumer_id", F.col("ok").alias("accepted"), _money(amount).alias("gross_amount"), _money(before + so_far).alias("balance_after"))
+    return summed.unionByName(one_by_one)
 
 
 def settled_status(as_of: Column) -> Column:
@@ -351,5 +417,5 @@ __all__ = [
     "OVERDRAFT_FLOOR", "TXN_STATUSES", "fold_wallet", "guard_input", "ledger_rows", "monthly_statement",
     "net_meter_invoice", "post_transactions", "posting_rejections", "prosumer_ledger", "settle_pending",
     "settled_rows", "tariff_period_mismatch", "tou_billing", "transaction_dedup", "unique_transactions",
-    "wallet_balances", "wallet_overdraft_guard",
+    "wallet_balances", "wallet_blocks", "wallet_overdraft_guard", "wallet_postings",
 ]
