@@ -1,6 +1,8 @@
 """Plan checks: batch queries stay on the JVM (no Python UDF), never form a
 Cartesian product, and per-asset windows are split by time slices."""
 
+import re
+
 import pytest
 
 from wattline.jobs import analytics
@@ -34,6 +36,25 @@ def test_asset_windows_are_time_sliced(spark, sf001):
     assert "_bucket" in plan
 
 
+def _sorts_what_it_scans(df) -> bool:
+    """Whether the plan sorts rows in the tasks that scan them, before any exchange."""
+    above = []  # the operators above the current line, with their indentation
+    for line in _plan(df).splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [(d, name) for d, name in above if d < depth]
+        if "FileScan" in line and next((n for _, n in reversed(above) if n in ("Sort", "Exchange")), None) == "Sort":
+            return True
+        above.append((depth, re.sub(r"^\*\(\d+\) ", "", line.lstrip(" :+-")).split(" ")[0]))
+    return False
+
+
+def test_no_task_sorts_all_that_it_scans(spark, sf001):
+    t = Tables(spark, sf001)
+    assert _sorts_what_it_scans(t.telemetry.sortWithinPartitions("ts"))
+    assert not _sorts_what_it_scans(tel.efficiency_decay(t.telemetry, t.energy_asset, t.generation_asset))
+    assert not _sorts_what_it_scans(tel.thermal_anomalies(t.telemetry))
+
+
 def test_invoice_prunes_by_time_range(spark, sf001):
     plan = _plan(analytics.net_meter_invoice(spark, sf001))
     assert "PushedFilters" in plan and "txn_ts" in plan

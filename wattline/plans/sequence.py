@@ -9,9 +9,9 @@ Rows at the start or end of a bucket receive their missing neighbours from a sma
 "halo" table built from the few edge rows of each bucket, so the result equals the
 unbucketed window exactly.
 
-Shuffles: the input is exchanged once on ``(key, bucket)``; the halo side is tiny
-(at most ``n`` rows per bucket, limited before its shuffle) and is joined back on
-the same keys, so the large side keeps its partitioning.
+Shuffles: the input is exchanged on ``(key, bucket)`` before anything sorts it, so a task
+sorts a few slices and never all that it scans; the halo side is tiny (at most ``n`` rows
+per bucket) and is joined back on the same keys, so the large side keeps its partitioning.
 """
 
 from __future__ import annotations
@@ -55,14 +55,13 @@ def with_neighbours(
     within a key.
 
     The edges of each slice (its last ``before`` and first ``after`` rows) are found
-    with a per-slice top-n, which Spark limits inside each task before the shuffle,
-    so only a few rows per slice cross the network besides the one exchange of the
-    input on (key, slice).
+    with a per-slice top-n over the input already exchanged on (key, slice). Spark would
+    otherwise look for them where the input is scanned, and sort a whole file split there.
     """
     # As one struct, keys that are NULL are equal too.
     df, key = df.withColumn("_key", F.struct(*key)), ["_key"]
     order_cols = [F.col(c) for c in order]
-    d0 = df.withColumn(BUCKET, bucket.cast("long")).withColumn("_p", F.struct(*[F.col(c) for c in payload]))
+    d0 = df.withColumn(BUCKET, bucket.cast("long")).withColumn("_p", F.struct(*[F.col(c) for c in payload])).repartition(*key, BUCKET)
     across = Window.partitionBy(*key).orderBy(*order_cols)
     halos = []
     if before:

@@ -19,6 +19,7 @@ from wattline.functions.tariff import enum_position
 from wattline.operators import rules
 from wattline.operators import telemetry as tel
 from wattline.plans.numbering import number_rows
+from wattline.plans.sequence import time_bucket
 from wattline.sources import stores
 from wattline.sources.schemas import EVENT_COLUMNS, EVENT_TYPES, SCHEMAS
 
@@ -159,6 +160,10 @@ def start_revisable_alerts(spark: SparkSession, kind: str, inbox: str, assets: D
     used = _USED_ROWS[kind]
     newest_first = Window.partitionBy("asset_id").orderBy(F.col("ts").desc(), F.col("reading_id").desc())
 
+    def in_slices(df: DataFrame) -> DataFrame:
+        """Spread over tasks by asset and hour, so that none sorts all that it has scanned."""
+        return df.repartition("asset_id", time_bucket(F.col("ts"), tel.DEFAULT_BUCKET_SECONDS))
+
     def last_rows(df: DataFrame) -> DataFrame:
         return df.withColumn("_k", F.row_number().over(newest_first)).where(
             F.col("_k") <= context_rows).drop("_k")
@@ -167,7 +172,7 @@ def start_revisable_alerts(spark: SparkSession, kind: str, inbox: str, assets: D
         valid = batch.where(is_valid_reading()).withColumn("ym", month_key(F.col("ts")))
         # Each batch writes its readings under its own folder: a rerun of the batch
         # replaces them, so nothing stored has to be read to stay idempotent.
-        valid.sortWithinPartitions("ym", "asset_id", "ts").write.mode("overwrite").partitionBy("ym").parquet(
+        in_slices(valid).sortWithinPartitions("ym", "asset_id", "ts").write.mode("overwrite").partitionBy("ym").parquet(
             batch_folder(store, batch_id))
         first = valid.groupBy("asset_id").agg(F.min("ts").alias("_t0"))
         t0 = valid.agg(F.min("ts").alias("t0")).first()["t0"]
@@ -182,7 +187,7 @@ def start_revisable_alerts(spark: SparkSession, kind: str, inbox: str, assets: D
         stop, wanting = None, first
         for lower in steps:
             rows = _between(stored, lower, stop if stop is not None else None).drop("ym").join(wanting, "asset_id")
-            found = last_rows(rows.where(F.col("ts") < F.col("_t0")))
+            found = last_rows(in_slices(rows.where(F.col("ts") < F.col("_t0"))))
             ctx = found if ctx is None else last_rows(ctx.unionByName(found))
             counts = ctx.groupBy("asset_id").agg(F.count(F.lit(1)).alias("_n"))
             wanting = first.join(counts, "asset_id", "left").where(
