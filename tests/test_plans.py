@@ -8,6 +8,7 @@ import pytest
 from wattline.jobs import analytics
 from wattline.operators import telemetry as tel
 from wattline.sources.tables import Tables
+from wattline.streaming.telemetry import current_alerts
 
 PYTHON_BACKED = {"wallet_overdraft_guard", "chatty_sensor_heavy_hitters", "nearest_batteries", "blackout_dispatch",
                  "assign_event_ids"}
@@ -55,6 +56,14 @@ def test_no_task_sorts_all_that_it_scans(spark, sf001):
     assert not _sorts_what_it_scans(tel.thermal_anomalies(t.telemetry))
 
 
+def test_the_latest_verdicts_are_not_sorted_where_they_are_scanned(spark, tmp_path):
+    spark.sql("""select 1L reading_id, 1L asset_id, timestamp'2026-02-01' ts, 9.00BD efficiency_pct, id = 1 alert, 'OVER_TEMP' flag, id batch_id
+                 from range(2)""").write.partitionBy("batch_id").parquet(str(tmp_path / "verdicts"))
+    alerts = current_alerts(spark, str(tmp_path))
+    assert alerts.count() == 1
+    assert not _sorts_what_it_scans(alerts)
+
+
 def test_invoice_prunes_by_time_range(spark, sf001):
     plan = _plan(analytics.net_meter_invoice(spark, sf001))
     assert "PushedFilters" in plan and "txn_ts" in plan

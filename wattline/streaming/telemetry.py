@@ -204,7 +204,8 @@ def start_revisable_alerts(spark: SparkSession, kind: str, inbox: str, assets: D
 
 def current_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest verdict per reading, kept where it is an alert."""
-    v = spark.read.parquet(f"{out_dir}/verdicts")
+    # Hardly any reading has two verdicts, so combining them where they are scanned would only sort whole file splits.
+    v = spark.read.parquet(f"{out_dir}/verdicts").repartition("reading_id")
     latest = v.groupBy("reading_id").agg(F.max_by(F.struct("asset_id", "ts", "efficiency_pct", "alert", "flag"),
                                                   "batch_id").alias("v"))
     return latest.select("reading_id", "v.*").where(F.col("alert"))
