@@ -78,6 +78,23 @@ def test_postings_of_any_order_equal_the_batch_fold(spark, tmp_path, arrive):
     assert [r["accepted"] for r in sorted(want)] == [True, True, True, False, False]
 
 
+def test_each_batch_of_the_ledger_leaves_the_balances_that_the_next_one_starts_from(spark, tmp_path, arrive):
+    accounts = _table(spark, "prosumer_account", [{"prosumer_id": i, "wallet_balance": D(i)} for i in (1, 2, 3)])
+    assets, out = _table(spark, "energy_asset", [{"asset_id": 1}]), str(tmp_path / "out")
+
+    def start(feed):
+        return state.start_wallet_ledger(spark, feed, accounts, assets, out, str(tmp_path / "ledger"))
+
+    def posting(i, prosumer):
+        return {"txn_id": i, "prosumer_id": prosumer, "asset_id": 1, "txn_type": "ENERGY_IN", "energy_kwh": D(10), "unit_price": D(1)}
+
+    for batch, want in (([(1, 1), (2, 2)], [11, 12, 3]), ([(3, 1)], [21, 12, 3]), ([(4, 2), (5, 2)], [21, 32, 3])):
+        arrive("energy_transaction", "txn_id", [posting(*p) for p in batch], start)
+        last = max((tmp_path / "out/balances").iterdir())
+        assert [r["wallet_balance"] for r in spark.read.parquet(str(last)).orderBy("prosumer_id").collect()] == want
+        assert [r["wallet_balance"] for r in state.final_wallets(spark, out, accounts).orderBy("prosumer_id").collect()] == want
+
+
 def test_missing_numbers_are_given_up_but_not_forgotten(spark, tmp_path, arrive):
     def nothing(feed):
         return spark.readStream.schema(SCHEMAS["soc_change"]).parquet(feed).writeStream.format("noop").trigger(availableNow=True).option(

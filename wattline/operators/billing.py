@@ -271,6 +271,13 @@ def wallet_overdraft_guard(txns: DataFrame, accounts: DataFrame, assets: DataFra
     return summed.unionByName(one_by_one)
 
 
+def balances_after(opening: DataFrame, posted: DataFrame) -> DataFrame:
+    """Every wallet of ``opening`` with its balance after the last of the ``posted`` rows."""
+    closing = posted.groupBy("prosumer_id").agg(F.max_by("balance_after", "txn_id").alias("closing"))
+    return opening.join(closing.hint("merge"), "prosumer_id", "left").select(
+        "prosumer_id", F.coalesce("closing", "wallet_balance").alias("wallet_balance"))
+
+
 def settled_status(as_of: Column) -> Column:
     """A posting's status after the nightly settlement: that day's PENDING rows become COMMITTED."""
     due = (F.col("txn_status") == "PENDING") & (F.to_date("txn_ts") == F.to_date(as_of))
@@ -414,7 +421,7 @@ def prosumer_ledger(txns: DataFrame, prosumer_ids) -> DataFrame:
 
 
 __all__ = [
-    "OVERDRAFT_FLOOR", "TXN_STATUSES", "fold_wallet", "guard_input", "ledger_rows", "monthly_statement",
+    "OVERDRAFT_FLOOR", "TXN_STATUSES", "balances_after", "fold_wallet", "guard_input", "ledger_rows", "monthly_statement",
     "net_meter_invoice", "post_transactions", "posting_rejections", "prosumer_ledger", "settle_pending",
     "settled_rows", "tariff_period_mismatch", "tou_billing", "transaction_dedup", "unique_transactions",
     "wallet_balances", "wallet_blocks", "wallet_overdraft_guard", "wallet_postings",

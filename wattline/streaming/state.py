@@ -1,9 +1,9 @@
 """Keyed, stateful streaming jobs: the battery charge guard and the wallet ledger.
 
-Each key (battery or prosumer) keeps a small state between micro-batches in the
-checkpointed state store: the last accepted charge, or the balance and the last
-posted transaction id. Both read a feed that ``streaming/ordering.py`` has put in order, with
-each row once; within a micro-batch a key's rows are sorted before they are applied.
+Something small is kept for each key between micro-batches: a battery's last accepted charge in
+the checkpointed state store, a prosumer's balance in a table that every batch writes.
+Both read a feed that ``streaming/ordering.py`` has put in order, with
+each row once; within a micro-batch a key's rows are applied in that order.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from wattline.operators.billing import GUARD_SCHEMA, LEDGER_COLUMNS, fold_wallet, guard_input
+from wattline.operators.billing import LEDGER_COLUMNS, balances_after, unique_transactions, wallet_overdraft_guard
 from wattline.operators.rules import SOC_FULL, SOC_LOW
 from wattline.plans.shipping import ship_by_value
+from wattline.sources import stores
 from wattline.streaming.telemetry import AVAILABLE_NOW, batch_folder, not_set_before, read_inbox
 
 ship_by_value("wattline")
@@ -85,69 +86,33 @@ def start_soc_guard(spark: SparkSession, inbox: str, storage: DataFrame, assets:
 
 # ---- wallet ledger -------------------------------------------------------------
 
-WALLET_OUT = T.StructType(GUARD_SCHEMA.fields + [
-    T.StructField("asset_id", T.LongType()),
-    T.StructField("txn_type", T.StringType()),
-    T.StructField("energy_kwh", T.DecimalType(10, 4)),
-    T.StructField("unit_price", T.DecimalType(8, 6)),
-    T.StructField("tariff_period", T.StringType()),
-    T.StructField("txn_ts", T.TimestampType()),
-    T.StructField("reference_id", T.StringType()),
-])
-WALLET_STATE = "balance long, known boolean"
-
-
-def post_wallet(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Post one prosumer's next transactions in txn_id order."""
-    (pid,) = key
-    pid = None if pid is None or pd.isna(pid) else int(pid)
-    rows = pd.concat(list(batches)).sort_values("txn_id")
-    if state.exists:
-        bal, known = state.get
-    else:
-        first = rows.iloc[0]
-        known = not pd.isna(first.open_u)
-        bal = int(first.open_u) if known else None
-    balances = {pid: bal if known else None}
-    todo = [
-        (int(r.txn_id), pid, r.txn_type, None if pd.isna(r.kwh_u) else int(r.kwh_u),
-         None if pd.isna(r.price_u) else int(r.price_u), bool(r.ok))
-        for r in rows.itertuples(index=False)
-    ]
-    out = list(fold_wallet(todo, balances))
-    state.update((balances[pid], known))
-    res = pd.DataFrame({
-        "txn_id": [o[0] for o in out],
-        "prosumer_id": pd.array([o[1] for o in out], dtype="Int64"),
-        "accepted": [o[2] for o in out],
-        "gross_amount": [None if o[3] is None else Decimal(o[3]).scaleb(-4) for o in out],
-        "balance_after": [None if o[4] is None else Decimal(o[4]).scaleb(-4) for o in out],
-    })
-    carry = rows[["txn_id"] + LEDGER_COLUMNS]
-    yield res.merge(carry, on="txn_id", how="left")[WALLET_OUT.fieldNames()]
-
-
 def start_wallet_ledger(spark: SparkSession, inbox: str, accounts: DataFrame, assets: DataFrame, out_dir: str,
                         checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Post the transactions of an ordered feed to wallets with the overdraft
     floor; write each batch's posting results and its posted ledger rows
-    (COMMITTED, with gross amount)."""
-    src = read_inbox(spark, inbox, "energy_transaction")
-    prepared = guard_input(src, accounts, assets, dedupe=False)
-    posted = prepared.groupBy("prosumer_id").applyInPandasWithState(
-        post_wallet, WALLET_OUT, WALLET_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    res_root, led_root = f"{out_dir}/postings", f"{out_dir}/ledger"
+    (COMMITTED, with gross amount).
+
+    Each batch is posted as in a batch run, from the balances that the batch before wrote, so
+    neither many wallets nor a busy one slow it down. An account that is new since then starts from its own balance.
+    """
+    res_root, led_root, bal_root = f"{out_dir}/postings", f"{out_dir}/ledger", f"{out_dir}/balances"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(res_root, batch_id))
-        done = spark.read.parquet(batch_folder(res_root, batch_id))
+        opening = accounts.select("prosumer_id", "wallet_balance")
+        before = stores.read_if_exists(spark, batch_folder(bal_root, batch_id - 1), opening.schema)
+        if before is not None:
+            opening = opening.join(before.withColumnRenamed("wallet_balance", "_left"), "prosumer_id", "left").select(
+                "prosumer_id", F.coalesce("_left", "wallet_balance").alias("wallet_balance"))
+        results = wallet_overdraft_guard(batch, opening, assets).join(
+            unique_transactions(batch).select("txn_id", *LEDGER_COLUMNS), "txn_id")
+        done = stores.write_table(results, batch_folder(res_root, batch_id))
         done.where(F.col("accepted")).select(
             "txn_id", "prosumer_id", "asset_id", "txn_type", "energy_kwh", "unit_price", "gross_amount",
             "tariff_period", "txn_ts", F.lit("COMMITTED").alias("txn_status"), "reference_id",
         ).write.mode("overwrite").parquet(batch_folder(led_root, batch_id))
+        stores.write_table(balances_after(opening, done), batch_folder(bal_root, batch_id))
 
-    return (posted.writeStream.queryName("wallet_ledger").outputMode("append").foreachBatch(sink)
+    return (read_inbox(spark, inbox, "energy_transaction").writeStream.queryName("wallet_ledger").foreachBatch(sink)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
