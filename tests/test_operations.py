@@ -2,11 +2,12 @@
 The grid, its batteries and its feeds are made up for the tests."""
 
 import datetime as dt
+import shutil
 from decimal import Decimal
 
 import pytest
 
-from wattline.jobs import stores
+from wattline.jobs import operations, stores
 from wattline.jobs.operations import daily_operations
 from wattline.sources.schemas import ALL_TABLES, SCHEMAS
 from wattline.sources.tables import Tables
@@ -56,6 +57,18 @@ def test_days_build_on_each_other(spark, grid, tmp_path):
     assert [tuple(r) for r in rest.collect()] == [second]
 
 
+def test_days_do_not_scan_the_given_readings_again(spark, grid, tmp_path, monkeypatch):
+    own, run_day = shutil.copytree(grid, f"{tmp_path}/grid"), operations._run_day
+
+    def without_readings(*args):
+        spark.createDataFrame([], SCHEMAS["telemetry"]).write.mode("overwrite").parquet(f"{own}/telemetry.parquet")
+        return run_day(*args)
+
+    monkeypatch.setattr(operations, "_run_day", without_readings)
+    day = daily_operations(spark, own, "2026-02-01", "2026-02-01", out_dir=f"{tmp_path}/out").first()
+    assert (day["idle_assets"], day["discharging_assets"]) == (1, 1)
+
+
 def test_written_tables_serve_the_next_run(spark, grid, tmp_path):
     stores.daily_settlement(spark, grid, out_dir=f"{tmp_path}/s")
     ledger = Tables(spark, f"{tmp_path}/s/tables").energy_transaction.collect()

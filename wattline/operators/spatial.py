@@ -222,7 +222,9 @@ def blackout_response(assets: DataFrame, storage: DataFrame, nodes: DataFrame, i
     b = available_batteries(assets, storage, BLACKOUT_MIN_SOC, strict=True).select("asset_id", "lat", "lon")
     pts = accepted.select("incident_id", F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"))
     pairs = _blackout_pairs(pts.withColumnRenamed("incident_id", "point_id"), b, radius_m, disc_deg)
-    first = pairs.groupBy("asset_id").agg(F.min("point_id").alias("incident_id"))
+    # Both results need it; stored, the pairs are made only once.
+    first = write_table(pairs.groupBy("asset_id").agg(F.min("point_id").alias("incident_id")),
+                        new_run_dir(assets.sparkSession, "blackout_response"))
     per_incident = first.groupBy("incident_id").agg(F.array_sort(F.collect_list("asset_id")).alias("_ids"))
     out = accepted.join(per_incident, "incident_id", "left").select(
         "incident_id", "node_id",

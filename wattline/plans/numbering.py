@@ -27,8 +27,8 @@ def number_rows(df: DataFrame, order: Sequence[Column], start: int, out: str) ->
     recomputed after a lost executor cannot shift the numbers of another.
     """
     spark = df.sparkSession
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = df.repartitionByRange(ranges, *order).sortWithinPartitions(*order).withColumn(
+    # Without a fixed count, neighbouring ranges are merged when the rows are few.
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
         "_at", F.monotonically_increasing_id())
     placed = write_table(placed, new_run_dir(spark, "numbered_rows"))
     part = F.shiftright("_at", PLACE_BITS)
